@@ -1,0 +1,58 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Loan tables point at copies, and request logs at titles, with a few very hot
+keys: a placeholder copy used to record in-house use, or a popular serial.
+In a plain shuffle join every row of such a key lands in one task.
+
+``skew_safe_join`` salts the hot keys. A key is hot when it has at least
+``hot_rows`` fact rows; it gets ``ceil(rows / hot_rows)`` salts. Fact rows of
+a hot key are spread over its salts by a hash of the row (deterministic, so a
+retried task routes rows the same way), and the one dimension row of the key
+is repeated once per salt. The hot-key table has at most ``rows / hot_rows``
+entries and is broadcast on that proven bound; the dimension grows by at most
+``2 * rows / hot_rows`` rows. Everything else is one ordinary shuffle join on
+(key, salt), and adaptive execution still applies on top.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows one key may have before its rows are spread over several tasks.
+DEFAULT_HOT_ROWS = 1_000_000
+
+_SALTS, _SALT = "_salts", "_salt"
+
+
+def hot_keys(facts: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys with at least ``hot_rows`` rows and the number of salts each gets.
+
+    Reads only the key column and combines counts map-side before the shuffle.
+    """
+    return (facts.select(key).where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= hot_rows)
+            .select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(_SALTS)))
+
+
+def skew_safe_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``facts.join(dim, key, how)`` for a ``dim`` with at most one row per key.
+
+    ``how`` is ``inner`` or ``left``; the rows are those of the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(facts, key, hot_rows))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = (facts.join(hot, key, "left")
+                    .withColumn(_SALT, F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS)))
+                                .otherwise(F.lit(0)).cast("int"))
+                    .drop(_SALTS))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn(_SALT, F.explode(F.when(F.col(_SALTS).isNotNull(),
+                                                      F.sequence(F.lit(0), F.col(_SALTS) - 1))
+                                               .otherwise(F.array(F.lit(0)))))
+                  .drop(_SALTS))
+    return salted_facts.join(salted_dim, [key, _SALT], how).drop(_SALT)
