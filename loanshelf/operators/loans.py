@@ -138,7 +138,8 @@ def loan_quality_report(issues: DataFrame, old_issues: DataFrame, copies: DataFr
     ids = id_level.select(F.inline(F.array(
         F.struct(F.lit("issues").alias("source"), F.col("cur_in_both").alias("in_both"),
                  F.col("cur_repeated").alias("repeated_id")),
-        F.struct(F.lit("old_issues"), F.col("old_in_both"), F.col("old_repeated")))))
+        F.struct(F.lit("old_issues").alias("source"), F.col("old_in_both").alias("in_both"),
+                 F.col("old_repeated").alias("repeated_id")))))
 
     sources = ids.select("source")
     wide = (sources.join(row_level, "source", "left").join(unknown, "source", "left")

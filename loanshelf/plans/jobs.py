@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
-from loanshelf.functions.times import DEFAULT_AS_OF
-from loanshelf.operators import holdings, loans, records
-from loanshelf.operators.holdings import COPY_COLUMNS
-from loanshelf.sources.tables import read_circulation, read_table, table_path
+from loanshelf.functions.times import DEFAULT_AS_OF, utc_instant
+from loanshelf.operators import changes, holdings, loans, lookup, publish, records, triples
+from loanshelf.plans import refresh
+from loanshelf.session import new_work_dir
+from loanshelf.sources import records_json
+from loanshelf.sources.store import SnapshotStore, seed_store
+from loanshelf.sources.tables import (CIRCULATION_TABLES, land_circulation, read_circulation,
+                                      read_table, row_counts, table_path)
+
+# Times of the default replay and stream: three cycles a fortnight apart.
+DEFAULT_CYCLES = (dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 15), dt.datetime(2027, 1, 1))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -161,3 +168,282 @@ def title_records(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
 def popular_titles(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 100) -> DataFrame:
     """The ``k`` most borrowed titles of the last six months."""
     return records.popular_titles(records.title_records(read_circulation(spark, folder), as_of), k)
+
+
+# ----------------------------------------------------------- stored snapshot
+
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return records_json.records_from_json(_table(spark, folder, "stored_records"))
+
+
+def records_from_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored snapshot documents as typed title records; a malformed one fails the job."""
+    return _stored(spark, folder).select("biblionumber", "items_total", "checkouts_1m", "checkouts_6m",
+                                         "branches", "availability", "updated")
+
+
+def records_to_json(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Canonical JSON document per stored record, also written as gzip JSON lines.
+
+    The export goes to ``out_path``, or to a new folder below the checkpoint root.
+    """
+    documents = records_json.records_to_json(_stored(spark, folder))
+    records_json.write_json_lines(documents, out_path or new_work_dir(spark, "records-json"))
+    return documents
+
+
+def snapshot_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents that break the record format or its invariants."""
+    return records_json.snapshot_problems(_table(spark, folder, "stored_records"))
+
+
+def store_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the stored snapshot and the time of the last stored cycle (whole seconds).
+
+    Both counts come from one aggregation over the two tables, without a join.
+    """
+    docs = _table(spark, folder, "stored_records").select(F.lit(1).alias("_doc"),
+                                                          F.lit(None).cast("long").alias("_seconds"))
+    meta = (_table(spark, folder, "store_meta").where(F.col("meta_key") == "updated")
+            .select(F.lit(0).alias("_doc"), F.col("unix_seconds").alias("_seconds")))
+    return docs.unionByName(meta).agg(
+        F.timestamp_seconds(F.max("_seconds")).alias("last_updated"),
+        F.sum("_doc").cast("long").alias("num_records")).select(
+        "last_updated", F.coalesce("num_records", F.lit(0).cast("long")).alias("num_records"))
+
+
+# ------------------------------------------------------------------ changes
+
+def _current(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
+    return records.title_records(read_circulation(spark, folder), as_of)
+
+
+def _diff(spark: SparkSession, folder: str, as_of: dt.datetime, run_ts: dt.datetime | None) -> DataFrame:
+    return changes.snapshot_diff(_stored(spark, folder), _current(spark, folder, as_of),
+                                 utc_instant(run_ts or as_of))
+
+
+def record_same(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Whether the stored and the current record of a title agree, for titles in both."""
+    return changes.record_same(_stored(spark, folder), _current(spark, folder, as_of))
+
+
+def snapshot_diff(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  run_ts: dt.datetime | None = None) -> DataFrame:
+    """Each title labelled new, updated, unchanged or deleted against the stored snapshot."""
+    return _diff(spark, folder, as_of, run_ts)
+
+
+def snapshot_apply(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   run_ts: dt.datetime | None = None) -> DataFrame:
+    """The next snapshot built from the diff."""
+    return changes.snapshot_apply(_diff(spark, folder, as_of, run_ts))
+
+
+def change_stats(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 run_ts: dt.datetime | None = None) -> DataFrame:
+    """Counts of new, updated, unchanged and deleted titles, and the current titles."""
+    return changes.change_stats(_diff(spark, folder, as_of, run_ts))
+
+
+def checkout_only_changes(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          run_ts: dt.datetime | None = None) -> DataFrame:
+    """Updated titles whose only change is in their checkout counts."""
+    return changes.checkout_only_changes(_stored(spark, folder), _current(spark, folder, as_of))
+
+
+def changed_records_json(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         run_ts: dt.datetime | None = None) -> DataFrame:
+    """JSON change feed: the documents of new and updated titles."""
+    changed = changes.changed_records(_diff(spark, folder, as_of, run_ts))
+    return changed.select("biblionumber", "change_type", records_json.record_json(changed).alias("json"))
+
+
+# ------------------------------------------------------------------ publish
+
+def change_notifications(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         run_ts: dt.datetime | None = None) -> DataFrame:
+    """One message per new or updated title."""
+    return publish.change_notifications(_diff(spark, folder, as_of, run_ts))
+
+
+def notification_outbox(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        run_ts: dt.datetime | None = None) -> DataFrame:
+    """The notifications as form-encoded request bodies."""
+    return publish.notification_outbox(publish.change_notifications(_diff(spark, folder, as_of, run_ts)))
+
+
+def sparql_update_export(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """One graph update statement per stored record."""
+    return publish.sparql_update_export(_stored(spark, folder), ns)
+
+
+def sparql_delete_export(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         run_ts: dt.datetime | None = None, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """One graph delete statement per title deleted in this cycle."""
+    return publish.sparql_delete_export(_diff(spark, folder, as_of, run_ts), ns)
+
+
+def retraction_outbox(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      run_ts: dt.datetime | None = None, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The delete statements of this cycle as form-encoded request bodies."""
+    return publish.retraction_outbox(publish.sparql_delete_export(_diff(spark, folder, as_of, run_ts), ns))
+
+
+def import_batches(spark: SparkSession, folder: str, size: int = 1000, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Update statements of all stored records in numbered request bodies."""
+    return publish.import_batches(publish.sparql_update_export(_stored(spark, folder), ns), size)
+
+
+def initial_graph_import(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE, size: int = 1000) -> DataFrame:
+    """The requests of the one-time full graph import, in sending order."""
+    batches = publish.import_batches(publish.sparql_update_export(_stored(spark, folder), ns), size)
+    return publish.initial_import_requests(batches, ns)
+
+
+def publish_routing(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    run_ts: dt.datetime | None = None, send_updates: bool = False,
+                    initial_import: bool = False) -> DataFrame:
+    """Which titles this cycle notifies, retracts or reloads."""
+    return publish.publish_routing(_diff(spark, folder, as_of, run_ts), send_updates, initial_import)
+
+
+def outbox_deliver(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   run_ts: dt.datetime | None = None, send=None, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Deliver this cycle's notifications and retractions; one row per request with its outcome.
+
+    ``send`` maps a kind ('notify' or 'retract') to a function ``body -> status``;
+    without it a dry-run transport answers every request with success.
+    """
+    diff = _diff(spark, folder, as_of, run_ts)
+    send = send or publish.dry_run_send
+    notified = publish.deliver(publish.notification_outbox(publish.change_notifications(diff)),
+                               send("notify"), "notify", "recordId")
+    retracted = publish.deliver(publish.retraction_outbox(publish.sparql_delete_export(diff, ns)),
+                                send("retract"), "retract", "biblionumber")
+    return (notified.select(F.lit("notify").alias("kind"), "*")
+            .unionByName(retracted.select(F.lit("retract").alias("kind"), "*")))
+
+
+# -------------------------------------------------------------------- graph
+
+def _graph(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "graph_triples")
+
+
+def record_triples(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The graph facts of every stored record."""
+    return triples.record_triples(_stored(spark, folder), ns)
+
+
+def triples_replace(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The graph with the managed facts of matched publications replaced."""
+    return triples.triples_replace(_graph(spark, folder), _stored(spark, folder), ns)
+
+
+def triples_retract(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    run_ts: dt.datetime | None = None, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The graph without the managed facts of the titles deleted in this cycle."""
+    deleted = changes.deleted_titles(_diff(spark, folder, as_of, run_ts))
+    return triples.triples_retract(_graph(spark, folder), deleted, ns)
+
+
+def triples_clear(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The graph without any managed fact."""
+    return triples.triples_clear(_graph(spark, folder), ns)
+
+
+def triples_reload(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The graph after a full import of the stored snapshot."""
+    return triples.triples_reload(_graph(spark, folder), _stored(spark, folder), ns)
+
+
+def publication_facts(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Publications of the stored records with their optional managed facts."""
+    return triples.publication_facts(_graph(spark, folder), _stored(spark, folder), ns)
+
+
+def graph_drift_audit(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Managed graph facts that disagree with the stored snapshot."""
+    return triples.graph_drift(_graph(spark, folder), _stored(spark, folder), ns)
+
+
+def orphan_managed_facts(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Managed facts on subjects without a record id."""
+    return triples.orphan_managed_facts(_graph(spark, folder), ns)
+
+
+def publication_id_conflicts(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Publications with several record ids, and the id whose facts win."""
+    return triples.publication_id_conflicts(_graph(spark, folder), _stored(spark, folder), ns)
+
+
+def records_without_publication(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Stored records that no publication refers to."""
+    return triples.records_without_publication(_graph(spark, folder), _stored(spark, folder), ns)
+
+
+# ------------------------------------------------------------------ lookups
+
+def request_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The title id of each logged lookup path, or the error status."""
+    return (lookup.request_ids(_table(spark, folder, "record_requests"))
+            .select("received_at", "path", "biblionumber", "reject_status"))
+
+
+def record_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk lookup of the requested ids in the stored snapshot."""
+    return lookup.record_lookup(_table(spark, folder, "record_requests"), _table(spark, folder, "stored_records"))
+
+
+def request_log_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged lookup answered from the stored snapshot."""
+    return lookup.request_log_lookup(_table(spark, folder, "record_requests"),
+                                     _table(spark, folder, "stored_records"))
+
+
+def lookup_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup answers per day and status."""
+    return lookup.lookup_status_daily(request_log_lookup(spark, folder))
+
+
+# -------------------------------------------------------- store and cycles
+
+def source_scan(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """Land the six source tables, typed, in a new cycle folder; rows read per table."""
+    landed = land_circulation(spark, folder, landing or new_work_dir(spark, "landed"))
+    return row_counts(landed.as_dict())
+
+
+def _seeded_store(spark: SparkSession, folder: str, root: str | None) -> SnapshotStore:
+    store = SnapshotStore(spark, root or new_work_dir(spark, "store"))
+    if store.current() is None:
+        seed_store(store, _stored(spark, folder), _table(spark, folder, "store_meta"))
+    return store
+
+
+def snapshot_write(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   run_ts: dt.datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Commit the next snapshot and its store time as a new version: (run_ts, num_records)."""
+    store = _seeded_store(spark, folder, store_root)
+    diff = changes.snapshot_diff(store.records(), _current(spark, folder, as_of), utc_instant(run_ts or as_of))
+    return refresh.write_snapshot(store, changes.snapshot_apply(diff), run_ts or as_of, as_of)
+
+
+def refresh_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  run_ts: dt.datetime | None = None, store_root: str | None = None,
+                  send_updates: bool = False, initial_import: bool = False) -> DataFrame:
+    """One whole cycle from landed sources; returns the new snapshot."""
+    work = new_work_dir(spark, "cycle")
+    sources = land_circulation(spark, folder, f"{work}/landed")
+    store = _seeded_store(spark, folder, store_root or f"{work}/store")
+    refresh.refresh_cycle(store, sources, as_of, run_ts, send_updates, initial_import)
+    return store.records()
+
+
+def cycle_replay(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_root: str | None = None) -> DataFrame:
+    """Cycles at ``times`` in order over one landed source set; every cycle's changes."""
+    work = new_work_dir(spark, "replay")
+    sources = land_circulation(spark, folder, f"{work}/landed")
+    store = _seeded_store(spark, folder, store_root or f"{work}/store")
+    return refresh.cycle_replay(store, sources, list(times))
