@@ -40,6 +40,20 @@ def stored_documents(stored_records: DataFrame) -> DataFrame:
     return stored_records.select("biblionumber", F.col("doc").alias("_doc"))
 
 
+def answer_columns(joined: DataFrame) -> DataFrame:
+    """Status and body from parsed requests joined (left) to the stored documents."""
+    status = F.coalesce(F.col("reject_status"),
+                        F.when(F.col("_doc").isNotNull(), F.lit(200)).otherwise(F.lit(404))).cast("int")
+    body = (F.when(status == 200, F.col("_doc"))
+            .when(status == 400, F.lit(BAD_ID_BODY))
+            .otherwise(F.lit(NOT_FOUND_BODY)))
+    return joined.select("received_at", "path", status.alias("status"), body.alias("body"))
+
+
+def parsed_requests(requests: DataFrame) -> DataFrame:
+    return request_ids(requests).select("received_at", "path", "biblionumber", "reject_status")
+
+
 def request_log_lookup(requests: DataFrame, stored_records: DataFrame,
                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every logged lookup with the status and body the service answers.
@@ -47,14 +61,9 @@ def request_log_lookup(requests: DataFrame, stored_records: DataFrame,
     The join to the documents is skew-safe: a popular title can take a large
     share of all requests.
     """
-    ids = request_ids(requests).select("received_at", "path", "biblionumber", "reject_status")
-    joined = skew_safe_join(ids, stored_documents(stored_records), "biblionumber", "left", hot_rows)
-    status = F.coalesce(F.col("reject_status"),
-                        F.when(F.col("_doc").isNotNull(), F.lit(200)).otherwise(F.lit(404))).cast("int")
-    body = (F.when(status == 200, F.col("_doc"))
-            .when(status == 400, F.lit(BAD_ID_BODY))
-            .otherwise(F.lit(NOT_FOUND_BODY)))
-    return joined.select("received_at", "path", status.alias("status"), body.alias("body"))
+    joined = skew_safe_join(parsed_requests(requests), stored_documents(stored_records),
+                            "biblionumber", "left", hot_rows)
+    return answer_columns(joined)
 
 
 def record_lookup(requests: DataFrame, stored_records: DataFrame) -> DataFrame:

@@ -21,8 +21,10 @@ from loanshelf.plans import refresh
 from loanshelf.session import new_work_dir
 from loanshelf.sources import records_json
 from loanshelf.sources.store import SnapshotStore, seed_store
-from loanshelf.sources.tables import (CIRCULATION_TABLES, land_circulation, read_circulation,
-                                      read_table, row_counts, table_path)
+from loanshelf.sources.tables import land_circulation, read_circulation, read_table, row_counts, table_path
+from loanshelf.streaming import checkouts as checkout_stream
+from loanshelf.streaming import lookups as lookup_streams
+from loanshelf.streaming import refresh as refresh_streams
 
 # Times of the default replay and stream: three cycles a fortnight apart.
 DEFAULT_CYCLES = (dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 15), dt.datetime(2027, 1, 1))
@@ -447,3 +449,37 @@ def cycle_replay(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_r
     sources = land_circulation(spark, folder, f"{work}/landed")
     store = _seeded_store(spark, folder, store_root or f"{work}/store")
     return refresh.cycle_replay(store, sources, list(times))
+
+
+# ---------------------------------------------------------------- streaming
+
+def checkouts_stream(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                     work: str | None = None) -> DataFrame:
+    """Checkout counts kept by a stream over the loan tables; the counts once all input is in."""
+    work = work or new_work_dir(spark, "checkouts-stream")
+    query = checkout_stream.start_checkout_stream(
+        spark, table_path(folder, "issues"), table_path(folder, "old_issues"), _table(spark, folder, "copies"),
+        as_of, f"{work}/counts", f"{work}/checkpoint")
+    query.awaitTermination()
+    return checkout_stream.current_checkouts(spark, f"{work}/counts")
+
+
+def lookup_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Lookups answered by a stream over the access log; all answers once the log is read."""
+    work = work or new_work_dir(spark, "lookup-stream")
+    query = lookup_streams.start_lookup_stream(
+        spark, table_path(folder, "record_requests"), _table(spark, folder, "stored_records"),
+        f"{work}/answers", f"{work}/checkpoint")
+    query.awaitTermination()
+    return lookup_streams.answered_lookups(spark, f"{work}/answers")
+
+
+def refresh_stream(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, work: str | None = None) -> DataFrame:
+    """The refresh cycle run by a stream of trigger times; the snapshot after the last one."""
+    work = work or new_work_dir(spark, "refresh-stream")
+    store = _seeded_store(spark, folder, f"{work}/store")
+    refresh_streams.write_triggers(spark, f"{work}/triggers", list(times))
+    query = refresh_streams.start_refresh_stream(spark, f"{work}/triggers", folder, store, work,
+                                                 f"{work}/checkpoint")
+    query.awaitTermination()
+    return store.records()
