@@ -39,8 +39,17 @@ def _kind(doc: Column, name: str) -> Column:
 
 
 def parsed_documents(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
-    """Adds ``_v``, the document parsed as a VARIANT (null for invalid JSON)."""
-    return docs.withColumn("_v", F.try_parse_json(F.col(doc_column)))
+    """Adds ``_v``, the document parsed as a VARIANT, null unless the text is one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed inside brackets and must give exactly one element, and an
+    object must close at the end of the text.
+    """
+    text = F.col(doc_column)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    closes = F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")
+    return docs.withColumn("_v", F.when(single & closes, F.try_variant_get(wrapped, "$[0]", "variant")))
 
 
 def malformed(v: Column) -> Column:
