@@ -234,3 +234,29 @@ def dry_run_send(kind: str) -> Callable[[str], int]:
     """A transport that sends nothing and answers with the success status of ``kind``."""
     status = POLICIES[kind].success
     return lambda body: status
+
+
+def deliver_initial_import(records: DataFrame, send: Callable[[str], int], ns: str = DEFAULT_NAMESPACE,
+                           size: int = 1000, partitions: int | None = None) -> DataFrame:
+    """Run the full graph import: the clear, then every batch; outcomes per request.
+
+    Each request body is the form ``update=<statements>``.
+    The clear is sent alone and must succeed before any batch is sent. Batches
+    are range-partitioned by sequence number and sent in order within each
+    partition; a failure aborts the rest of its partition, and nothing is
+    retried by the import itself.
+    """
+    spark = records.sparkSession
+    clear = spark.range(1).select(F.lit(0).alias("seq"),
+                                  form_body({"update": F.lit(clear_statement(ns))}).alias("body"))
+    cleared = deliver(clear.coalesce(1), send, "reload", "seq").collect()
+    outcome = cleared[0]["outcome"]
+    batches = (import_batches(sparql_update_export(records, ns), size)
+               .select(F.col("batch").alias("seq"), form_body({"update": F.col("body")}).alias("body")))
+    if outcome != "sent":
+        skipped = batches.select(F.col("seq").cast("string").alias("key"), F.lit(None).cast("int").alias("status"),
+                                 F.lit("skipped").alias("outcome"), F.lit(None).cast("string").alias("error"))
+        return spark.createDataFrame(cleared, DELIVERY_SCHEMA).unionByName(skipped)
+    n = partitions or spark.sparkContext.defaultParallelism
+    ordered = batches.repartitionByRange(n, "seq").sortWithinPartitions("seq")
+    return spark.createDataFrame(cleared, DELIVERY_SCHEMA).unionByName(deliver(ordered, send, "reload", "seq"))

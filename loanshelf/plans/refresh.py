@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -66,12 +67,14 @@ def refresh_cycle(store: SnapshotStore, sources: Circulation, as_of: dt.datetime
     pending = store.begin()
     current = title_records(sources, as_of, hot_rows)
     changes = pending.write("changes", ch.snapshot_diff(store.records(previous), current, utc_instant(run_ts)))
-    pending.write("notification_outbox",
-                  publish.notification_outbox(publish.change_notifications(changes)))
     deletes = publish.sparql_delete_export(changes, ns)
-    pending.write("retractions", deletes.join(publish.retraction_outbox(deletes), "biblionumber"))
-    pending.write("routing", publish.publish_routing(changes, send_updates, initial_import))
-    stats = pending.write("change_stats", ch.change_stats(changes))
+    outputs = pending.write_all({
+        "notification_outbox": publish.notification_outbox(publish.change_notifications(changes)),
+        "retractions": deletes.join(publish.retraction_outbox(deletes), "biblionumber"),
+        "routing": publish.publish_routing(changes, send_updates, initial_import),
+        "change_stats": ch.change_stats(changes),
+    })
+    stats = outputs["change_stats"]
     version = pending.commit(ch.snapshot_apply(changes), run_ts, as_of)
     counts = stats.first().asDict()
     log.info("cycle %s committed version %d: updated=%d new=%d deleted=%d unchanged=%d",
@@ -122,3 +125,30 @@ REPLAY_COLUMNS = ["change_type", "biblionumber", "items_total", "checkouts_1m",
 REPLAY_SCHEMA = ("cycle timestamp_ntz, change_type string, biblionumber long, items_total long, "
                  "checkouts_1m long, checkouts_6m long, branches array<string>, "
                  "availability array<string>, updated timestamp")
+
+
+def publish_version(store: SnapshotStore, version: Version, send_notify=None, send_graph=None,
+                    ns: str = DEFAULT_NAMESPACE, import_size: int = 1000) -> dict[str, DataFrame]:
+    """Deliver the outputs of a committed version as its routing says; outcomes are stored.
+
+    Runs only after the commit, so nothing is published for a failed cycle.
+    Notifications go to ``send_notify`` (202 is success, a transport error
+    abandons the rest); retractions and the full import go to ``send_graph``
+    (200 is success; a failed retraction moves on, a failed import request
+    aborts the rest). The outcomes are written to ``deliveries/<kind>`` in the
+    version folder. Delivery is at least once: a cycle delivered again sends
+    the same whole-value messages again.
+    """
+    actions = {r["action"] for r in store.output("routing", version).select("action").distinct().collect()}
+    results: dict[str, DataFrame] = {}
+    if "notify" in actions and send_notify is not None:
+        results["notify"] = publish.deliver(store.output("notification_outbox", version), send_notify,
+                                            "notify", "recordId")
+    if send_graph is not None:
+        results["retract"] = publish.deliver(store.output("retractions", version), send_graph,
+                                             "retract", "biblionumber")
+        if "reload" in actions:
+            results["reload"] = publish.deliver_initial_import(store.records(version), send_graph, ns, import_size)
+    for kind, df in results.items():
+        df.write.mode("errorifexists").parquet(f"{version.path}/deliveries/{kind}-{uuid.uuid4().hex[:8]}")
+    return {kind: store.spark.read.parquet(f"{version.path}/deliveries/{kind}-*") for kind in results}

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name below the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/loanshelf/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+
+def run_concurrently(actions: Iterable[Callable[[], object]], max_parallel: int = 8) -> list:
+    """Run independent Spark actions (writes, counts) as concurrent jobs; results in order.
+
+    Jobs submitted from several driver threads share the cluster, so small
+    jobs finish while a large one runs. The first failure is raised after
+    all jobs have ended.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]

@@ -44,12 +44,18 @@ def parsed_documents(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
     The parser stops after the first value and ignores what follows, so the
     text is parsed inside brackets and must give exactly one element, and an
     object must close at the end of the text.
+
+    The parse runs once per document. It is emitted by a generator (``inline``
+    of a one-element array): filters on a generator's output stay above it,
+    whereas a filter over a plain projection would be pushed below it with
+    the parse inlined once for every field the filter looks at.
     """
     text = F.col(doc_column)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     closes = F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")
-    return docs.withColumn("_v", F.when(single & closes, F.try_variant_get(wrapped, "$[0]", "variant")))
+    value = F.when(single & closes, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return docs.select("*", F.inline(F.array(F.struct(value.alias("_v")))))
 
 
 def malformed(v: Column) -> Column:

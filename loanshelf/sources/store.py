@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf.functions.times import local_time, utc_instant
+from loanshelf.session import run_concurrently
 
 COMMIT_SCHEMA = ("version long, run_ts timestamp, run_micros long, as_of timestamp_ntz, "
                  "num_records long, path string")
@@ -109,6 +110,12 @@ class PendingVersion:
         df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
         return self.store.spark.read.parquet(f"{self.path}/{name}")
 
+    def write_all(self, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several independent outputs as concurrent jobs; returns reads of them."""
+        run_concurrently([(lambda n=n, df=df: df.write.mode("errorifexists").parquet(f"{self.path}/{n}"))
+                          for n, df in outputs.items()])
+        return {n: self.store.spark.read.parquet(f"{self.path}/{n}") for n in outputs}
+
     def commit(self, records: DataFrame, run_ts: Column | dt.datetime, as_of: dt.datetime | None) -> Version:
         """Write the records, then the commit row; returns the committed version."""
         records.select(RECORDS_COLUMNS).write.mode("errorifexists").parquet(f"{self.path}/records")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanshelf.session import run_concurrently
+
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
 DATE, NTZ, TS = T.DateType(), T.TimestampNTZType(), T.TimestampType()
 
@@ -121,8 +123,9 @@ def land_circulation(spark: SparkSession, source_folder: str, landing_folder: st
     of it, and earlier landed sets are never touched.
     """
     source = read_circulation(spark, source_folder)
-    for name, df in source.as_dict().items():
-        df.write.mode("errorifexists").parquet(table_path(landing_folder, name))
+    run_concurrently([
+        (lambda df=df, name=name: df.write.mode("errorifexists").parquet(table_path(landing_folder, name)))
+        for name, df in source.as_dict().items()])
     return read_circulation(spark, landing_folder)
 
 

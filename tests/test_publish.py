@@ -75,3 +75,25 @@ def test_retract_moves_on_after_any_failure(spark):
 def test_reload_aborts_on_any_failure(spark):
     assert deliver(spark, "reload", ["a", "bad", "b"]) == ["sent", "failed", "skipped"]
     assert deliver(spark, "reload", ["a", "down", "b"]) == ["sent", "error", "skipped"]
+
+
+def recording_transport(ok, fail_on=None):
+    """Answers ``ok``, or 500 for a body containing ``fail_on``."""
+    def send(body):
+        return 500 if fail_on and fail_on in body else ok
+    return send
+
+
+def test_initial_import_clears_first_and_aborts_on_failure(spark):
+    records = spark.createDataFrame(
+        [(i, 1, 0, 0, ["a"], None, dt.datetime(2026, 1, 1)) for i in range(2500)],
+        "biblionumber long, items_total long, checkouts_1m long, checkouts_6m long, "
+        "branches array<string>, availability array<string>, updated timestamp")
+    ok = {r["key"]: r["outcome"] for r in publish.deliver_initial_import(records, recording_transport(200), partitions=1).collect()}
+    assert ok == {"0": "sent", "1": "sent", "2": "sent", "3": "sent"}
+    failed_clear = {r["key"]: r["outcome"] for r in publish.deliver_initial_import(
+        records, recording_transport(200, fail_on="DELETE+WHERE"), partitions=1).collect()}
+    assert failed_clear == {"0": "failed", "1": "skipped", "2": "skipped", "3": "skipped"}
+    failed_batch = {r["key"]: r["outcome"] for r in publish.deliver_initial_import(
+        records, recording_transport(200, fail_on="recordId+%221500%22"), partitions=1).collect()}
+    assert failed_batch == {"0": "sent", "1": "sent", "2": "failed", "3": "skipped"}

@@ -98,3 +98,24 @@ def test_replay_feeds_each_snapshot_into_the_next(spark, folder, landed):
             before = prev.select("biblionumber", "updated")
             assert kept.exceptAll(before).count() == 0
         prev = changes.snapshot_apply(part.drop("cycle"))
+
+
+def test_outputs_are_delivered_after_the_commit(spark, folder, landed):
+    store = seeded(spark, folder)
+    result = refresh.refresh_cycle(store, landed, AS_OF, send_updates=True)
+    notify = lambda body: 202
+    graph = lambda body: 200
+    delivered = refresh.publish_version(store, result.version, send_notify=notify, send_graph=graph)
+    counts = result.counts
+    assert delivered["notify"].where("outcome = 'sent'").count() == counts["n_new"] + counts["n_updated"]
+    assert delivered["retract"].where("outcome = 'sent'").count() == counts["n_deleted"]
+    assert "reload" not in delivered
+
+
+def test_initial_import_replaces_notifications(spark, folder, landed):
+    store = seeded(spark, folder)
+    result = refresh.refresh_cycle(store, landed, AS_OF, send_updates=True, initial_import=True)
+    delivered = refresh.publish_version(store, result.version, send_notify=lambda b: 202, send_graph=lambda b: 200)
+    assert "notify" not in delivered
+    sent = delivered["reload"].where("outcome = 'sent'").count()
+    assert sent == 1 + -(-(result.counts["n_current"] + 1) // 1000)
