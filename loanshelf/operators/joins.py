@@ -11,7 +11,8 @@ retried task routes rows the same way), and the one dimension row of the key
 is repeated once per salt. The hot-key table has at most ``rows / hot_rows``
 entries and is broadcast on that proven bound; the dimension grows by at most
 ``2 * rows / hot_rows`` rows. Everything else is one ordinary shuffle join on
-(key, salt), and adaptive execution still applies on top.
+(key, salt), and adaptive execution still applies on top. The hot keys are
+collected to the driver, which is safe for the same bound.
 """
 
 from __future__ import annotations
@@ -41,10 +42,17 @@ def skew_safe_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner
     """``facts.join(dim, key, how)`` for a ``dim`` with at most one row per key.
 
     ``how`` is ``inner`` or ``left``; the rows are those of the plain join.
+    The hot keys are found first, by one small job whose result has at most
+    ``rows / hot_rows`` entries; without hot keys the plan is the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(facts, key, hot_rows))
+    found = hot_keys(facts, key, hot_rows).collect()
+    if not found:
+        return facts.join(dim, key, how)
+    spark = facts.sparkSession
+    key_type = facts.schema[key].dataType.simpleString()
+    hot = F.broadcast(spark.createDataFrame([(r[key], r[_SALTS]) for r in found], f"{key} {key_type}, {_SALTS} int"))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (facts.join(hot, key, "left")
                     .withColumn(_SALT, F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS)))

@@ -52,7 +52,7 @@ stored AS (
                 THEN CAST(json_extract(doc, '$.Branches') AS VARCHAR[]) END AS branches,
            CASE WHEN len(CAST(json_extract(doc, '$.Availability') AS VARCHAR[])) > 0
                 THEN CAST(json_extract(doc, '$.Availability') AS VARCHAR[]) END AS availability,
-           CAST(regexp_replace(json_extract_string(doc, '$.Updated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ) AS updated
+           timezone('UTC', CAST(regexp_replace(json_extract_string(doc, '$.Updated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)) AS updated
     FROM stored_records
 ),
 diff AS (
@@ -77,7 +77,7 @@ changes AS (
            CASE WHEN change_type = 'deleted' THEN s_checkouts_6m ELSE c_checkouts_6m END AS checkouts_6m,
            CASE WHEN change_type = 'deleted' THEN s_branches ELSE c_branches END AS branches,
            CASE WHEN change_type = 'deleted' THEN s_availability ELSE c_availability END AS availability,
-           CASE WHEN change_type IN ('new', 'updated') THEN TIMESTAMPTZ '2026-12-01 00:00:00+00'
+           CASE WHEN change_type IN ('new', 'updated') THEN TIMESTAMP '2026-12-01 00:00:00'
                 ELSE s_updated END AS updated,
            change_type
     FROM diff

@@ -8,7 +8,7 @@ WITH stored AS (
                 THEN CAST(json_extract(doc, '$.Branches') AS VARCHAR[]) END AS branches,
            CASE WHEN len(CAST(json_extract(doc, '$.Availability') AS VARCHAR[])) > 0
                 THEN CAST(json_extract(doc, '$.Availability') AS VARCHAR[]) END AS availability,
-           CAST(regexp_replace(json_extract_string(doc, '$.Updated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ) AS updated
+           timezone('UTC', CAST(regexp_replace(json_extract_string(doc, '$.Updated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)) AS updated
     FROM stored_records
 ),
 graph AS (SELECT DISTINCT subject, predicate, object, datatype, lang FROM graph_triples),
