@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanshelf.functions.times import local_time
+
 COPY_COLUMNS = ["itemnumber", "biblionumber", "barcode", "homebranch", "holdingbranch", "itype",
                 "itemcallnumber", "itemlost", "damaged", "notforloan", "onloan", "deleted_on",
                 "timestamp"]
@@ -200,3 +202,37 @@ def availability_outside_branches(holdings: DataFrame) -> DataFrame:
     return (holdings.where(F.col("availability").isNotNull())
             .select("biblionumber", extra.alias("extra"))
             .where(F.size("extra") > 0))
+
+
+def hold_queue_pressure(copies: DataFrame, biblioitems: DataFrame, reserves: DataFrame,
+                        branchtransfers: DataFrame) -> DataFrame:
+    """Per title with pending holds: holds waiting to be filled against copies available now.
+
+    A hold is pending while it has no ``found`` status. ``available_copies``
+    counts the copies that can be borrowed now (the rule of the available
+    branches); ``holds_per_copy`` is null when none is. Both sides are
+    aggregated per title before they meet, so a hot title is one row per task.
+    """
+    pending = (reserves.where(F.col("found").isNull()).groupBy("biblionumber")
+               .agg(F.count(F.lit(1)).alias("pending_holds")))
+    available = (copies.where(is_on_shelf()).select("itemnumber", "biblionumber")
+                 .join(blocked_item_ids(reserves, branchtransfers), "itemnumber", "left_anti")
+                 .groupBy("biblionumber").agg(F.count(F.lit(1)).alias("_shelf"))
+                 .join(live_titles(biblioitems), "biblionumber", "left_semi"))
+    out = pending.join(available, "biblionumber", "left").withColumn(
+        "available_copies", F.coalesce(F.col("_shelf"), F.lit(0)).cast("long"))
+    return out.select("biblionumber", "pending_holds", "available_copies",
+                      F.when(F.col("available_copies") > 0,
+                             F.col("pending_holds") / F.col("available_copies")).alias("holds_per_copy"))
+
+
+def transfer_backlog(branchtransfers: DataFrame, as_of) -> DataFrame:
+    """Open transfers per (frombranch, tobranch): how many, the oldest, and their mean age in days at ``as_of``.
+
+    Branch pairs are few, so the map-side partial aggregation leaves little to shuffle.
+    """
+    age_days = F.timestamp_diff("SECOND", F.col("datesent"), local_time(as_of)) / F.lit(86400.0)
+    return (branchtransfers.where(F.col("datearrived").isNull())
+            .groupBy("frombranch", "tobranch")
+            .agg(F.count(F.lit(1)).alias("open_transfers"), F.min("datesent").alias("oldest_sent"),
+                 F.round(F.avg(age_days), 6).alias("mean_age_days")))

@@ -108,6 +108,17 @@ def availability_outside_branches(spark: SparkSession, folder: str, as_of: dt.da
     return holdings.availability_outside_branches(_holdings(spark, folder))
 
 
+def hold_queue_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title with pending holds: the holds against copies that can be borrowed now."""
+    src = read_circulation(spark, folder)
+    return holdings.hold_queue_pressure(src.copies, src.biblioitems, src.reserves, src.branchtransfers)
+
+
+def transfer_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open transfers per branch pair with their age at ``as_of``."""
+    return holdings.transfer_backlog(_table(spark, folder, "branchtransfers"), as_of)
+
+
 # ------------------------------------------------------------------- loans
 
 def recent_loans(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
