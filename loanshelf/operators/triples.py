@@ -11,7 +11,7 @@ so inputs are deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
@@ -73,6 +73,29 @@ def _with_null_lang(df: DataFrame) -> DataFrame:
     return df.select("subject", "predicate", "object", "datatype", F.lit(None).cast("string").alias("lang"))
 
 
+def candidate_facts(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Record facts joined to every subject whose record id names the record.
+
+    Columns: subject, predicate, object, datatype, lang (null), ``_bib`` (the
+    record). A subject matched by several records has the facts of each; the
+    winning record is chosen per subject by the callers.
+    """
+    facts = record_triples(records, ns).withColumn("id_text", F.col("biblionumber").cast("string"))
+    return (record_id_triples(triples, ns).join(facts, "id_text")
+            .select("subject", "predicate", "object", "datatype", F.lit(None).cast("string").alias("lang"),
+                    F.col("biblionumber").alias("_bib")))
+
+
+def _by_subject() -> Window:
+    return Window.partitionBy("subject")
+
+
+def winning_facts(candidates: DataFrame) -> DataFrame:
+    """The candidate facts of each subject's highest matching record."""
+    return (candidates.withColumn("_win", F.max("_bib").over(_by_subject()))
+            .where(F.col("_bib") == F.col("_win")).drop("_win"))
+
+
 def subject_facts(winners: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The record facts written to each matched subject, as triples."""
     return _with_null_lang(winners.join(record_triples(records, ns), "biblionumber"))
@@ -85,16 +108,25 @@ def triples_clear(triples: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
 
 def _drop_managed_on(graph: DataFrame, subjects: DataFrame, ns: str) -> DataFrame:
     """Distinct triples minus the managed facts of ``subjects``; only managed rows are joined."""
-    graph = graph.select(TRIPLE_COLUMNS).distinct()
-    kept = graph.where(~is_managed(ns))
-    managed_left = graph.where(is_managed(ns)).join(subjects.select("subject").distinct(), "subject", "left_anti")
-    return kept.unionByName(managed_left.select(TRIPLE_COLUMNS))
+    managed_left = (graph.select(TRIPLE_COLUMNS).where(is_managed(ns))
+                    .join(subjects.select("subject").distinct(), "subject", "left_anti").distinct())
+    return triples_clear(graph, ns).unionByName(managed_left.select(TRIPLE_COLUMNS))
 
 
 def triples_replace(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Replace the managed facts of every matched subject with its record's facts."""
-    winners = matched_subjects(triples, records, ns)
-    return _drop_managed_on(triples, winners, ns).unionByName(subject_facts(winners, records, ns))
+    """Replace the managed facts of every matched subject with its record's facts.
+
+    The graph's managed facts and the candidate facts meet in one window per
+    subject: a subject with a matching record keeps only its winner's facts,
+    any other keeps its own. The final distinct is clustered by subject, which
+    the window already provides, so it adds no shuffle.
+    """
+    old = triples.select(TRIPLE_COLUMNS).where(is_managed(ns)).withColumn("_bib", F.lit(None).cast("long"))
+    both = old.unionByName(candidate_facts(triples, records, ns))
+    win = F.max("_bib").over(_by_subject())
+    kept = both.withColumn("_win", win).where(
+        (F.col("_win").isNull() & F.col("_bib").isNull()) | (F.col("_bib") == F.col("_win")))
+    return triples_clear(triples, ns).unionByName(kept.select(TRIPLE_COLUMNS).distinct())
 
 
 def triples_retract(triples: DataFrame, deleted: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -105,8 +137,8 @@ def triples_retract(triples: DataFrame, deleted: DataFrame, ns: str = DEFAULT_NA
 
 def triples_reload(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Clear every managed fact, then write the facts of every record to its subjects."""
-    winners = matched_subjects(triples, records, ns)
-    return triples_clear(triples, ns).unionByName(subject_facts(winners, records, ns))
+    written = winning_facts(candidate_facts(triples, records, ns)).select(TRIPLE_COLUMNS)
+    return triples_clear(triples, ns).unionByName(written)
 
 
 def publication_facts(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -128,16 +160,25 @@ def publication_facts(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_
 
 
 def graph_drift(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Managed facts of matched subjects that differ from their record: ``stale`` or ``missing``."""
-    winners = matched_subjects(triples, records, ns)
-    keys = ["subject", "biblionumber", "predicate", "object", "datatype"]
-    present = (triples.where(is_managed(ns)).select("subject", "predicate", "object", "datatype").distinct()
-               .join(winners, "subject").select(keys).withColumn("_present", F.lit(True)))
-    implied = (winners.join(record_triples(records, ns), "biblionumber").select(keys)
-               .withColumn("_implied", F.lit(True)))
-    both = present.join(implied, keys, "full_outer")
-    return (both.where(F.col("_present").isNull() | F.col("_implied").isNull())
-            .select(*keys, F.when(F.col("_implied").isNull(), F.lit("stale")).otherwise(F.lit("missing")).alias("drift")))
+    """Managed facts of matched subjects that differ from their record: ``stale`` or ``missing``.
+
+    Present managed facts and the candidate facts share one window per
+    subject, which names the subject's winning record; the comparison per
+    fact then runs on the same partitioning.
+    """
+    keys = ["subject", "predicate", "object", "datatype"]
+    present = (triples.where(is_managed(ns)).select(*keys)
+               .withColumn("_bib", F.lit(None).cast("long")).withColumn("_implied", F.lit(False)))
+    implied = candidate_facts(triples, records, ns).select(*keys, "_bib").withColumn("_implied", F.lit(True))
+    both = present.unionByName(implied).withColumn("_win", F.max("_bib").over(_by_subject()))
+    relevant = both.where(F.col("_win").isNotNull() & (~F.col("_implied") | (F.col("_bib") == F.col("_win"))))
+    per_fact = relevant.groupBy(*keys).agg(F.max("_win").alias("biblionumber"),
+                                           F.max(F.col("_implied").cast("int")).alias("_i"),
+                                           F.min(F.col("_implied").cast("int")).alias("_p"))
+    # A fact drifts when only one side has it: present only (stale) or implied only (missing).
+    return (per_fact.where(F.col("_i") == F.col("_p"))
+            .select("subject", "biblionumber", "predicate", "object", "datatype",
+                    F.when(F.col("_i") == 0, F.lit("stale")).otherwise(F.lit("missing")).alias("drift")))
 
 
 def orphan_managed_facts(triples: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
