@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.encoding import form_value, sparql_quote
 from loanshelf.operators.changes import changed_records, deleted_titles
+from loanshelf.session import default_parallelism
 
 # ------------------------------------------------------------ notifications
 
@@ -257,6 +258,6 @@ def deliver_initial_import(records: DataFrame, send: Callable[[str], int], ns: s
         skipped = batches.select(F.col("seq").cast("string").alias("key"), F.lit(None).cast("int").alias("status"),
                                  F.lit("skipped").alias("outcome"), F.lit(None).cast("string").alias("error"))
         return spark.createDataFrame(cleared, DELIVERY_SCHEMA).unionByName(skipped)
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or default_parallelism(spark)
     ordered = batches.repartitionByRange(n, "seq").sortWithinPartitions("seq")
     return spark.createDataFrame(cleared, DELIVERY_SCHEMA).unionByName(deliver(ordered, send, "reload", "seq"))

@@ -42,10 +42,20 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    sc = _context(spark)
+    if sc is not None:
+        sc.setLogLevel("ERROR")
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
@@ -53,22 +63,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a fresh temporary folder (for tests and single-machine use); any
     other master must name shared storage, so the call fails.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc is not None and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
     root = tempfile.mkdtemp(prefix="loanshelf-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if sc is not None:
+        sc.setCheckpointDir(root)
     return root
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name below the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/loanshelf/{purpose}-{uuid.uuid4().hex[:12]}"
