@@ -448,7 +448,7 @@ def refresh_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
                   send_updates: bool = False, initial_import: bool = False) -> DataFrame:
     """One whole cycle from landed sources; returns the new snapshot."""
     work = new_work_dir(spark, "cycle")
-    sources = land_circulation(spark, folder, f"{work}/landed")
+    sources = refresh.land_cycle_inputs(spark, folder, f"{work}/landed", as_of)
     store = _seeded_store(spark, folder, store_root or f"{work}/store")
     refresh.refresh_cycle(store, sources, as_of, run_ts, send_updates, initial_import)
     return store.records()
@@ -457,7 +457,7 @@ def refresh_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
 def cycle_replay(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_root: str | None = None) -> DataFrame:
     """Cycles at ``times`` in order over one landed source set; every cycle's changes."""
     work = new_work_dir(spark, "replay")
-    sources = land_circulation(spark, folder, f"{work}/landed")
+    sources = refresh.land_cycle_inputs(spark, folder, f"{work}/landed", min(times))
     store = _seeded_store(spark, folder, store_root or f"{work}/store")
     return refresh.cycle_replay(store, sources, list(times))
 

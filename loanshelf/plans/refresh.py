@@ -16,20 +16,54 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
-from loanshelf.functions.times import local_time, utc_instant, utc_micros
+from loanshelf.functions.times import local_time, months_before, utc_instant, utc_micros
 from loanshelf.operators import changes as ch
 from loanshelf.operators import publish
 from loanshelf.operators.joins import DEFAULT_HOT_ROWS
 from loanshelf.operators.records import title_records
 from loanshelf.sources.store import SnapshotStore, Version
-from loanshelf.sources.tables import Circulation
+from loanshelf.session import run_concurrently
+from loanshelf.sources.tables import Circulation, read_circulation
 
 log = logging.getLogger("loanshelf.refresh")
 
+# The longest checkout window of a title record, in calendar months.
+LONGEST_WINDOW_MONTHS = 6
+
+
+def land_cycle_inputs(spark: SparkSession, source_folder: str, landing_folder: str,
+                      earliest_as_of: dt.datetime) -> Circulation:
+    """Land what cycles at ``earliest_as_of`` or later read, as one consistent set.
+
+    Only the columns the title record uses are kept, and only the rows that
+    can matter: live title rows, holds naming a copy, open transfers, and
+    loans issued inside the longest window of the earliest cycle. On a long
+    loan history this lands a small fraction of the sources. The tables are
+    written concurrently to a new folder and read back from there.
+    """
+    src = read_circulation(spark, source_folder)
+    cutoff = local_time(months_before(earliest_as_of, LONGEST_WINDOW_MONTHS))
+
+    def loans(df: DataFrame) -> DataFrame:
+        return df.select("issue_id", "itemnumber", "issuedate").where(F.col("issuedate") > cutoff)
+
+    parts = {
+        "copies": src.copies.select("itemnumber", "biblionumber", "homebranch", "holdingbranch", "itemlost",
+                                    "damaged", "notforloan", "onloan", "deleted_on"),
+        "biblioitems": src.biblioitems.where(F.col("deleted_on").isNull()).select("biblionumber", "deleted_on"),
+        "reserves": src.reserves.where(F.col("itemnumber").isNotNull()).select("itemnumber"),
+        "branchtransfers": src.branchtransfers.where(F.col("datearrived").isNull()).select("itemnumber", "datearrived"),
+        "issues": loans(src.issues),
+        "old_issues": loans(src.old_issues),
+    }
+    run_concurrently([(lambda n=n, df=df: df.write.mode("errorifexists").parquet(f"{landing_folder}/{n}"))
+                      for n, df in parts.items()])
+    return Circulation(**{n: spark.read.parquet(f"{landing_folder}/{n}") for n in parts})
+
 
 @dataclass
 class CycleResult:
@@ -49,6 +83,11 @@ def _not_newer(previous: Version | None, as_of: dt.datetime | None, run_ts: dt.d
     return previous.run_micros is not None and utc_micros(run_ts) <= previous.run_micros
 
 
+def is_due(store: SnapshotStore, as_of: dt.datetime, run_ts: dt.datetime | None = None) -> bool:
+    """Whether a cycle at ``as_of`` is newer than the store's last commit."""
+    return not _not_newer(store.current(), as_of, run_ts or as_of)
+
+
 def refresh_cycle(store: SnapshotStore, sources: Circulation, as_of: dt.datetime,
                   run_ts: dt.datetime | None = None, send_updates: bool = False,
                   initial_import: bool = False, ns: str = DEFAULT_NAMESPACE,

@@ -3,8 +3,8 @@
 Each trigger is a small file holding one cycle time ``as_of``; a scheduler
 (or :func:`write_triggers`) drops one per cycle into the trigger folder. The
 stream reads one trigger file per micro-batch and, in ``foreachBatch``, lands
-the complete source tables and runs the committed refresh cycle at that
-time. The snapshot store carries the state between cycles; the stream
+what the cycle reads from the complete source tables and runs the committed
+refresh cycle at that time. The snapshot store carries the state between cycles; the stream
 checkpoint records which triggers are done. A trigger whose time is not
 newer than the last committed cycle is skipped, so a micro-batch replayed
 after a failure between the store commit and the checkpoint commit does
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanshelf.functions.times import local_time
-from loanshelf.plans.refresh import refresh_cycle
+from loanshelf.plans.refresh import is_due, land_cycle_inputs, refresh_cycle
 from loanshelf.sources.store import SnapshotStore
-from loanshelf.sources.tables import land_circulation
 
 TRIGGER_SCHEMA = "as_of timestamp_ntz"
 
@@ -46,8 +45,10 @@ def start_refresh_stream(spark: SparkSession, trigger_dir: str, source_folder: s
         # A micro-batch holds the rows of one trigger file: a handful of times.
         for row in batch.orderBy("as_of").collect():
             as_of = row["as_of"]
+            if not is_due(store, as_of):
+                continue
             landing = f"{work_dir}/landed/{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            sources = land_circulation(spark, source_folder, landing)
+            sources = land_cycle_inputs(spark, source_folder, landing, as_of)
             refresh_cycle(store, sources, as_of, send_updates=send_updates)
 
     writer = triggers.writeStream.foreachBatch(run_cycles).option("checkpointLocation", checkpoint)

@@ -119,3 +119,12 @@ def test_initial_import_replaces_notifications(spark, folder, landed):
     assert "notify" not in delivered
     sent = delivered["reload"].where("outcome = 'sent'").count()
     assert sent == 1 + -(-(result.counts["n_current"] + 1) // 1000)
+
+
+def test_cycle_inputs_give_the_same_records_as_the_full_sources(spark, folder):
+    times = [dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 15), dt.datetime(2027, 1, 1)]
+    pruned = refresh.land_cycle_inputs(spark, folder, new_root() + "/cycle-inputs", min(times))
+    full = read_circulation(spark, folder)
+    assert pruned.old_issues.count() < full.old_issues.count()
+    for t in times:
+        assert normalise(title_records(pruned, t).collect()) == normalise(title_records(full, t).collect())
