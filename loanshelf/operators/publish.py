@@ -207,25 +207,31 @@ def deliver(outbox: DataFrame, send: Callable[[str], int], kind: str,
     """
     policy = POLICIES[kind]
 
+    def send_one(body: str) -> tuple[int | None, str, str | None]:
+        try:
+            status = int(send(body))
+        except Exception as exc:
+            return None, "error", repr(exc)[:500]
+        return status, ("sent" if status == policy.success else "failed"), None
+
+    def stops(outcome: str) -> bool:
+        return ((outcome == "error" and policy.on_error == "abort")
+                or (outcome == "failed" and policy.on_status == "abort"))
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stopped = False
         for frame in frames:
-            statuses, outcomes, errors = [], [], []
+            results = []
             for body in frame["body"]:
                 if stopped:
-                    statuses.append(None), outcomes.append("skipped"), errors.append(None)
-                    continue
-                try:
-                    status = int(send(body))
-                except Exception as exc:
-                    statuses.append(None), outcomes.append("error"), errors.append(repr(exc)[:500])
-                    stopped = policy.on_error == "abort"
+                    results.append((None, "skipped", None))
                     continue
-                ok = status == policy.success
-                statuses.append(status), outcomes.append("sent" if ok else "failed"), errors.append(None)
-                stopped = stopped or (not ok and policy.on_status == "abort")
-            yield pd.DataFrame({"key": frame["key"], "status": pd.array(statuses, dtype="Int32"),
-                                "outcome": outcomes, "error": errors})
+                result = send_one(body)
+                results.append(result)
+                stopped = stops(result[1])
+            statuses, outcomes, errors = zip(*results) if results else ((), (), ())
+            yield pd.DataFrame({"key": frame["key"], "status": pd.array(list(statuses), dtype="Int32"),
+                                "outcome": list(outcomes), "error": list(errors)})
 
     rows = outbox.select(F.col(key_column).cast("string").alias("key"), F.col(body_column).alias("body"))
     return rows.mapInPandas(run, DELIVERY_SCHEMA)
