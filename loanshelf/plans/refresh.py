@@ -16,6 +16,7 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,3 +192,29 @@ def publish_version(store: SnapshotStore, version: Version, send_notify=None, se
     for kind, df in results.items():
         df.write.mode("errorifexists").parquet(f"{version.path}/deliveries/{kind}-{uuid.uuid4().hex[:8]}")
     return {kind: store.spark.read.parquet(f"{version.path}/deliveries/{kind}-*") for kind in results}
+
+
+def _delivered(store: SnapshotStore, version: Version) -> bool:
+    try:
+        store.spark.read.parquet(f"{version.path}/deliveries/*")
+        return True
+    except AnalysisException:
+        return False
+
+
+def publish_pending(store: SnapshotStore, send_notify=None, send_graph=None, ns: str = DEFAULT_NAMESPACE,
+                    import_size: int = 1000) -> list[int]:
+    """Deliver every committed version without stored deliveries, oldest first.
+
+    Run after each cycle (or after a restart) so that every cycle's outputs
+    are sent at least once and cycles are sent in order. Returns the version
+    numbers delivered. The list of versions is one row per committed cycle.
+    """
+    done = []
+    for row in store.commits().orderBy("version").collect():
+        version = Version(row["version"], row["run_micros"], row["as_of"], row["num_records"], row["path"])
+        if version.as_of is None or _delivered(store, version):
+            continue  # a seeded snapshot has no outputs of its own
+        publish_version(store, version, send_notify, send_graph, ns, import_size)
+        done.append(version.version)
+    return done

@@ -128,3 +128,11 @@ def test_cycle_inputs_give_the_same_records_as_the_full_sources(spark, folder):
     assert pruned.old_issues.count() < full.old_issues.count()
     for t in times:
         assert normalise(title_records(pruned, t).collect()) == normalise(title_records(full, t).collect())
+
+
+def test_pending_versions_are_delivered_once_in_order(spark, folder, landed):
+    store = seeded(spark, folder)
+    for t in (dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 15)):
+        refresh.refresh_cycle(store, landed, t, send_updates=True)
+    assert refresh.publish_pending(store, send_notify=lambda b: 202, send_graph=lambda b: 200) == [2, 3]
+    assert refresh.publish_pending(store, send_notify=lambda b: 202, send_graph=lambda b: 200) == []
