@@ -14,6 +14,6 @@ def data_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    session = build_session("local[*]", shuffle_partitions=8)
     yield session
     session.stop()
