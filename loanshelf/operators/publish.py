@@ -205,18 +205,21 @@ def deliver(outbox: DataFrame, send: Callable[[str], int], kind: str,
     retried task sends its rows again, so delivery is at least once; the
     messages carry whole values, so a repeat is harmless.
     """
+    # Plain values only: the function below runs on the executors, which need
+    # nothing from this package to unpickle it.
     policy = POLICIES[kind]
+    success, abort_on_status, abort_on_error = policy.success, policy.on_status == "abort", policy.on_error == "abort"
+    frame_class, int_array = pd.DataFrame, pd.array
 
     def send_one(body: str) -> tuple[int | None, str, str | None]:
         try:
             status = int(send(body))
         except Exception as exc:
             return None, "error", repr(exc)[:500]
-        return status, ("sent" if status == policy.success else "failed"), None
+        return status, ("sent" if status == success else "failed"), None
 
     def stops(outcome: str) -> bool:
-        return ((outcome == "error" and policy.on_error == "abort")
-                or (outcome == "failed" and policy.on_status == "abort"))
+        return (outcome == "error" and abort_on_error) or (outcome == "failed" and abort_on_status)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stopped = False
@@ -230,8 +233,8 @@ def deliver(outbox: DataFrame, send: Callable[[str], int], kind: str,
                 results.append(result)
                 stopped = stops(result[1])
             statuses, outcomes, errors = zip(*results) if results else ((), (), ())
-            yield pd.DataFrame({"key": frame["key"], "status": pd.array(list(statuses), dtype="Int32"),
-                                "outcome": list(outcomes), "error": list(errors)})
+            yield frame_class({"key": frame["key"], "status": int_array(list(statuses), dtype="Int32"),
+                               "outcome": list(outcomes), "error": list(errors)})
 
     rows = outbox.select(F.col(key_column).cast("string").alias("key"), F.col(body_column).alias("body"))
     return rows.mapInPandas(run, DELIVERY_SCHEMA)
