@@ -104,7 +104,7 @@ def refresh_cycle(store: SnapshotStore, sources: Circulation, as_of: dt.datetime
         log.info("cycle %s skipped: not newer than version %s", as_of, previous.version)
         return CycleResult(previous, True)
 
-    pending = store.begin()
+    pending = store.begin(previous)
     current = title_records(sources, as_of, hot_rows)
     changes = pending.write("changes", ch.snapshot_diff(store.records(previous), current, utc_instant(run_ts)))
     deletes = publish.sparql_delete_export(changes, ns)
@@ -114,9 +114,8 @@ def refresh_cycle(store: SnapshotStore, sources: Circulation, as_of: dt.datetime
         "routing": publish.publish_routing(changes, send_updates, initial_import),
         "change_stats": ch.change_stats(changes),
     })
-    stats = outputs["change_stats"]
-    version = pending.commit(ch.snapshot_apply(changes), run_ts, as_of)
-    counts = stats.first().asDict()
+    counts = outputs["change_stats"].first().asDict()
+    version = pending.commit(ch.snapshot_apply(changes), run_ts, as_of, num_records=counts["n_current"])
     log.info("cycle %s committed version %d: updated=%d new=%d deleted=%d unchanged=%d",
              as_of, version.version, counts["n_updated"], counts["n_new"], counts["n_deleted"],
              counts["n_unchanged"])

@@ -92,8 +92,9 @@ class SnapshotStore:
                 .select(F.date_trunc("second", "run_ts").alias("last_updated"), "num_records"))
 
     # ------------------------------------------------------------ writing
-    def begin(self) -> "PendingVersion":
-        current = self.current()
+    def begin(self, current: Version | None = None) -> "PendingVersion":
+        """Start the version after ``current`` (default: the newest committed one)."""
+        current = current or self.current()
         number = 1 if current is None else current.version + 1
         path = f"{self.root}/version={number:010d}-{uuid.uuid4().hex[:8]}"
         return PendingVersion(self, number, path, current)
@@ -116,12 +117,18 @@ class PendingVersion:
                           for n, df in outputs.items()])
         return {n: self.store.spark.read.parquet(f"{self.path}/{n}") for n in outputs}
 
-    def commit(self, records: DataFrame, run_ts: Column | dt.datetime, as_of: dt.datetime | None) -> Version:
-        """Write the records, then the commit row; returns the committed version."""
+    def commit(self, records: DataFrame, run_ts: Column | dt.datetime, as_of: dt.datetime | None,
+               num_records: int | None = None) -> Version:
+        """Write the records, then the commit row; returns the committed version.
+
+        ``num_records`` may be given when the caller already knows it (a
+        cycle knows its current titles); otherwise the written records are
+        counted.
+        """
         records.select(RECORDS_COLUMNS).write.mode("errorifexists").parquet(f"{self.path}/records")
         spark = self.store.spark
-        written = spark.read.parquet(f"{self.path}/records")
-        num_records = written.count()
+        if num_records is None:
+            num_records = spark.read.parquet(f"{self.path}/records").count()
         ts = utc_instant(run_ts) if isinstance(run_ts, dt.datetime) else run_ts
         as_of_col = local_time(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
         commit = spark.range(1).select(
