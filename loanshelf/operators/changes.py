@@ -16,7 +16,6 @@ from loanshelf.operators.records import RECORD_COLUMNS
 
 VALUE_COLUMNS = ["items_total", "checkouts_1m", "checkouts_6m", "branches", "availability"]
 SNAPSHOT_COLUMNS = RECORD_COLUMNS + ["updated"]
-CHANGE_COLUMNS = SNAPSHOT_COLUMNS + ["change_type"]
 
 
 def _empty() -> Column:

@@ -85,14 +85,6 @@ def blocked_item_ids(reserves: DataFrame, branchtransfers: DataFrame) -> DataFra
     return reserved_item_ids(reserves).unionByName(in_transit_item_ids(branchtransfers)).distinct()
 
 
-def available_items(copies: DataFrame, biblioitems: DataFrame, reserves: DataFrame,
-                    branchtransfers: DataFrame) -> DataFrame:
-    """Copies that can be borrowed now (item-level rows)."""
-    return (copies.where(is_on_shelf())
-            .join(blocked_item_ids(reserves, branchtransfers), "itemnumber", "left_anti")
-            .join(live_titles(biblioitems), "biblionumber", "left_semi"))
-
-
 def sorted_set(column: Column) -> Column:
     """Distinct non-null values, sorted by code point."""
     return F.array_sort(F.collect_set(column))

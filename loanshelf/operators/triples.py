@@ -96,11 +96,6 @@ def winning_facts(candidates: DataFrame) -> DataFrame:
             .where(F.col("_bib") == F.col("_win")).drop("_win"))
 
 
-def subject_facts(winners: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """The record facts written to each matched subject, as triples."""
-    return _with_null_lang(winners.join(record_triples(records, ns), "biblionumber"))
-
-
 def triples_clear(triples: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The graph without any managed fact."""
     return triples.select(TRIPLE_COLUMNS).where(~is_managed(ns)).distinct()

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from loanshelf.functions.encoding import json_list, json_quote
 from loanshelf.functions.times import format_rfc3339_utc, parse_rfc3339
 
-RECORD_SCHEMA_COLUMNS = ["biblionumber", "items_total", "checkouts_1m", "checkouts_6m",
-                         "branches", "availability", "updated"]
-
 _COUNT_FIELDS = ("ItemsTotal", "Checkouts1m", "Checkouts6m")
 _LIST_FIELDS = ("Branches", "Availability")
 _MAX_TITLE_ID = 4294967295  # title ids are unsigned 32-bit numbers

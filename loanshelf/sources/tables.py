@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loanshelf.session import run_concurrently
 
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
-DATE, NTZ, TS = T.DateType(), T.TimestampNTZType(), T.TimestampType()
+DATE, NTZ = T.DateType(), T.TimestampNTZType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -17,7 +17,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanshelf.functions.times import local_time
@@ -54,8 +53,3 @@ def start_refresh_stream(spark: SparkSession, trigger_dir: str, source_folder: s
     writer = triggers.writeStream.foreachBatch(run_cycles).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
     return writer.start()
-
-
-def last_committed_cycle(store: SnapshotStore) -> DataFrame:
-    """One row with the cycle time of the current version (null before the first cycle)."""
-    return store.commits().orderBy(F.col("version").desc()).limit(1).select("as_of")
