@@ -16,3 +16,12 @@ def test_query_matches_reference_sql(spark, name, folder):
     path = data_folder(folder)
     df = getattr(jobs, name)(spark, path)
     assert_same(df, path, reference_sql()[name])
+
+
+LARGER = ["title_records", "snapshot_diff", "triples_replace", "request_log_lookup", "monthly_checkouts"]
+
+
+@pytest.mark.parametrize("name", LARGER)
+def test_main_queries_match_at_the_largest_scale(spark, name):
+    path = data_folder("sf0.1")
+    assert_same(getattr(jobs, name)(spark, path), path, reference_sql()[name])
