@@ -105,6 +105,20 @@ def monthly_checkouts(issues: DataFrame, old_issues: DataFrame, copies: DataFram
             .groupBy("biblionumber", "month").agg(F.count(F.lit(1)).alias("checkouts")))
 
 
+def branch_monthly_loans(issues: DataFrame, old_issues: DataFrame) -> DataFrame:
+    """Distinct loans per issuing branch and calendar month, from both loan tables.
+
+    A loan present in both tables, or repeated, counts once for its branch.
+    The (branch, month, loan) shuffle spreads a busy branch over all tasks;
+    the count per (branch, month) is combined map-side.
+    """
+    def pick(df: DataFrame) -> DataFrame:
+        return df.where(F.col("issuedate").isNotNull()).select(
+            F.col("branchcode").alias("branch"), F.trunc(F.to_date("issuedate"), "month").alias("month"), "issue_id")
+    return (pick(issues).unionByName(pick(old_issues)).distinct()
+            .groupBy("branch", "month").agg(F.count(F.lit(1)).alias("loans")))
+
+
 def loan_quality_report(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
                         as_of: dt.datetime) -> DataFrame:
     """Counts of loan rows with each data problem, per loan table: always 12 rows.

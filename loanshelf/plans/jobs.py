@@ -165,6 +165,11 @@ def monthly_checkouts(spark: SparkSession, folder: str) -> DataFrame:
                                    _table(spark, folder, "copies"))
 
 
+def branch_monthly_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct loans per issuing branch and calendar month."""
+    return loans.branch_monthly_loans(_table(spark, folder, "issues"), _table(spark, folder, "old_issues"))
+
+
 def loan_quality_report(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Counts of loan rows with each data problem, per loan table."""
     return loans.loan_quality_report(_table(spark, folder, "issues"), _table(spark, folder, "old_issues"),
