@@ -7,6 +7,10 @@ the notification outbox, the retraction statements and their form bodies,
 the routing of the cycle, the change counts, and finally the new snapshot and
 its commit row. Nothing is visible, and nothing may be published, before the
 commit; when any step fails the previous version stays current.
+
+After the commit, ``publish_version`` (one version) or ``publish_pending``
+(every committed version not yet delivered, oldest first) sends the outputs
+through the caller's transports and stores the outcomes with the version.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from loanshelf.operators import changes as ch
 from loanshelf.operators import publish
 from loanshelf.operators.joins import DEFAULT_HOT_ROWS
 from loanshelf.operators.records import title_records
-from loanshelf.sources.store import SnapshotStore, Version
 from loanshelf.session import run_concurrently
+from loanshelf.sources.store import SnapshotStore, Version
 from loanshelf.sources.tables import Circulation, read_circulation
 
 log = logging.getLogger("loanshelf.refresh")
