@@ -105,3 +105,10 @@ def run_concurrently(actions: Iterable[Callable[[], object]], max_parallel: int
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
         futures = [pool.submit(a) for a in actions]
     return [f.result() for f in futures]
+
+
+def written(df, purpose: str):
+    """Write a table once below the shared checkpoint folder and return a read of it, which cuts its lineage."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
