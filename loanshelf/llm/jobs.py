@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanshelf.llm import decontamination, packing, quality, sharding, simhash
+from loanshelf.llm import decontamination, language, packing, quality, scoring, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """Fixed fold of a document, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; one in seven is held out from the model."""
+    return scoring.score_documents(_table(spark, folder, "documents"), _fold(7) == 2)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each web page from its text, markup and address."""
+    model = language.fit_trigrams(_table(spark, folder, "documents"))
+    return language.identify(language.page_rows(_table(spark, folder, "pages")), model, "page_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document with the offending spans; one in five is held out from the model."""
+    scored = toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold(5) != 0)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes; equal texts share a shard where they fit."""
     placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=16)
