@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanshelf.llm import decontamination, language, packing, quality, scoring, sharding, simhash, toxicity
+from loanshelf.llm import decontamination, language, packing, quality, repeats, scoring, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +21,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_documents(_table(spark, folder, "documents"), _fold(7) == 2)
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur elsewhere in the corpus."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "spans")
+
+
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each web page from its text, markup and address."""
     model = language.fit_trigrams(_table(spark, folder, "documents"))
