@@ -23,8 +23,8 @@ from loanshelf.session import written
 
 LENGTH = 200
 GRAM = 64
-BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 4 << 20
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 _SEPARATOR = np.uint8(255)  # in no UTF-8 text
 
 
