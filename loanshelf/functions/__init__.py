@@ -1,24 +1 @@
-"""Column expressions shared by the jobs; all are built-in Spark expressions."""
-
-from loanshelf.functions.encoding import form_value, json_list, json_quote, sparql_quote
-from loanshelf.functions.times import (
-    DEFAULT_AS_OF,
-    format_rfc3339_utc,
-    local_time,
-    months_before,
-    parse_rfc3339,
-    utc_instant,
-)
-
-__all__ = [
-    "DEFAULT_AS_OF",
-    "form_value",
-    "format_rfc3339_utc",
-    "json_list",
-    "json_quote",
-    "local_time",
-    "months_before",
-    "parse_rfc3339",
-    "sparql_quote",
-    "utc_instant",
-]
+"""Column expressions: times and text encodings."""

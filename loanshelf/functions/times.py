@@ -68,9 +68,12 @@ def parse_rfc3339(text: Column) -> Column:
     seconds = F.concat(part(6), F.lit("."), micros).cast("decimal(8,6)")
     instant = F.try_make_timestamp(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, part(8),
+        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
     )
-    return F.when(matched, instant)
+    zone = part(8)
+    hours, minutes = (F.when(F.length(zone) > 1, zone.substr(at, 2)).otherwise("00").try_cast("int") for at in (2, 5))
+    ahead = F.when(zone.startswith("-"), -1).otherwise(1) * (hours * 60 + minutes)
+    return F.when(matched & (hours < 24) & (minutes < 60), F.timestamp_micros(F.unix_micros(instant) - ahead * F.lit(60_000_000).cast("long")))
 
 
 def format_rfc3339_utc(ts: Column) -> Column:

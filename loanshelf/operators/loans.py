@@ -6,8 +6,8 @@ reaches two titles counts for each. A window of N months keeps loans issued
 strictly after the cycle time minus N calendar months, with no upper bound,
 so loans dated after the cycle time count.
 
-The loan-to-title lookup goes through ``skew_safe_join`` because one
-placeholder copy can hold a large share of all loans.
+One placeholder copy can hold a large share of all loans. Adaptive execution
+splits its partition in the join from loans to titles.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.times import local_time, months_before
-from loanshelf.operators.joins import DEFAULT_HOT_ROWS, skew_safe_join
 
 
 def loan_rows(issues: DataFrame, old_issues: DataFrame) -> DataFrame:
@@ -41,30 +40,28 @@ def copy_titles(copies: DataFrame) -> DataFrame:
     return copies.select("itemnumber", "biblionumber")
 
 
-def loans_by_title(loans: DataFrame, copies: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def loans_by_title(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """Each loan with the title of its copy; loans of null or unknown copies drop out."""
-    joined = skew_safe_join(loans.where(F.col("itemnumber").isNotNull()), copy_titles(copies),
-                            "itemnumber", "inner", hot_rows)
+    joined = loans.where(F.col("itemnumber").isNotNull()).join(copy_titles(copies), "itemnumber")
     return joined.select(*[c for c in loans.columns if c != "itemnumber"], "biblionumber")
 
 
 def loan_union(issues: DataFrame, old_issues: DataFrame, copies: DataFrame, as_of: dt.datetime,
-               months: int = 6, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+               months: int = 6) -> DataFrame:
     """Distinct (issue_id, biblionumber) pairs of the loans in the window."""
     recent = recent_loans(issues, old_issues, as_of, months)
-    return loans_by_title(recent, copies, hot_rows).select("issue_id", "biblionumber").distinct()
+    return loans_by_title(recent, copies).select("issue_id", "biblionumber").distinct()
 
 
 def checkouts_in_window(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
-                        as_of: dt.datetime, months: int, column: str,
-                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                        as_of: dt.datetime, months: int, column: str) -> DataFrame:
     """Per title with a loan in the window, its number of distinct loans."""
-    pairs = loan_union(issues, old_issues, copies, as_of, months, hot_rows)
+    pairs = loan_union(issues, old_issues, copies, as_of, months)
     return pairs.groupBy("biblionumber").agg(F.count(F.lit(1)).alias(column))
 
 
 def checkout_counts(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
-                    as_of: dt.datetime, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                    as_of: dt.datetime) -> DataFrame:
     """Both windows in one pass: per title with a six-month loan, ``checkouts_1m`` and ``checkouts_6m``.
 
     Loans are cut at six months, joined to titles, and reduced to one row per
@@ -75,7 +72,7 @@ def checkout_counts(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
     """
     cut6, cut1 = months_before(as_of, 6), months_before(as_of, 1)
     recent = issued_after(loan_rows(issues, old_issues), cut6)
-    pairs = (loans_by_title(recent, copies, hot_rows)
+    pairs = (loans_by_title(recent, copies)
              .groupBy("issue_id", "biblionumber").agg(F.max("issuedate").alias("last_issued")))
     return pairs.groupBy("biblionumber").agg(
         F.count_if(F.col("last_issued") > local_time(cut1)).alias("checkouts_1m"),
@@ -83,23 +80,21 @@ def checkout_counts(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
 
 
 def approx_checkouts(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
-                     as_of: dt.datetime, months: int = 6, rsd: float = 0.02,
-                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                     as_of: dt.datetime, months: int = 6, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct loans per title in the window (HyperLogLog++).
 
     Skips the exact pair deduplication: each task keeps one sketch per title,
     so the shuffle carries sketches instead of pairs.
     """
     recent = recent_loans(issues, old_issues, as_of, months)
-    return (loans_by_title(recent, copies, hot_rows).groupBy("biblionumber")
+    return (loans_by_title(recent, copies).groupBy("biblionumber")
             .agg(F.approx_count_distinct("issue_id", rsd).cast("long").alias(f"checkouts_{months}m_approx")))
 
 
-def monthly_checkouts(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
-                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def monthly_checkouts(issues: DataFrame, old_issues: DataFrame, copies: DataFrame) -> DataFrame:
     """Distinct loans per title and calendar month of issue, over the whole history."""
     loans = loan_rows(issues, old_issues).where(F.col("issuedate").isNotNull())
-    return (loans_by_title(loans, copies, hot_rows)
+    return (loans_by_title(loans, copies)
             .select("biblionumber", F.trunc(F.to_date("issuedate"), "month").alias("month"), "issue_id")
             .distinct()
             .groupBy("biblionumber", "month").agg(F.count(F.lit(1)).alias("checkouts")))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.operators.joins import DEFAULT_HOT_ROWS, skew_safe_join
 
 # The whole id segment: an optional sign and ASCII digits (\z: no final newline).
 ID_SEGMENT = r"^[+-]?[0-9]+\z"
@@ -54,16 +53,22 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return request_ids(requests).select("received_at", "path", "biblionumber", "reject_status")
 
 
-def request_log_lookup(requests: DataFrame, stored_records: DataFrame,
-                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def _accepted_and_rejected(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Requests for an id, and the others, which need no document."""
+    parsed = parsed_requests(requests)
+    accepted = parsed.where(F.col("reject_status").isNull())
+    return accepted, parsed.where(F.col("reject_status").isNotNull()).withColumn("_doc", F.lit(None).cast("string"))
+
+
+def request_log_lookup(requests: DataFrame, stored_records: DataFrame) -> DataFrame:
     """Every logged lookup with the status and body the service answers.
 
-    The join to the documents is skew-safe: a popular title can take a large
-    share of all requests.
+    Only requests for an id are joined to the documents. A popular title can take a large share of them;
+    adaptive execution splits such a partition.
     """
-    joined = skew_safe_join(parsed_requests(requests), stored_documents(stored_records),
-                            "biblionumber", "left", hot_rows)
-    return answer_columns(joined)
+    accepted, rejected = _accepted_and_rejected(requests)
+    joined = accepted.join(stored_documents(stored_records), "biblionumber", "left")
+    return answer_columns(joined.unionByName(rejected))
 
 
 def record_lookup(requests: DataFrame, stored_records: DataFrame) -> DataFrame:
@@ -76,7 +81,10 @@ def record_lookup(requests: DataFrame, stored_records: DataFrame) -> DataFrame:
                          F.col("_doc").alias("doc"))
 
 
-def lookup_status_daily(answers: DataFrame) -> DataFrame:
-    """Lookups per calendar day of ``received_at`` and status."""
+def lookup_status_daily(requests: DataFrame, stored_records: DataFrame) -> DataFrame:
+    """Lookups per calendar day of ``received_at`` and status; the documents themselves are not read."""
+    accepted, rejected = _accepted_and_rejected(requests)
+    known = stored_records.select("biblionumber", F.lit("").alias("_doc"))
+    answers = answer_columns(accepted.join(known, "biblionumber", "left").unionByName(rejected))
     return (answers.groupBy(F.to_date("received_at").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("requests")))

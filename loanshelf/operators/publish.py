@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.encoding import form_value, sparql_quote
 from loanshelf.operators.changes import changed_records, deleted_titles
-from loanshelf.session import default_parallelism
+from loanshelf.session import default_parallelism, written
 
 # ------------------------------------------------------------ notifications
 
@@ -192,6 +192,9 @@ POLICIES = {
     "reload": Policy(success=200, on_status="abort", on_error="abort"),
 }
 
+# Requests of a graph import that one partition sends before the others are asked how theirs went.
+WAVE_REQUESTS = 4
+
 DELIVERY_SCHEMA = "key string, status int, outcome string, error string"
 
 
@@ -215,7 +218,7 @@ def deliver(outbox: DataFrame, send: Callable[[str], int], kind: str,
         try:
             status = int(send(body))
         except Exception as exc:
-            return None, "error", repr(exc)[:500]
+            return None, "error", repr(exc)
         return status, ("sent" if status == success else "failed"), None
 
     def stops(outcome: str) -> bool:
@@ -246,27 +249,34 @@ def dry_run_send(kind: str) -> Callable[[str], int]:
     return lambda body: status
 
 
-def deliver_initial_import(records: DataFrame, send: Callable[[str], int], ns: str = DEFAULT_NAMESPACE,
+def deliver_initial_import(records: DataFrame, send: Callable[[str], int], outcomes: str, ns: str = DEFAULT_NAMESPACE,
                            size: int = 1000, partitions: int | None = None) -> DataFrame:
-    """Run the full graph import: the clear, then every batch; outcomes per request.
+    """Run the full graph import now: the clear, then every batch; one stored outcome per request.
 
-    Each request body is the form ``update=<statements>``.
-    The clear is sent alone and must succeed before any batch is sent. Batches
-    are range-partitioned by sequence number and sent in order within each
-    partition; a failure aborts the rest of its partition, and nothing is
-    retried by the import itself.
+    Each request body is the form ``update=<statements>``. The clear goes
+    first and alone. Batches follow in waves of a few per partition, in
+    order; a wave starts only if everything before it succeeded, and the rest
+    is stored as skipped. Requests are written once before the first is sent;
+    outcomes go to ``<outcomes>-<wave>``.
     """
     spark = records.sparkSession
-    clear = spark.range(1).select(F.lit(0).alias("seq"),
-                                  form_body({"update": F.lit(clear_statement(ns))}).alias("body"))
-    cleared = deliver(clear.coalesce(1), send, "reload", "seq").collect()
-    outcome = cleared[0]["outcome"]
+    clear = spark.range(1).select(F.lit(0).alias("seq"), form_body({"update": F.lit(clear_statement(ns))}).alias("body"))
     batches = (import_batches(sparql_update_export(records, ns), size)
                .select(F.col("batch").alias("seq"), form_body({"update": F.col("body")}).alias("body")))
-    if outcome != "sent":
-        skipped = batches.select(F.col("seq").cast("string").alias("key"), F.lit(None).cast("int").alias("status"),
-                                 F.lit("skipped").alias("outcome"), F.lit(None).cast("string").alias("error"))
-        return spark.createDataFrame(cleared, DELIVERY_SCHEMA).unionByName(skipped)
-    n = partitions or default_parallelism(spark)
-    ordered = batches.repartitionByRange(n, "seq").sortWithinPartitions("seq")
-    return spark.createDataFrame(cleared, DELIVERY_SCHEMA).unionByName(deliver(ordered, send, "reload", "seq"))
+    requests = written(clear.unionByName(batches), "graph-import")
+    parts = partitions or default_parallelism(spark)
+    last, first, wave = requests.agg(F.max("seq")).first()[0], 0, 0
+    while first <= last:
+        stop = 1 if first == 0 else first + WAVE_REQUESTS * parts
+        now = requests.where((F.col("seq") >= first) & (F.col("seq") < stop))
+        ordered = now.repartitionByRange(parts, "seq").sortWithinPartitions("seq")
+        path = f"{outcomes}-{wave:06d}"
+        deliver(ordered, send, "reload", "seq").write.mode("errorifexists").parquet(path)
+        first, wave = stop, wave + 1
+        if not spark.read.schema(DELIVERY_SCHEMA).parquet(path).where("outcome <> 'sent'").isEmpty():
+            break
+    skipped = requests.where(F.col("seq") >= first).select(
+        F.col("seq").cast("string").alias("key"), F.lit(None).cast("int").alias("status"),
+        F.lit("skipped").alias("outcome"), F.lit(None).cast("string").alias("error"))
+    skipped.write.mode("errorifexists").parquet(f"{outcomes}-{wave:06d}")
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{outcomes}-*")

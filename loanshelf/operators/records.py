@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanshelf.operators.holdings import title_holdings
-from loanshelf.operators.joins import DEFAULT_HOT_ROWS
 from loanshelf.operators.loans import checkout_counts
 from loanshelf.sources.tables import Circulation
 
 RECORD_COLUMNS = ["biblionumber", "items_total", "checkouts_1m", "checkouts_6m", "branches", "availability"]
 
 
-def title_records(src: Circulation, as_of: dt.datetime, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def title_records(src: Circulation, as_of: dt.datetime) -> DataFrame:
     """Current title records at ``as_of``.
 
     Plan: one aggregation of copies gives the count and home branches; the
@@ -30,7 +29,7 @@ def title_records(src: Circulation, as_of: dt.datetime, hot_rows: int = DEFAULT_
     and drawn from copies, so left joins onto the copy rollup suffice.
     """
     holdings = title_holdings(src.copies, src.biblioitems, src.reserves, src.branchtransfers)
-    checkouts = checkout_counts(src.issues, src.old_issues, src.copies, as_of, hot_rows)
+    checkouts = checkout_counts(src.issues, src.old_issues, src.copies, as_of)
     return (holdings.join(checkouts, "biblionumber", "left")
             .select("biblionumber", "items_total",
                     F.coalesce("checkouts_1m", F.lit(0)).cast("long").alias("checkouts_1m"),

@@ -18,7 +18,7 @@ from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.times import DEFAULT_AS_OF, utc_instant
 from loanshelf.operators import changes, holdings, loans, lookup, publish, records, triples
 from loanshelf.plans import refresh
-from loanshelf.session import new_work_dir
+from loanshelf.session import new_work_dir, remove_work_dir, written
 from loanshelf.sources import records_json
 from loanshelf.sources.store import SnapshotStore, seed_store
 from loanshelf.sources.tables import land_circulation, read_circulation, read_table, row_counts, table_path
@@ -339,8 +339,9 @@ def outbox_deliver(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
                                send("notify"), "notify", "recordId")
     retracted = publish.deliver(publish.retraction_outbox(publish.sparql_delete_export(diff, ns)),
                                 send("retract"), "retract", "biblionumber")
-    return (notified.select(F.lit("notify").alias("kind"), "*")
-            .unionByName(retracted.select(F.lit("retract").alias("kind"), "*")))
+    # Written once, so that reading the outcomes never sends a message again.
+    return written(notified.select(F.lit("notify").alias("kind"), "*")
+                   .unionByName(retracted.select(F.lit("retract").alias("kind"), "*")), "deliveries")
 
 
 # -------------------------------------------------------------------- graph
@@ -422,7 +423,7 @@ def request_log_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup answers per day and status."""
-    return lookup.lookup_status_daily(request_log_lookup(spark, folder))
+    return lookup.lookup_status_daily(_table(spark, folder, "record_requests"), _table(spark, folder, "stored_records"))
 
 
 # -------------------------------------------------------- store and cycles
@@ -452,19 +453,22 @@ def refresh_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
                   run_ts: dt.datetime | None = None, store_root: str | None = None,
                   send_updates: bool = False, initial_import: bool = False) -> DataFrame:
     """One whole cycle from landed sources; returns the new snapshot."""
-    work = new_work_dir(spark, "cycle")
-    sources = refresh.land_cycle_inputs(spark, folder, f"{work}/landed", as_of)
-    store = _seeded_store(spark, folder, store_root or f"{work}/store")
+    landing = new_work_dir(spark, "landed")
+    sources = land_circulation(spark, folder, landing)
+    store = _seeded_store(spark, folder, store_root or new_work_dir(spark, "store"))
     refresh.refresh_cycle(store, sources, as_of, run_ts, send_updates, initial_import)
+    remove_work_dir(spark, landing)
     return store.records()
 
 
 def cycle_replay(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_root: str | None = None) -> DataFrame:
     """Cycles at ``times`` in order over one landed source set; every cycle's changes."""
-    work = new_work_dir(spark, "replay")
-    sources = refresh.land_cycle_inputs(spark, folder, f"{work}/landed", min(times))
-    store = _seeded_store(spark, folder, store_root or f"{work}/store")
-    return refresh.cycle_replay(store, sources, list(times))
+    landing = new_work_dir(spark, "landed")
+    sources = land_circulation(spark, folder, landing)
+    store = _seeded_store(spark, folder, store_root or new_work_dir(spark, "store"))
+    changes_by_cycle = refresh.cycle_replay(store, sources, list(times))
+    remove_work_dir(spark, landing)
+    return changes_by_cycle
 
 
 # ---------------------------------------------------------------- streaming

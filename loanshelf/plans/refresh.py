@@ -25,57 +25,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
-from loanshelf.functions.times import local_time, months_before, utc_instant, utc_micros
+from loanshelf.functions.times import local_time, utc_instant, utc_micros
 from loanshelf.operators import changes as ch
 from loanshelf.operators import publish
-from loanshelf.operators.joins import DEFAULT_HOT_ROWS
 from loanshelf.operators.records import title_records
-from loanshelf.session import run_concurrently
+from loanshelf.session import is_missing_path
 from loanshelf.sources.store import SnapshotStore, Version
-from loanshelf.sources.tables import Circulation, read_circulation
+from loanshelf.sources.tables import Circulation
 
 log = logging.getLogger("loanshelf.refresh")
 
-# The longest checkout window of a title record, in calendar months.
-LONGEST_WINDOW_MONTHS = 6
-
-
-def land_cycle_inputs(spark: SparkSession, source_folder: str, landing_folder: str,
-                      earliest_as_of: dt.datetime) -> Circulation:
-    """Land what cycles at ``earliest_as_of`` or later read, as one consistent set.
-
-    Only the columns the title record uses are kept, and only the rows that
-    can matter: live title rows, holds naming a copy, open transfers, and
-    loans issued inside the longest window of the earliest cycle. On a long
-    loan history this lands a small fraction of the sources. The tables are
-    written concurrently to a new folder and read back from there.
-    """
-    src = read_circulation(spark, source_folder)
-    cutoff = local_time(months_before(earliest_as_of, LONGEST_WINDOW_MONTHS))
-
-    def loans(df: DataFrame) -> DataFrame:
-        return df.select("issue_id", "itemnumber", "issuedate").where(F.col("issuedate") > cutoff)
-
-    parts = {
-        "copies": src.copies.select("itemnumber", "biblionumber", "homebranch", "holdingbranch", "itemlost",
-                                    "damaged", "notforloan", "onloan", "deleted_on"),
-        "biblioitems": src.biblioitems.where(F.col("deleted_on").isNull()).select("biblionumber", "deleted_on"),
-        "reserves": src.reserves.where(F.col("itemnumber").isNotNull()).select("itemnumber"),
-        "branchtransfers": src.branchtransfers.where(F.col("datearrived").isNull()).select("itemnumber", "datearrived"),
-        "issues": loans(src.issues),
-        "old_issues": loans(src.old_issues),
-    }
-    run_concurrently([(lambda n=n, df=df: df.write.mode("errorifexists").parquet(f"{landing_folder}/{n}"))
-                      for n, df in parts.items()])
-    return Circulation(**{n: spark.read.parquet(f"{landing_folder}/{n}") for n in parts})
-
-
 @dataclass
 class CycleResult:
-    """What one cycle did: the version that is current afterwards and the change counts."""
+    """What one cycle did: the version it committed and the change counts."""
 
-    version: Version | None
-    skipped: bool
+    version: Version
     counts: dict = field(default_factory=dict)
 
 
@@ -95,35 +59,33 @@ def is_due(store: SnapshotStore, as_of: dt.datetime, run_ts: dt.datetime | None
 
 def refresh_cycle(store: SnapshotStore, sources: Circulation, as_of: dt.datetime,
                   run_ts: dt.datetime | None = None, send_updates: bool = False,
-                  initial_import: bool = False, ns: str = DEFAULT_NAMESPACE,
-                  hot_rows: int = DEFAULT_HOT_ROWS) -> CycleResult:
-    """Run one cycle; a cycle whose time is not newer than the last commit does nothing.
+                  initial_import: bool = False, ns: str = DEFAULT_NAMESPACE) -> CycleResult:
+    """Run one cycle at any time, earlier than the last commit or later, and commit its snapshot.
 
-    ``run_ts`` defaults to ``as_of`` read as UTC. Returns the new version and
-    the change counts.
+    A recurring service asks :func:`is_due` first. ``run_ts`` defaults to
+    ``as_of`` read as UTC. ``initial_import`` reloads the whole graph after
+    this cycle, unless an earlier cycle of the store did.
     """
     run_ts = run_ts or as_of
     previous = store.current()
-    if _not_newer(previous, as_of, run_ts):
-        log.info("cycle %s skipped: not newer than version %s", as_of, previous.version)
-        return CycleResult(previous, True)
-
+    initial_import = initial_import and not any(v.imports for v in store.versions())
     pending = store.begin(previous)
-    current = title_records(sources, as_of, hot_rows)
+    current = title_records(sources, as_of)
     changes = pending.write("changes", ch.snapshot_diff(store.records(previous), current, utc_instant(run_ts)))
     deletes = publish.sparql_delete_export(changes, ns)
     outputs = pending.write_all({
         "notification_outbox": publish.notification_outbox(publish.change_notifications(changes)),
-        "retractions": deletes.join(publish.retraction_outbox(deletes), "biblionumber"),
+        "retractions": publish.retraction_outbox(deletes),
         "routing": publish.publish_routing(changes, send_updates, initial_import),
         "change_stats": ch.change_stats(changes),
     })
     counts = outputs["change_stats"].first().asDict()
-    version = pending.commit(ch.snapshot_apply(changes), run_ts, as_of, num_records=counts["n_current"])
+    version = pending.commit(ch.snapshot_apply(changes), run_ts, as_of, num_records=counts["n_current"],
+                             has_outputs=True, imports=initial_import)
     log.info("cycle %s committed version %d: updated=%d new=%d deleted=%d unchanged=%d",
              as_of, version.version, counts["n_updated"], counts["n_new"], counts["n_deleted"],
              counts["n_unchanged"])
-    return CycleResult(version, False, counts)
+    return CycleResult(version, counts)
 
 
 def write_snapshot(store: SnapshotStore, records: DataFrame, run_ts: dt.datetime,
@@ -142,24 +104,16 @@ def write_snapshot(store: SnapshotStore, records: DataFrame, run_ts: dt.datetime
 
 
 def cycle_replay(store: SnapshotStore, sources: Circulation, times: list[dt.datetime],
-                 ns: str = DEFAULT_NAMESPACE, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                 ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Run one cycle per time, in order, and return every cycle's changes with its ``cycle``.
 
     Each cycle reads the snapshot the previous one committed, so lineage is
     cut at every version.
     """
-    versions = []
+    out = store.spark.createDataFrame([], REPLAY_SCHEMA)
     for as_of in sorted(times):
-        result = refresh_cycle(store, sources, as_of, ns=ns, hot_rows=hot_rows)
-        if not result.skipped:
-            versions.append((as_of, result.version))
-    if not versions:
-        return store.spark.createDataFrame([], REPLAY_SCHEMA)
-    parts = [store.output("changes", v).select(local_time(t).alias("cycle"), *REPLAY_COLUMNS)
-             for t, v in versions]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        version = refresh_cycle(store, sources, as_of, ns=ns).version
+        out = out.unionByName(store.output("changes", version).select(local_time(as_of).alias("cycle"), *REPLAY_COLUMNS))
     return out
 
 
@@ -170,54 +124,77 @@ REPLAY_SCHEMA = ("cycle timestamp_ntz, change_type string, biblionumber long, it
                  "availability array<string>, updated timestamp")
 
 
+def _deliveries(store: SnapshotStore, version: Version, kind: str) -> DataFrame:
+    """Stored outcomes of one kind of message of a version, from all attempts."""
+    try:
+        return store.spark.read.schema(publish.DELIVERY_SCHEMA).parquet(f"{version.path}/deliveries/{kind}-*")
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return store.spark.createDataFrame([], publish.DELIVERY_SCHEMA)
+
+
+def undelivered(store: SnapshotStore, version: Version, kind: str) -> DataFrame:
+    """(key, body) of the messages that no endpoint has answered yet: never tried, skipped, or ended by a transport error."""
+    name, key = {"notify": ("notification_outbox", "recordId"), "retract": ("retractions", "biblionumber")}[kind]
+    outbox = store.output(name, version).select(F.col(key).cast("string").alias("key"), "body")
+    answered = _deliveries(store, version, kind).where(F.col("status").isNotNull()).select("key").distinct()
+    return outbox.join(answered, "key", "left_anti")
+
+
 def publish_version(store: SnapshotStore, version: Version, send_notify=None, send_graph=None,
                     ns: str = DEFAULT_NAMESPACE, import_size: int = 1000) -> dict[str, DataFrame]:
-    """Deliver the outputs of a committed version as its routing says; outcomes are stored.
+    """Deliver what a committed version still has to send, as its routing says; outcomes are stored.
 
     Runs only after the commit, so nothing is published for a failed cycle.
     Notifications go to ``send_notify`` (202 is success, a transport error
     abandons the rest); retractions and the full import go to ``send_graph``
     (200 is success; a failed retraction moves on, a failed import request
-    aborts the rest). The outcomes are written to ``deliveries/<kind>`` in the
-    version folder. Delivery is at least once: a cycle delivered again sends
-    the same whole-value messages again.
+    aborts the rest, and the import is not repeated). Each kind is tracked by
+    message in ``deliveries`` of the version folder, so a later call sends
+    only what got no answer. A crash before the outcomes are stored sends
+    those whole-value messages again. Returns all stored outcomes by kind.
     """
     actions = {r["action"] for r in store.output("routing", version).select("action").distinct().collect()}
-    results: dict[str, DataFrame] = {}
-    if "notify" in actions and send_notify is not None:
-        results["notify"] = publish.deliver(store.output("notification_outbox", version), send_notify,
-                                            "notify", "recordId")
-    if send_graph is not None:
-        results["retract"] = publish.deliver(store.output("retractions", version), send_graph,
-                                             "retract", "biblionumber")
-        if "reload" in actions:
-            results["reload"] = publish.deliver_initial_import(store.records(version), send_graph, ns, import_size)
-    for kind, df in results.items():
-        df.write.mode("errorifexists").parquet(f"{version.path}/deliveries/{kind}-{uuid.uuid4().hex[:8]}")
-    return {kind: store.spark.read.parquet(f"{version.path}/deliveries/{kind}-*") for kind in results}
-
-
-def _delivered(store: SnapshotStore, version: Version) -> bool:
-    try:
-        store.spark.read.parquet(f"{version.path}/deliveries/*")
-        return True
-    except AnalysisException:
-        return False
+    transports = {"notify": send_notify if "notify" in actions else None, "retract": send_graph}
+    results = {}
+    for kind, send in transports.items():
+        if send is None:
+            continue
+        waiting = undelivered(store, version, kind)
+        if not waiting.isEmpty():
+            outcomes = publish.deliver(waiting, send, kind, "key")
+            outcomes.write.mode("errorifexists").parquet(f"{version.path}/deliveries/{kind}-{uuid.uuid4().hex[:8]}")
+        results[kind] = _deliveries(store, version, kind)
+    if "reload" in actions and send_graph is not None:
+        if _deliveries(store, version, "reload").isEmpty():
+            publish.deliver_initial_import(store.records(version), send_graph, f"{version.path}/deliveries/reload", ns, import_size)
+        results["reload"] = _deliveries(store, version, "reload")
+    return results
 
 
 def publish_pending(store: SnapshotStore, send_notify=None, send_graph=None, ns: str = DEFAULT_NAMESPACE,
                     import_size: int = 1000) -> list[int]:
-    """Deliver every committed version without stored deliveries, oldest first.
+    """Deliver what committed versions still have to send, oldest first.
 
-    Run after each cycle (or after a restart) so that every cycle's outputs
-    are sent at least once and cycles are sent in order. Returns the version
-    numbers delivered. The list of versions is one row per committed cycle.
+    Run after each cycle (or after a restart). A kind whose messages get no
+    answer waits with all newer ones for the next call, so cycles stay in
+    order. Returns the version numbers for which something was sent.
     """
+    senders = {"notify": send_notify, "retract": send_graph}
     done = []
-    for row in store.commits().orderBy("version").collect():
-        version = Version(row["version"], row["run_micros"], row["as_of"], row["num_records"], row["path"])
-        if version.as_of is None or _delivered(store, version):
-            continue  # a seeded snapshot has no outputs of its own
-        publish_version(store, version, send_notify, send_graph, ns, import_size)
+    for version in store.versions():
+        if not version.has_outputs:
+            continue  # a snapshot written on its own has no messages
+        routed = store.output("routing", version).select("action").distinct()
+        kinds = [r["action"] for r in routed.collect()]
+        due = [k for k in senders if senders[k] and k in kinds and not undelivered(store, version, k).isEmpty()]
+        reload = "reload" in kinds and senders["retract"] is not None and _deliveries(store, version, "reload").isEmpty()
+        if not due and not reload:
+            continue
+        publish_version(store, version, senders["notify"], senders["retract"], ns, import_size)
         done.append(version.version)
+        for kind in due:
+            if not undelivered(store, version, kind).isEmpty():
+                senders[kind] = None
     return done

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings that the jobs are planned around: adaptive execution (partition
@@ -92,6 +93,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 
+def is_missing_path(error: Exception) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created with :func:`new_work_dir` and no longer reads."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def run_concurrently(actions: Iterable[Callable[[], object]], max_parallel: int = 8) -> list:
     """Run independent Spark actions (writes, counts) as concurrent jobs; results in order.
 

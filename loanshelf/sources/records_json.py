@@ -39,8 +39,8 @@ def parsed_documents(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
     """Adds ``_v``, the document parsed as a VARIANT, null unless the text is one JSON value.
 
     The parser stops after the first value and ignores what follows, so the
-    text is parsed inside brackets and must give exactly one element, and an
-    object must close at the end of the text.
+    text is parsed as the first element of a list whose second is its hash,
+    and the list must have exactly those two.
 
     The parse runs once per document. It is emitted by a generator (``inline``
     of a one-element array): filters on a generator's output stay above it,
@@ -48,10 +48,10 @@ def parsed_documents(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
     the parse inlined once for every field the filter looks at.
     """
     text = F.col(doc_column)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    closes = F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")
-    value = F.when(single & closes, F.try_variant_get(wrapped, "$[0]", "variant"))
+    mark = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    single = (F.try_variant_get(wrapped, "$[1]", "string") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    value = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
     return docs.select("*", F.inline(F.array(F.struct(value.alias("_v")))))
 
 
@@ -61,8 +61,7 @@ def malformed(v: Column) -> Column:
     ok = is_object
     id_kind = _kind(v, "Biblionumber")
     title_id = F.try_variant_get(v, "$.Biblionumber", "bigint")
-    ok = ok & (id_kind.isNull() | id_kind.isin("VOID")
-               | ((id_kind == "BIGINT") & title_id.between(0, _MAX_TITLE_ID)))
+    ok = ok & (id_kind == "BIGINT") & title_id.between(0, _MAX_TITLE_ID)
     for name in _COUNT_FIELDS:
         kind = _kind(v, name)
         ok = ok & (kind.isNull() | kind.isin("VOID", "BIGINT"))
@@ -70,7 +69,9 @@ def malformed(v: Column) -> Column:
     ok = ok & (time_kind.isNull() | time_kind.isin("VOID", "STRING"))
     for name in _LIST_FIELDS:
         kind = _kind(v, name)
+        values = F.try_variant_get(v, f"$.{name}", "array<string>")
         ok = ok & (kind.isNull() | kind.isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>"))
+        ok = ok & ~F.coalesce(F.exists(values, lambda x: x.isNull()), F.lit(False))
     return ~F.coalesce(ok, F.lit(False))
 
 
@@ -104,7 +105,7 @@ def records_from_json(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
                                                F.substring(F.col(doc_column), 1, 200))))
         .otherwise(F.lit(True)))
     return checked.select(
-        F.coalesce(F.try_variant_get(v, "$.Biblionumber", "bigint"), F.lit(0).cast("long")).alias("biblionumber"),
+        F.try_variant_get(v, "$.Biblionumber", "bigint").alias("biblionumber"),
         _count(v, "ItemsTotal").alias("items_total"),
         _count(v, "Checkouts1m").alias("checkouts_1m"),
         _count(v, "Checkouts6m").alias("checkouts_6m"),

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf.functions.times import local_time, utc_instant
-from loanshelf.session import run_concurrently
+from loanshelf.session import is_missing_path, run_concurrently
 
 COMMIT_SCHEMA = ("version long, run_ts timestamp, run_micros long, as_of timestamp_ntz, "
-                 "num_records long, path string")
+                 "num_records long, path string, has_outputs boolean, imports boolean")
 RECORDS_SCHEMA = ("biblionumber long, items_total long, checkouts_1m long, checkouts_6m long, "
                   "branches array<string>, availability array<string>, updated timestamp")
 
@@ -42,6 +42,8 @@ class Version:
     as_of: dt.datetime | None
     num_records: int
     path: str
+    has_outputs: bool = False  # a whole cycle, with messages to publish
+    imports: bool = False  # the cycle that reloads the graph
 
 
 class SnapshotStore:
@@ -56,16 +58,23 @@ class SnapshotStore:
         """All commit rows (one per committed version)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/version=*/commit")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def versions(self) -> list[Version]:
+        """All committed versions, oldest first; one row per cycle."""
+        return [Version(r["version"], r["run_micros"], r["as_of"], r["num_records"], r["path"], bool(r["has_outputs"]), bool(r["imports"]))
+                for r in self.commits().orderBy("version").collect()]
+
     def current(self) -> Version | None:
         """The newest committed version, or None for an empty store."""
         rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
         if not rows:
             return None
         r = rows[0]
-        return Version(r["version"], r["run_micros"], r["as_of"], r["num_records"], r["path"])
+        return Version(r["version"], r["run_micros"], r["as_of"], r["num_records"], r["path"], bool(r["has_outputs"]), bool(r["imports"]))
 
     def records(self, version: Version | None = None) -> DataFrame:
         """The records of ``version`` (default: the current one); empty for an empty store."""
@@ -118,7 +127,7 @@ class PendingVersion:
         return {n: self.store.spark.read.parquet(f"{self.path}/{n}") for n in outputs}
 
     def commit(self, records: DataFrame, run_ts: Column | dt.datetime, as_of: dt.datetime | None,
-               num_records: int | None = None) -> Version:
+               num_records: int | None = None, has_outputs: bool = False, imports: bool = False) -> Version:
         """Write the records, then the commit row; returns the committed version.
 
         ``num_records`` may be given when the caller already knows it (a
@@ -134,7 +143,7 @@ class PendingVersion:
         commit = spark.range(1).select(
             F.lit(self.number).cast("long").alias("version"), ts.alias("run_ts"),
             F.unix_micros(ts).alias("run_micros"), as_of_col.alias("as_of"), F.lit(num_records).cast("long").alias("num_records"),
-            F.lit(self.path).alias("path"))
+            F.lit(self.path).alias("path"), F.lit(has_outputs).alias("has_outputs"), F.lit(imports).alias("imports"))
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commit")
         version = self.store.current()
         if version is None or version.version != self.number:

@@ -63,8 +63,8 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 def _convertible(found: T.DataType, wanted: T.DataType) -> bool:
     if isinstance(found, type(wanted)):
         return True
-    if isinstance(wanted, _INTEGRAL) and isinstance(found, _INTEGRAL + (T.DecimalType,)):
-        return True  # the ANSI cast below fails on any value out of range
+    if isinstance(wanted, _INTEGRAL):  # the ANSI cast below fails on any value out of range
+        return isinstance(found, _INTEGRAL) or isinstance(found, T.DecimalType) and found.scale == 0
     return False
 
 

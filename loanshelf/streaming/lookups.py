@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanshelf.operators.lookup import answer_columns, parsed_requests, stored_documents
+from loanshelf.operators.lookup import request_log_lookup
 from loanshelf.streaming.sources import read_stream
 
 ANSWER_SCHEMA = "received_at timestamp_ntz, path string, status int, body string"
@@ -20,7 +20,7 @@ ANSWER_SCHEMA = "received_at timestamp_ntz, path string, status int, body string
 
 def answer_lookups(requests: DataFrame, stored_records: DataFrame) -> DataFrame:
     """Status and body for each request line of a stream (stream-static left join)."""
-    return answer_columns(parsed_requests(requests).join(stored_documents(stored_records), "biblionumber", "left"))
+    return request_log_lookup(requests, stored_records)
 
 
 def start_lookup_stream(spark: SparkSession, requests_path: str, stored_records: DataFrame, output: str,

@@ -3,8 +3,7 @@
 Each trigger is a small file holding one cycle time ``as_of``; a scheduler
 (or :func:`write_triggers`) drops one per cycle into the trigger folder. The
 stream reads one trigger file per micro-batch and, in ``foreachBatch``, lands
-what the cycle reads from the complete source tables and runs the committed
-refresh cycle at that time. The snapshot store carries the state between cycles; the stream
+the source tables and runs the committed refresh cycle at that time. The snapshot store carries the state between cycles; the stream
 checkpoint records which triggers are done. A trigger whose time is not
 newer than the last committed cycle is skipped, so a micro-batch replayed
 after a failure between the store commit and the checkpoint commit does
@@ -14,14 +13,15 @@ nothing, and a restart neither repeats nor skips a cycle.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanshelf.functions.times import local_time
-from loanshelf.plans.refresh import is_due, land_cycle_inputs, refresh_cycle
+from loanshelf.plans.refresh import is_due, refresh_cycle
+from loanshelf.session import new_work_dir, remove_work_dir
 from loanshelf.sources.store import SnapshotStore
+from loanshelf.sources.tables import land_circulation
 
 TRIGGER_SCHEMA = "as_of timestamp_ntz"
 
@@ -46,9 +46,10 @@ def start_refresh_stream(spark: SparkSession, trigger_dir: str, source_folder: s
             as_of = row["as_of"]
             if not is_due(store, as_of):
                 continue
-            landing = f"{work_dir}/landed/{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            sources = land_cycle_inputs(spark, source_folder, landing, as_of)
+            landing = new_work_dir(spark, "landed")
+            sources = land_circulation(spark, source_folder, landing)
             refresh_cycle(store, sources, as_of, send_updates=send_updates)
+            remove_work_dir(spark, landing)
 
     writer = triggers.writeStream.foreachBatch(run_cycles).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")

@@ -27,7 +27,7 @@ def answered(spark):
                      [dict(received_at=when, remote_addr="10.0.0.1", method="GET", path=p) for p, *_ in CASES])
     stored = frame(spark, "stored_records", [dict(biblionumber=1, doc=DOC_1)])
     ids = {r["path"]: (r["biblionumber"], r["reject_status"]) for r in lookup.request_ids(requests).collect()}
-    answers = {r["path"]: (r["status"], r["body"]) for r in lookup.request_log_lookup(requests, stored, hot_rows=1).collect()}
+    answers = {r["path"]: (r["status"], r["body"]) for r in lookup.request_log_lookup(requests, stored).collect()}
     bulk = {r["biblionumber"]: (r["status"], r["doc"]) for r in lookup.record_lookup(requests, stored).collect()}
     return ids, answers, bulk
 

@@ -9,7 +9,6 @@ from conftest import data_folder
 from pyspark.sql import functions as F
 
 from loanshelf.operators import loans
-from loanshelf.operators.joins import hot_keys, skew_safe_join
 from loanshelf.plans import jobs
 from loanshelf.sources.tables import read_circulation
 
@@ -34,25 +33,23 @@ def test_loan_cut_off_reaches_the_scan(spark):
     assert "IsNull(datearrived)" in text
 
 
-def test_skew_safe_join_equals_plain_join(spark):
-    facts = spark.createDataFrame([(k, i) for i in range(400) for k in ([7] * 5 + [1, 2, None])],
-                                  "k long, i long")
-    dim = spark.createDataFrame([(7, "hot"), (1, "one")], "k long, v string")
-    assert {r[0] for r in hot_keys(facts, "k", 1000).collect()} == {7}
-    for how in ("inner", "left"):
-        plain = facts.join(dim, "k", how)
-        for hot_rows in (1, 100, 1000, 10_000):
-            salted = skew_safe_join(facts, dim, "k", how, hot_rows)
-            assert normalise(salted.select(*plain.columns).collect()) == normalise(plain.collect())
-
-
-def test_hot_copy_spreads_over_salts(spark):
-    facts = spark.createDataFrame([(7, i) for i in range(1000)], "k long, i long")
-    dim = spark.createDataFrame([(7, "hot")], "k long, v string")
-    salted = (facts.join(F.broadcast(hot_keys(facts, "k", 100)), "k", "left")
-              .select(F.pmod(F.xxhash64("k", "i"), F.col("_salts")).alias("s")))
-    assert salted.distinct().count() == 10
-    assert skew_safe_join(facts, dim, "k", "inner", 100).count() == 1000
+def test_adaptive_execution_splits_a_hot_copy(spark):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(40_000, numPartitions=6).select(
+            F.col("id").alias("issue_id"), F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 500).cast("long").alias("itemnumber"))
+        copies = spark.range(500).select(F.col("id").alias("itemnumber"), F.col("id").alias("biblionumber"))
+        titled = loans.loans_by_title(rows, copies)
+        assert len(titled.collect()) == 40_000
+        assert "skew=true" in plan_text(titled)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_estimated_checkouts_are_close(spark):

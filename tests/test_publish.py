@@ -84,16 +84,18 @@ def recording_transport(ok, fail_on=None):
     return send
 
 
-def test_initial_import_clears_first_and_aborts_on_failure(spark):
+def test_initial_import_clears_first_and_stops_after_a_failure(spark, tmp_path):
     records = spark.createDataFrame(
-        [(i, 1, 0, 0, ["a"], None, dt.datetime(2026, 1, 1)) for i in range(2500)],
+        [(i, 1, 0, 0, ["a"], None, dt.datetime(2026, 1, 1)) for i in range(200)],
         "biblionumber long, items_total long, checkouts_1m long, checkouts_6m long, "
         "branches array<string>, availability array<string>, updated timestamp")
-    ok = {r["key"]: r["outcome"] for r in publish.deliver_initial_import(records, recording_transport(200), partitions=1).collect()}
-    assert ok == {"0": "sent", "1": "sent", "2": "sent", "3": "sent"}
-    failed_clear = {r["key"]: r["outcome"] for r in publish.deliver_initial_import(
-        records, recording_transport(200, fail_on="DELETE+WHERE"), partitions=1).collect()}
-    assert failed_clear == {"0": "failed", "1": "skipped", "2": "skipped", "3": "skipped"}
-    failed_batch = {r["key"]: r["outcome"] for r in publish.deliver_initial_import(
-        records, recording_transport(200, fail_on="recordId+%221500%22"), partitions=1).collect()}
-    assert failed_batch == {"0": "sent", "1": "sent", "2": "failed", "3": "skipped"}
+
+    def outcomes(name, fail_on=None):
+        rows = publish.deliver_initial_import(records, recording_transport(200, fail_on), str(tmp_path / name), size=10, partitions=2)
+        return {int(r["key"]): r["outcome"] for r in rows.collect()}
+
+    assert outcomes("good") == dict.fromkeys(range(22), "sent")
+    assert outcomes("no-clear", "DELETE+WHERE") == {0: "failed"} | dict.fromkeys(range(1, 22), "skipped")
+    failed = outcomes("bad", "recordId+%2215%22")  # in the second batch, so in the first wave of eight
+    assert failed[0] == failed[1] == "sent" and failed[2] == "failed"
+    assert all(failed[i] == "skipped" for i in range(9, 22))

@@ -1,6 +1,7 @@
 """The versioned snapshot store and the committed refresh cycle."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from conftest import data_folder
 
 from loanshelf.operators import changes
 from loanshelf.operators.records import title_records
-from loanshelf.plans import refresh
+from loanshelf.plans import jobs, refresh
 from loanshelf.sources.records_json import records_from_json
 from loanshelf.sources.store import SnapshotStore, seed_store
 from loanshelf.sources.tables import land_circulation, read_circulation, read_table, table_path
@@ -48,7 +49,7 @@ def test_cycle_commits_snapshot_outputs_and_time_together(spark, folder, landed)
     store = seeded(spark, folder)
     before = store.current()
     result = refresh.refresh_cycle(store, landed, AS_OF)
-    assert result.version.version == before.version + 1 and not result.skipped
+    assert result.version.version == before.version + 1
     expected = title_records(read_circulation(spark, folder), AS_OF)
     assert normalise(store.records().drop("updated").collect()) == normalise(expected.collect())
     stats = store.stats().collect()[0]
@@ -58,9 +59,7 @@ def test_cycle_commits_snapshot_outputs_and_time_together(spark, folder, landed)
     assert store.output("change_stats").collect()[0].asDict() == counts
     assert store.output("retractions").count() == counts["n_deleted"]
     assert store.output("notification_outbox").count() == counts["n_new"] + counts["n_updated"]
-    # a cycle that is not newer writes nothing
-    again = refresh.refresh_cycle(store, landed, AS_OF)
-    assert again.skipped and store.current().version == result.version.version
+    assert not refresh.is_due(store, AS_OF)
 
 
 def test_failed_cycle_leaves_the_previous_version_current(spark, folder, landed):
@@ -121,13 +120,74 @@ def test_initial_import_replaces_notifications(spark, folder, landed):
     assert sent == 1 + -(-(result.counts["n_current"] + 1) // 1000)
 
 
-def test_cycle_inputs_give_the_same_records_as_the_full_sources(spark, folder):
-    times = [dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 15), dt.datetime(2027, 1, 1)]
-    pruned = refresh.land_cycle_inputs(spark, folder, new_root() + "/cycle-inputs", min(times))
-    full = read_circulation(spark, folder)
-    assert pruned.old_issues.count() < full.old_issues.count()
-    for t in times:
-        assert normalise(title_records(pruned, t).collect()) == normalise(title_records(full, t).collect())
+def test_a_cycle_may_be_earlier_than_the_stored_one(spark, folder):
+    early = dt.datetime(2026, 6, 1)
+    got = jobs.refresh_cycle(spark, folder, early)
+    assert normalise(got.collect()) == normalise(jobs.snapshot_apply(spark, folder, early).select(*got.columns).collect())
+    replayed = jobs.cycle_replay(spark, folder, [dt.datetime(2026, 7, 1), early])
+    assert {r[0] for r in replayed.select("cycle").distinct().collect()} == {early, dt.datetime(2026, 7, 1)}
+
+
+def recording(answer):
+    """Transport that keeps no state on executors: it fails or answers every request alike."""
+    def send(body):
+        if answer is None:
+            raise ConnectionError("endpoint unreachable")
+        return answer
+    return send
+
+
+def test_abandoned_messages_are_sent_before_newer_cycles(spark, folder, landed):
+    store = seeded(spark, folder)
+    first = refresh.refresh_cycle(store, landed, dt.datetime(2026, 12, 1), send_updates=True)
+    assert refresh.publish_pending(store, send_notify=recording(None)) == [2]
+    waiting = refresh.undelivered(store, first.version, "notify").count()
+    assert waiting == first.counts["n_new"] + first.counts["n_updated"] > 0
+    second = refresh.refresh_cycle(store, landed, dt.datetime(2026, 12, 15), send_updates=True)
+    assert refresh.publish_pending(store, send_notify=recording(None)) == [2]  # version 3 waits
+    assert refresh.undelivered(store, second.version, "notify").count() > 0
+    assert refresh.publish_pending(store, send_notify=recording(202)) == [2, 3]
+    assert refresh.undelivered(store, first.version, "notify").isEmpty()
+
+
+def test_one_kind_sent_leaves_the_other_waiting(spark, folder, landed):
+    store = seeded(spark, folder)
+    result = refresh.refresh_cycle(store, landed, AS_OF, send_updates=True)
+    refresh.publish_pending(store, send_notify=recording(202))
+    assert refresh.undelivered(store, result.version, "retract").count() == result.counts["n_deleted"] > 0
+    refresh.publish_pending(store, send_graph=recording(200))
+    assert refresh.undelivered(store, result.version, "retract").isEmpty()
+
+
+def test_a_snapshot_written_on_its_own_does_not_block_publishing(spark, folder, landed):
+    store = seeded(spark, folder)
+    refresh.write_snapshot(store, store.records(), AS_OF, AS_OF)
+    refresh.refresh_cycle(store, landed, dt.datetime(2026, 12, 15), send_updates=True)
+    assert refresh.publish_pending(store, send_notify=recording(202), send_graph=recording(200)) == [3]
+
+
+def test_reading_outcomes_twice_sends_once(spark):
+    log = tempfile.mkdtemp(prefix="loanshelf-sent-")
+
+    def transport(kind):
+        answer = {"notify": 202, "retract": 200}[kind]
+
+        def send(body):
+            import uuid
+            open(f"{log}/{uuid.uuid4().hex}", "w").close()
+            return answer
+        return send
+
+    outcomes = jobs.outbox_deliver(spark, data_folder("sf0.001"), send=transport)
+    assert outcomes.count() == outcomes.count() == len(os.listdir(log)) > 0
+
+
+def test_the_graph_is_imported_once(spark, folder, landed):
+    store = seeded(spark, folder)
+    assert refresh.refresh_cycle(store, landed, AS_OF, initial_import=True).version.imports
+    again = refresh.refresh_cycle(store, landed, dt.datetime(2026, 12, 15), initial_import=True)
+    assert not again.version.imports
+    assert "reload" not in {r["action"] for r in store.output("routing").collect()}
 
 
 def test_pending_versions_are_delivered_once_in_order(spark, folder, landed):

@@ -73,9 +73,8 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 1])
-def test_title_records_follow_every_rule(spark, circulation, hot_rows):
-    rows = title_records(circulation, AS_OF, hot_rows=hot_rows).collect()
+def test_title_records_follow_every_rule(spark, circulation):
+    rows = title_records(circulation, AS_OF).collect()
     got = {r["biblionumber"]: (r["items_total"], r["checkouts_1m"], r["checkouts_6m"], r["branches"],
                                r["availability"]) for r in rows}
     assert got == EXPECTED
