@@ -53,8 +53,8 @@ def _trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def fit_trigrams(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> TrigramModel:
     """Counts trigrams in at most `per_language` documents of each value of `lang`."""
     ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").select("lang", "text").toArrow()  # bounded by per_language
+    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
+    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).select("lang", "text").toArrow()  # bounded by per_language
     languages = sorted(set(sample["lang"].to_pylist()))
     counts = np.full((len(languages), 1 << SLOT_BITS), 0.1)
     for part in text_slices(iter(sample.to_batches())):

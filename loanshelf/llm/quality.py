@@ -91,9 +91,9 @@ def good_sample(docs: DataFrame, labels: DataFrame, per_language: int) -> DataFr
     """At most `per_language` documents labelled good in each language, the same ones in every run."""
     good = labels.where("quality = 1").select("doc_id").distinct()
     ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").join(good, "doc_id").where("lang is not null")
-              .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language).select("doc_id", "rank"))
-    return docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")  # bounded by per_language for each language
+    chosen = (docs.select("doc_id", "lang").join(good, "doc_id").where("lang is not null").distinct()
+              .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language))
+    return docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])  # bounded by per_language for each language
 
 
 def count_pairs(sample: DataFrame, languages: list[str]) -> DataFrame:
@@ -200,7 +200,7 @@ def text_statistics(part: Texts, found: Words) -> dict[str, np.ndarray]:
     inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
     breaks = np.union1d(np.flatnonzero(data == 10) + 1, bounds[:-1][np.diff(bounds) > 0])
     breaks = breaks[breaks < len(data)]
-    ends = np.append(breaks[1:], len(data))
+    ends = np.append(breaks[1:], len(data))[:len(breaks)]
     ends = ends - (data[ends - 1] == 10) if len(ends) else ends
     doc = np.searchsorted(bounds, breaks, side="right") - 1
     worded = np.searchsorted(found.start, ends) > np.searchsorted(found.start, breaks)
