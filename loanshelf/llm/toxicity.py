@@ -111,6 +111,11 @@ def _token_labels(slots: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.n
     return labelled & toxic[doc]
 
 
+def _whole_documents(first: np.ndarray, tokens: int, size: int = 200_000) -> np.ndarray:
+    """Cuts of a run of documents into parts of about `size` tokens, to bound memory."""
+    return np.unique(np.concatenate([[0], first[np.searchsorted(first // size, np.arange(1, tokens // size + 1)).clip(max=max(len(first) - 1, 0))] if len(first) else [], [tokens]])).astype(np.int64)
+
+
 def fit_field(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, rounds: int = 40) -> ToxicityModel:
     """Learns the field from two of three documents by gradient steps (Adam), and the document score from the others."""
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
@@ -125,18 +130,24 @@ def fit_field(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, rounds:
     before = np.concatenate([[0], labels[:-1]]) if len(labels) else labels
     parts = [model.features, model.steps, model.begin]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
+    cuts = _whole_documents(first, len(labels))
     for step in range(1, rounds + 1 if len(labels) else 1):
-        chance, pairs = _marginals(model, kept, first)
-        error = labels - chance
-        gradients = [np.bincount(kept.ravel(), np.repeat(error, kept.shape[1]), 1 << FEATURE_BITS) - 0.01 * model.features,
-                     np.bincount(2 * before[inner] + labels[inner], minlength=4).reshape(2, 2) - pairs[inner].sum(axis=0),
-                     np.bincount(labels[first], minlength=2) - pairs[first].sum(axis=(0, 1))]
+        gradients = [-0.01 * model.features, np.bincount(2 * before[inner] + labels[inner], minlength=4).reshape(2, 2).astype(float),
+                     np.bincount(labels[first], minlength=2).astype(float)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            begins = first[np.searchsorted(first, a):np.searchsorted(first, b)] - a
+            chance, pairs = _marginals(model, kept[a:b], begins)
+            gradients[0] += np.bincount(kept[a:b].ravel(), np.repeat(labels[a:b] - chance, kept.shape[1]), 1 << FEATURE_BITS)
+            gradients[1] -= pairs[inner[a:b]].sum(axis=0)
+            gradients[2] -= pairs[begins].sum(axis=(0, 1))
         for part, gradient, (mean, square) in zip(parts, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
             part += 0.3 * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
     starts = bounds[:-1][np.diff(bounds) > 0]
-    evidence, target = _evidence(_marginals(model, slots, starts)[0], bounds)[~learn], toxic[~learn]
+    cuts = _whole_documents(starts, len(slots))
+    chances = [_marginals(model, slots[a:b], starts[np.searchsorted(starts, a):np.searchsorted(starts, b)] - a)[0] for a, b in zip(cuts[:-1], cuts[1:])]
+    evidence, target = _evidence(np.concatenate([np.zeros(0), *chances]), bounds)[~learn], toxic[~learn]
     for _ in range(25):
         chance = 1 / (1 + np.exp(-evidence @ model.score))
         curve = (evidence * (chance * (1 - chance))[:, None]).T @ evidence + 0.05 * np.eye(3)
