@@ -35,9 +35,13 @@ def is_held() -> Column:
 
 def is_on_shelf() -> Column:
     """The copy stands on the shelf at its own branch and may be lent."""
-    return _true(F.col("onloan").isNull() & (F.col("homebranch") == F.col("holdingbranch"))
-                 & (F.col("notforloan") == 0) & (F.col("itemlost") == 0)
-                 & F.col("deleted_on").isNull())
+    return F.col("onloan").isNull() & is_lendable_at_home()
+
+
+def is_lendable_at_home() -> Column:
+    """The copy belongs where it is and may be lent, whether or not it is on loan."""
+    return _true((F.col("homebranch") == F.col("holdingbranch")) & (F.col("notforloan") == 0)
+                 & (F.col("itemlost") == 0) & F.col("deleted_on").isNull())
 
 
 def held_items(copies: DataFrame) -> DataFrame:
@@ -127,6 +131,28 @@ def available_branches(copies: DataFrame, biblioitems: DataFrame, reserves: Data
             .where(F.size("availability") > 0))
 
 
+def availability_loan_conflicts(copies: DataFrame, biblioitems: DataFrame, reserves: DataFrame,
+                                branchtransfers: DataFrame, issues: DataFrame) -> DataFrame:
+    """Titles whose available branches change when the current loans, not the copies, say what is on loan.
+
+    ``wrongly_listed`` holds the branches that are only in the published list,
+    ``wrongly_missing`` those only in the true one. Both lists come from one
+    pass over the copies that could be lent.
+    """
+    lent = issues.where(F.col("itemnumber").isNotNull()).select("itemnumber").distinct().withColumn("lent", F.lit(True))
+    lists = (copies.where(is_lendable_at_home()).select("itemnumber", "biblionumber", "homebranch", "onloan")
+             .join(blocked_item_ids(reserves, branchtransfers), "itemnumber", "left_anti")
+             .join(lent, "itemnumber", "left")
+             .groupBy("biblionumber").agg(
+                 F.collect_set(F.when(F.col("onloan").isNull(), F.col("homebranch"))).alias("published"),
+                 F.collect_set(F.when(F.col("lent").isNull(), F.col("homebranch"))).alias("true")))
+    differences = lists.select("biblionumber",
+                               none_if_empty(F.array_sort(F.array_except("published", "true"))).alias("wrongly_listed"),
+                               none_if_empty(F.array_sort(F.array_except("true", "published"))).alias("wrongly_missing"))
+    return (differences.where("wrongly_listed is not null or wrongly_missing is not null")
+            .join(live_titles(biblioitems), "biblionumber", "left_semi"))
+
+
 def title_holdings(copies: DataFrame, biblioitems: DataFrame, reserves: DataFrame,
                    branchtransfers: DataFrame) -> DataFrame:
     """Per title in copies: ``items_total``, ``branches`` and ``availability``.

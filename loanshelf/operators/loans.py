@@ -114,6 +114,26 @@ def branch_monthly_loans(issues: DataFrame, old_issues: DataFrame) -> DataFrame:
             .groupBy("branch", "month").agg(F.count(F.lit(1)).alias("loans")))
 
 
+def branch_supply_demand(issues: DataFrame, old_issues: DataFrame, copies: DataFrame, copy_counts: DataFrame,
+                         as_of: dt.datetime) -> DataFrame:
+    """Per title and branch: distinct six-month loans made there against the copies owned and available there.
+
+    ``copy_counts`` is the table of copies per title and home branch. A loan
+    counts once per branch and title; rows without a branch code are left
+    out. Either side alone gives a row, with zeros for the other.
+    """
+    def pick(df: DataFrame) -> DataFrame:
+        return df.where(F.col("branchcode").isNotNull()).select("issue_id", "itemnumber", "issuedate", F.col("branchcode").alias("branch"))
+
+    recent = issued_after(pick(issues).unionByName(pick(old_issues)), months_before(as_of, 6))
+    demand = (loans_by_title(recent, copies).select("issue_id", "biblionumber", "branch").distinct()
+              .groupBy("biblionumber", "branch").agg(F.count(F.lit(1)).alias("checkouts_6m")))
+    supply = copy_counts.select("biblionumber", F.col("homebranch").alias("branch"), "copies", "available")
+    return (demand.join(supply, ["biblionumber", "branch"], "full")
+            .select("biblionumber", "branch", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                                for c in ("checkouts_6m", "copies", "available")]))
+
+
 def loan_quality_report(issues: DataFrame, old_issues: DataFrame, copies: DataFrame,
                         as_of: dt.datetime) -> DataFrame:
     """Counts of loan rows with each data problem, per loan table: always 12 rows.
@@ -150,9 +170,7 @@ def loan_quality_report(issues: DataFrame, old_issues: DataFrame, copies: DataFr
         F.struct(F.lit("old_issues").alias("source"), F.col("old_in_both").alias("in_both"),
                  F.col("old_repeated").alias("repeated_id")))))
 
-    sources = ids.select("source")
-    wide = (sources.join(row_level, "source", "left").join(unknown, "source", "left")
-            .join(ids, "source", "left"))
+    wide = ids.join(row_level, "source", "left").join(unknown, "source", "left")  # ids always has both tables
     problems = ["null_item", "unknown_item", "null_issuedate", "future_issuedate", "in_both", "repeated_id"]
     return wide.select("source", F.inline(F.array(*[
         F.struct(F.lit(p).alias("problem"), F.coalesce(F.col(p), F.lit(0)).cast("long").alias("row_count"))

@@ -243,6 +243,23 @@ def deliver(outbox: DataFrame, send: Callable[[str], int], kind: str,
     return rows.mapInPandas(run, DELIVERY_SCHEMA)
 
 
+def delivery_summary(results: DataFrame) -> DataFrame:
+    """Per cycle and kind: delivery attempts by outcome, messages, and messages that never arrived.
+
+    ``results`` has one row per attempt. Attempts are first combined per
+    message, which spreads a large cycle over all tasks.
+    """
+    success = F.when(F.col("kind") == "notify", POLICIES["notify"].success).otherwise(POLICIES["retract"].success)
+    status = F.col("http_status")
+    outcome = (F.when(status == success, "sent").when(status.isNotNull(), "failed")
+               .when(F.col("sent_at").isNotNull(), "error").otherwise("skipped"))
+    outcomes = ["sent", "failed", "error", "skipped"]
+    messages = results.groupBy("cycle", "kind", "biblionumber").agg(*[F.count_if(outcome == o).alias(o) for o in outcomes])
+    return messages.groupBy("cycle", "kind").agg(
+        *[F.sum(o).alias(o) for o in outcomes], F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("sent") == 0).alias("undelivered"))
+
+
 def dry_run_send(kind: str) -> Callable[[str], int]:
     """A transport that sends nothing and answers with the success status of ``kind``."""
     status = POLICIES[kind].success

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
+from loanshelf.operators.holdings import none_if_empty, sorted_set
 
 TRIPLE_COLUMNS = ["subject", "predicate", "object", "datatype", "lang"]
 MANAGED = ("hasNumItems", "hasHomeBranch", "hasAvailableBranch")
@@ -32,22 +33,26 @@ def is_managed(ns: str = DEFAULT_NAMESPACE):
     return F.col("predicate").isin(*managed_predicates(ns))
 
 
-def record_triples(records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """The graph facts of each record: (biblionumber, predicate, object, datatype).
+def record_facts(ns: str = DEFAULT_NAMESPACE) -> Column:
+    """The graph facts of a record row, as an array of (predicate, object, datatype, lang).
 
-    One count fact always, one fact per home and per available branch; built
-    per record with array functions, so there is no shuffle.
+    One count fact always, one fact per home and per available branch.
     """
-    def facts(predicate: str, values):
-        return F.transform(F.coalesce(values, _empty()), lambda b: F.struct(
-            F.lit(ns + predicate).alias("predicate"), b.alias("object"), F.lit("string").alias("datatype")))
+    def fact(name: str, value: Column, datatype: str) -> Column:
+        return F.struct(F.lit(ns + name).alias("predicate"), value.alias("object"),
+                        F.lit(datatype).alias("datatype"), F.lit(None).cast("string").alias("lang"))
+
+    def branch_facts(name: str, values: str) -> Column:
+        return F.transform(F.coalesce(F.col(values), _empty()), lambda b: fact(name, b, "string"))
+
+    return F.array_distinct(F.concat(F.array(fact("hasNumItems", F.col("items_total").cast("string"), "integer")),
+                                     branch_facts("hasHomeBranch", "branches"),
+                                     branch_facts("hasAvailableBranch", "availability")))
 
-    count_fact = F.array(F.struct(F.lit(ns + "hasNumItems").alias("predicate"),
-                                  F.col("items_total").cast("string").alias("object"),
-                                  F.lit("integer").alias("datatype")))
-    all_facts = F.array_distinct(F.concat(count_fact, facts("hasHomeBranch", F.col("branches")),
-                                          facts("hasAvailableBranch", F.col("availability"))))
-    return records.select("biblionumber", F.inline(all_facts))
+
+def record_triples(records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The graph facts of each record: (biblionumber, predicate, object, datatype), without a shuffle."""
+    return records.select("biblionumber", F.inline(record_facts(ns))).drop("lang")
 
 
 def record_id_triples(triples: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -69,31 +74,30 @@ def matched_subjects(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_N
             .groupBy("subject").agg(F.max("biblionumber").alias("biblionumber")))
 
 
-def _with_null_lang(df: DataFrame) -> DataFrame:
-    return df.select("subject", "predicate", "object", "datatype", F.lit(None).cast("string").alias("lang"))
+def matching_records(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Every subject with each record its record ids name: one row per pair, branch lists still as arrays."""
+    keyed = records.select("biblionumber", "items_total", "branches", "availability",
+                           F.col("biblionumber").cast("string").alias("id_text"))
+    return record_id_triples(triples, ns).join(keyed, "id_text").drop("id_text")
 
 
-def candidate_facts(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Record facts joined to every subject whose record id names the record.
+def _with_winner(rows: DataFrame) -> DataFrame:
+    """Adds ``_win``, the highest matching record of the row's subject."""
+    return rows.withColumn("_win", F.max("biblionumber").over(Window.partitionBy("subject")))
 
-    Columns: subject, predicate, object, datatype, lang (null), ``_bib`` (the
-    record). A subject matched by several records has the facts of each; the
-    winning record is chosen per subject by the callers.
-    """
-    facts = record_triples(records, ns).withColumn("id_text", F.col("biblionumber").cast("string"))
-    return (record_id_triples(triples, ns).join(facts, "id_text")
-            .select("subject", "predicate", "object", "datatype", F.lit(None).cast("string").alias("lang"),
-                    F.col("biblionumber").alias("_bib")))
 
+def _present_and_matching(triples: DataFrame, records: DataFrame, ns: str) -> DataFrame:
+    """Managed facts of the graph (in ``fact``) and matching records, with each subject's winner.
 
-def _by_subject() -> Window:
-    return Window.partitionBy("subject")
+    Both meet in one window per subject; records are expanded into facts only after it.
+    """
+    present = triples.where(is_managed(ns)).select("subject", F.struct("predicate", "object", "datatype", "lang").alias("fact"))
+    return _with_winner(present.unionByName(matching_records(triples, records, ns), allowMissingColumns=True))
 
 
-def winning_facts(candidates: DataFrame) -> DataFrame:
-    """The candidate facts of each subject's highest matching record."""
-    return (candidates.withColumn("_win", F.max("_bib").over(_by_subject()))
-            .where(F.col("_bib") == F.col("_win")).drop("_win"))
+def _facts_of_row(ns: str) -> Column:
+    """The row's own fact, or those of its record."""
+    return F.when(F.col("biblionumber").isNull(), F.array("fact")).otherwise(record_facts(ns))
 
 
 def triples_clear(triples: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -111,17 +115,13 @@ def _drop_managed_on(graph: DataFrame, subjects: DataFrame, ns: str) -> DataFram
 def triples_replace(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Replace the managed facts of every matched subject with its record's facts.
 
-    The graph's managed facts and the candidate facts meet in one window per
-    subject: a subject with a matching record keeps only its winner's facts,
-    any other keeps its own. The final distinct is clustered by subject, which
-    the window already provides, so it adds no shuffle.
+    A subject with a matching record keeps only its winner's facts, any other
+    keeps its own. The final distinct is clustered by subject, which the
+    window already provides, so it adds no shuffle.
     """
-    old = triples.select(TRIPLE_COLUMNS).where(is_managed(ns)).withColumn("_bib", F.lit(None).cast("long"))
-    both = old.unionByName(candidate_facts(triples, records, ns))
-    win = F.max("_bib").over(_by_subject())
-    kept = both.withColumn("_win", win).where(
-        (F.col("_win").isNull() & F.col("_bib").isNull()) | (F.col("_bib") == F.col("_win")))
-    return triples_clear(triples, ns).unionByName(kept.select(TRIPLE_COLUMNS).distinct())
+    kept = _present_and_matching(triples, records, ns).where(F.col("biblionumber").eqNullSafe(F.col("_win")))
+    facts = kept.select("subject", F.inline(_facts_of_row(ns))).select(TRIPLE_COLUMNS).distinct()
+    return triples_clear(triples, ns).unionByName(facts)
 
 
 def triples_retract(triples: DataFrame, deleted: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -132,8 +132,8 @@ def triples_retract(triples: DataFrame, deleted: DataFrame, ns: str = DEFAULT_NA
 
 def triples_reload(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Clear every managed fact, then write the facts of every record to its subjects."""
-    written = winning_facts(candidate_facts(triples, records, ns)).select(TRIPLE_COLUMNS)
-    return triples_clear(triples, ns).unionByName(written)
+    winners = _with_winner(matching_records(triples, records, ns)).where(F.col("biblionumber") == F.col("_win"))
+    return triples_clear(triples, ns).unionByName(winners.select("subject", F.inline(record_facts(ns))).select(TRIPLE_COLUMNS))
 
 
 def publication_facts(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -157,19 +157,15 @@ def publication_facts(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_
 def graph_drift(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Managed facts of matched subjects that differ from their record: ``stale`` or ``missing``.
 
-    Present managed facts and the candidate facts share one window per
-    subject, which names the subject's winning record; the comparison per
-    fact then runs on the same partitioning.
+    The comparison per fact runs on the partitioning by subject that finding
+    the winning records needs anyway.
     """
-    keys = ["subject", "predicate", "object", "datatype"]
-    present = (triples.where(is_managed(ns)).select(*keys)
-               .withColumn("_bib", F.lit(None).cast("long")).withColumn("_implied", F.lit(False)))
-    implied = candidate_facts(triples, records, ns).select(*keys, "_bib").withColumn("_implied", F.lit(True))
-    both = present.unionByName(implied).withColumn("_win", F.max("_bib").over(_by_subject()))
-    relevant = both.where(F.col("_win").isNotNull() & (~F.col("_implied") | (F.col("_bib") == F.col("_win"))))
-    per_fact = relevant.groupBy(*keys).agg(F.max("_win").alias("biblionumber"),
-                                           F.max(F.col("_implied").cast("int")).alias("_i"),
-                                           F.min(F.col("_implied").cast("int")).alias("_p"))
+    implied = F.col("biblionumber").isNotNull()
+    relevant = _present_and_matching(triples, records, ns).where(
+        F.col("_win").isNotNull() & (~implied | (F.col("biblionumber") == F.col("_win"))))
+    facts = relevant.select("subject", F.col("_win"), implied.cast("int").alias("_implied"), F.inline(_facts_of_row(ns)))
+    per_fact = facts.groupBy("subject", "predicate", "object", "datatype").agg(
+        F.max("_win").alias("biblionumber"), F.max("_implied").alias("_i"), F.min("_implied").alias("_p"))
     # A fact drifts when only one side has it: present only (stale) or implied only (missing).
     return (per_fact.where(F.col("_i") == F.col("_p"))
             .select("subject", "biblionumber", "predicate", "object", "datatype",
@@ -196,3 +192,26 @@ def records_without_publication(triples: DataFrame, records: DataFrame, ns: str
     """Records that no subject matches, so graph updates for them write nothing."""
     matched = subject_matches(triples, records, ns).select("biblionumber").distinct()
     return records.select("biblionumber").join(matched, "biblionumber", "left_anti")
+
+
+def work_availability(triples: DataFrame, records: DataFrame, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Per work: its titles, their copies and checkouts, and every branch that owns or can lend one.
+
+    A work is what publications name with ``isPublicationOf``; its titles are
+    all records that any of them matches, each counted once. Branch lists are
+    expanded only to be collected as sets, combined map-side, so a work with
+    many titles stays as small as the branch codes.
+    """
+    works = (triples.where((F.col("predicate") == ns + "isPublicationOf") & (F.col("datatype") == "iri"))
+             .select("subject", F.col("object").alias("work")))
+    titles = subject_matches(triples, records, ns).join(works, "subject").select("work", "biblionumber").distinct()
+    lists = F.arrays_zip(*[F.coalesce(F.col(c), _empty()).alias(c) for c in ("branches", "availability")])
+    counts = ["items_total", "checkouts_1m", "checkouts_6m"]
+    rows = (titles.join(records, "biblionumber")
+            .select("work", *counts, F.posexplode_outer(lists).alias("pos", "codes")))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_work = rows.groupBy("work").agg(
+        F.count_if(first).alias("titles"), *[F.sum(F.when(first, F.col(c))).alias(c) for c in counts],
+        sorted_set(F.col("codes.branches")).alias("branches"),
+        sorted_set(F.col("codes.availability")).alias("availability"))
+    return per_work.select("work", "titles", *counts, *[none_if_empty(F.col(c)).alias(c) for c in ("branches", "availability")])

@@ -119,6 +119,12 @@ def transfer_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     return holdings.transfer_backlog(_table(spark, folder, "branchtransfers"), as_of)
 
 
+def availability_loan_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose published availability disagrees with the current loans."""
+    src = read_circulation(spark, folder)
+    return holdings.availability_loan_conflicts(src.copies, src.biblioitems, src.reserves, src.branchtransfers, src.issues)
+
+
 # ------------------------------------------------------------------- loans
 
 def recent_loans(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -170,6 +176,12 @@ def branch_monthly_loans(spark: SparkSession, folder: str) -> DataFrame:
     return loans.branch_monthly_loans(_table(spark, folder, "issues"), _table(spark, folder, "old_issues"))
 
 
+def branch_supply_demand(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per title and branch: recent loans against the copies owned and available there."""
+    return loans.branch_supply_demand(_table(spark, folder, "issues"), _table(spark, folder, "old_issues"),
+                                      _table(spark, folder, "copies"), branch_copy_counts(spark, folder), as_of)
+
+
 def loan_quality_report(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Counts of loan rows with each data problem, per loan table."""
     return loans.loan_quality_report(_table(spark, folder, "issues"), _table(spark, folder, "old_issues"),
@@ -344,6 +356,11 @@ def outbox_deliver(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
                    .unionByName(retracted.select(F.lit("retract").alias("kind"), "*")), "deliveries")
 
 
+def delivery_log_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery outcomes per cycle and kind, with the messages that never arrived."""
+    return publish.delivery_summary(_table(spark, folder, "delivery_results"))
+
+
 # -------------------------------------------------------------------- graph
 
 def _graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +419,12 @@ def records_without_publication(spark: SparkSession, folder: str, ns: str = DEFA
     return triples.records_without_publication(_graph(spark, folder), _stored(spark, folder), ns)
 
 
+def work_availability(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Copies, checkouts and branches per work, across all its publications."""
+    return triples.work_availability(_graph(spark, folder), _current(spark, folder, as_of), ns)
+
+
 # ------------------------------------------------------------------ lookups
 
 def request_ids(spark: SparkSession, folder: str) -> DataFrame:

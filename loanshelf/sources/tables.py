@@ -52,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("subject", STR), ("predicate", STR), ("object", STR), ("datatype", STR), ("lang", STR)),
     "record_requests": _schema(
         ("received_at", NTZ), ("remote_addr", STR), ("method", STR), ("path", STR)),
+    "delivery_results": _schema(
+        ("delivery_id", LONG), ("cycle", NTZ), ("kind", STR), ("biblionumber", LONG), ("sent_at", NTZ),
+        ("http_status", INT), ("error", STR)),
 }
 
 # The six tables a refresh cycle reads from the library system.
