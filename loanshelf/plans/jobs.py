@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.times import DEFAULT_AS_OF, utc_instant
 from loanshelf.operators import changes, holdings, loans, lookup, publish, records, triples
-from loanshelf.plans import refresh
+from loanshelf.plans import graph, refresh
 from loanshelf.session import new_work_dir, remove_work_dir, written
 from loanshelf.sources import records_json
 from loanshelf.sources.store import SnapshotStore, seed_store
@@ -526,3 +526,33 @@ def refresh_stream(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, work:
                                                  f"{work}/checkpoint")
     query.awaitTermination()
     return store.records()
+
+
+def publishing_stream(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, send_updates: bool = True,
+                      work: str | None = None, send=None) -> DataFrame:
+    """The recurring service: each cycle is stored, then its messages are sent; every answered message.
+
+    ``send`` maps a kind to a transport as in :func:`outbox_deliver`.
+    """
+    work = work or new_work_dir(spark, "publishing-stream")
+    store = _seeded_store(spark, folder, f"{work}/store")
+    send = send or publish.dry_run_send
+    refresh_streams.write_triggers(spark, f"{work}/triggers", list(times))
+    query = refresh_streams.start_refresh_stream(
+        spark, f"{work}/triggers", folder, store, work, f"{work}/checkpoint", send_updates=send_updates,
+        after_cycle=lambda: refresh.publish_pending(store, send("notify"), send("retract")))
+    query.awaitTermination()
+    return refresh.answered_messages(store)
+
+
+def graph_import_stream(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, work: str | None = None,
+                        ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The service started with a graph import: imported after the first cycle, then only retracted from."""
+    work = work or new_work_dir(spark, "graph-import-stream")
+    store = _seeded_store(spark, folder, f"{work}/store")
+    refresh_streams.write_triggers(spark, f"{work}/triggers", list(times))
+    query = refresh_streams.start_refresh_stream(
+        spark, f"{work}/triggers", folder, store, work, f"{work}/checkpoint", initial_import=True,
+        after_cycle=lambda: graph.carry_graph(store, _graph(spark, folder), ns))
+    query.awaitTermination()
+    return graph.carry_graph(store, _graph(spark, folder), ns)

@@ -179,22 +179,47 @@ def publish_pending(store: SnapshotStore, send_notify=None, send_graph=None, ns:
 
     Run after each cycle (or after a restart). A kind whose messages get no
     answer waits with all newer ones for the next call, so cycles stay in
-    order. Returns the version numbers for which something was sent.
+    order. A version with nothing left to send is marked and not looked at
+    again. Returns the version numbers for which something was sent.
     """
     senders = {"notify": send_notify, "retract": send_graph}
-    done = []
+    done, settled = [], store.marks("settled")
     for version in store.versions():
-        if not version.has_outputs:
+        if not version.has_outputs or version.version in settled:
             continue  # a snapshot written on its own has no messages
-        routed = store.output("routing", version).select("action").distinct()
-        kinds = [r["action"] for r in routed.collect()]
-        due = [k for k in senders if senders[k] and k in kinds and not undelivered(store, version, k).isEmpty()]
-        reload = "reload" in kinds and senders["retract"] is not None and _deliveries(store, version, "reload").isEmpty()
-        if not due and not reload:
-            continue
-        publish_version(store, version, senders["notify"], senders["retract"], ns, import_size)
-        done.append(version.version)
-        for kind in due:
-            if not undelivered(store, version, kind).isEmpty():
-                senders[kind] = None
+        kinds = {r["action"] for r in store.output("routing", version).select("action").distinct().collect()}
+        waiting = {k for k in senders if k in kinds and not undelivered(store, version, k).isEmpty()}
+        reload = "reload" in kinds and _deliveries(store, version, "reload").isEmpty()
+        due = {k for k in waiting if senders[k]}
+        if due or reload and senders["retract"]:
+            publish_version(store, version, senders["notify"], senders["retract"], ns, import_size)
+            done.append(version.version)
+            reload = reload and not senders["retract"]
+            waiting = {k for k in waiting if not undelivered(store, version, k).isEmpty()}
+            senders.update({k: None for k in due & waiting})
+        if not waiting and not reload:
+            store.mark(version, "settled")
     return done
+
+
+def answered_messages(store: SnapshotStore) -> DataFrame:
+    """Every message of every cycle that an endpoint has answered, once, with the fields it carried.
+
+    Retractions carry only the record id.
+    """
+    out = store.spark.createDataFrame([], MESSAGE_SCHEMA)
+    for version in store.versions():
+        if not version.has_outputs:
+            continue
+        changes = store.output("changes", version)
+        messages = {"notify": publish.change_notifications(changes),
+                    "retract": ch.deleted_titles(changes).select(F.col("biblionumber").cast("string").alias("recordId"))}
+        for kind, rows in messages.items():
+            answered = _deliveries(store, version, kind).where(F.col("status").isNotNull()).select(F.col("key").alias("recordId"))
+            sent = rows.join(answered, "recordId", "left_semi").select(local_time(version.as_of).alias("cycle"), F.lit(kind).alias("kind"), "*")
+            out = out.unionByName(sent, allowMissingColumns=True)
+    return out
+
+
+MESSAGE_SCHEMA = ("cycle timestamp_ntz, kind string, recordId string, homeBranches string, "
+                  "availableBranches string, numItems string")

@@ -5,6 +5,7 @@ Layout below the store root::
     version=<n>-<attempt>/records/      the snapshot (title records)
     version=<n>-<attempt>/<output>/     what the cycle produced: changes, outbox, ...
     version=<n>-<attempt>/commit/       one row, written last
+    version=<n>-<attempt>/mark-<name>/  one row, added when something was done with the version
 
 A version becomes visible only when its ``commit`` row exists; readers take
 the committed version with the highest number. The records, the outputs and
@@ -29,6 +30,7 @@ from loanshelf.session import is_missing_path, run_concurrently
 
 COMMIT_SCHEMA = ("version long, run_ts timestamp, run_micros long, as_of timestamp_ntz, "
                  "num_records long, path string, has_outputs boolean, imports boolean")
+MARK_SCHEMA = "marked long, value string"
 RECORDS_SCHEMA = ("biblionumber long, items_total long, checkouts_1m long, checkouts_6m long, "
                   "branches array<string>, availability array<string>, updated timestamp")
 
@@ -89,6 +91,21 @@ class SnapshotStore:
             raise LookupError("the store has no committed version")
         return self.spark.read.parquet(f"{version.path}/{name}")
 
+    def marks(self, name: str) -> dict[int, str]:
+        """Version number to value, for the committed versions that carry the mark ``name``; one row per cycle."""
+        try:
+            rows = self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.root}/version=*/mark-{name}").collect()
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            return {}
+        return {r["marked"]: r["value"] for r in rows}
+
+    def mark(self, version: Version, name: str, value: str = "") -> None:
+        """Note once that something was done with a version, with a short text about it."""
+        row = self.spark.range(1).select(F.lit(version.version).cast("long").alias("marked"), F.lit(value).alias("value"))
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{version.path}/mark-{name}")
+
     def stats(self) -> DataFrame:
         """One row: ``last_updated`` (store time in whole seconds) and ``num_records``.
 

@@ -13,6 +13,7 @@ nothing, and a restart neither repeats nor skips a cycle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +36,13 @@ def write_triggers(spark: SparkSession, trigger_dir: str, times: list[dt.datetim
 
 def start_refresh_stream(spark: SparkSession, trigger_dir: str, source_folder: str, store: SnapshotStore,
                          work_dir: str, checkpoint: str, available_now: bool = True,
-                         send_updates: bool = False) -> StreamingQuery:
-    """Start the stream; each trigger runs one committed cycle against ``store``."""
+                         send_updates: bool = False, initial_import: bool = False,
+                         after_cycle: Callable[[], object] | None = None) -> StreamingQuery:
+    """Start the stream; each trigger runs one committed cycle against ``store``.
+
+    ``after_cycle`` runs after every trigger, a skipped one included, so that
+    what a stopped run left undone (messages to send) is done after a restart.
+    """
     triggers = (spark.readStream.schema(TRIGGER_SCHEMA).option("maxFilesPerTrigger", 1)
                 .parquet(trigger_dir))
 
@@ -44,12 +50,13 @@ def start_refresh_stream(spark: SparkSession, trigger_dir: str, source_folder: s
         # A micro-batch holds the rows of one trigger file: a handful of times.
         for row in batch.orderBy("as_of").collect():
             as_of = row["as_of"]
-            if not is_due(store, as_of):
-                continue
-            landing = new_work_dir(spark, "landed")
-            sources = land_circulation(spark, source_folder, landing)
-            refresh_cycle(store, sources, as_of, send_updates=send_updates)
-            remove_work_dir(spark, landing)
+            if is_due(store, as_of):
+                landing = new_work_dir(spark, "landed")
+                sources = land_circulation(spark, source_folder, landing)
+                refresh_cycle(store, sources, as_of, send_updates=send_updates, initial_import=initial_import)
+                remove_work_dir(spark, landing)
+            if after_cycle is not None:
+                after_cycle()
 
     writer = triggers.writeStream.foreachBatch(run_cycles).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")

@@ -3,14 +3,15 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from compare import normalise
 from conftest import data_folder
 from pyspark.sql import functions as F
 
-from loanshelf.operators import lookup
+from loanshelf.operators import lookup, triples
 from loanshelf.operators.loans import checkout_counts
 from loanshelf.operators.records import title_records
-from loanshelf.plans import refresh
+from loanshelf.plans import graph, jobs, refresh
 from loanshelf.sources.records_json import records_from_json
 from loanshelf.sources.store import SnapshotStore, seed_store
 from loanshelf.sources.tables import land_circulation, read_table, table_path
@@ -102,3 +103,44 @@ def test_refresh_stream_equals_replayed_cycles_across_a_restart(spark):
     assert normalise(store.records().collect()) == normalise(replay_store.records().collect())
     final = title_records(land_circulation(spark, FOLDER, f"{work}/landed-final"), times[-1])
     assert normalise(store.records().drop("updated").collect()) == normalise(final.collect())
+
+
+def test_publishing_stream_sends_every_change_once_across_a_restart(spark):
+    folder, work = data_folder("sf0.001"), tempfile.mkdtemp(prefix="loanshelf-stream-")
+    times = jobs.DEFAULT_CYCLES
+    jobs.publishing_stream(spark, folder, times[:2], work=work, send=lambda kind: lambda body: 1 // 0)  # no answers at all
+    got = jobs.publishing_stream(spark, folder, times[2:], work=work)
+    replay = jobs.cycle_replay(spark, folder, times).where("change_type <> 'unchanged'").select(
+        "cycle", F.when(F.col("change_type") == "deleted", "retract").otherwise("notify").alias("kind"),
+        F.col("biblionumber").cast("string").alias("recordId"))
+    assert normalise(got.select("cycle", "kind", "recordId").collect()) == normalise(replay.collect())
+    assert {r["numItems"] is None for r in got.where("kind = 'retract'").collect()} <= {True}
+    quiet = jobs.publishing_stream(spark, folder, times[:1], send_updates=False)
+    assert normalise(quiet.collect()) == normalise(got.where("kind = 'retract'").where(F.col("cycle") == times[0]).collect())
+
+
+def test_graph_is_imported_after_the_first_cycle_only(spark, monkeypatch):
+    folder, work = data_folder("sf0.001"), tempfile.mkdtemp(prefix="loanshelf-stream-")
+    times = jobs.DEFAULT_CYCLES
+    jobs.graph_import_stream(spark, folder, times[:1], work=work)
+    got = jobs.graph_import_stream(spark, folder, times[1:], work=work)
+    changes = jobs.cycle_replay(spark, folder, times)
+    start = read_table(spark, table_path(folder, "graph_triples"), "graph_triples")
+
+    def deleted(cycle):
+        return changes.where((F.col("cycle") == cycle) & (F.col("change_type") == "deleted"))
+
+    first = changes.where((F.col("cycle") == times[0]) & (F.col("change_type") != "deleted"))
+    expected = triples.triples_reload(triples.triples_retract(start, deleted(times[0])), first)
+    for cycle in times[1:]:
+        expected = triples.triples_retract(expected, deleted(cycle))
+    assert normalise(got.collect()) == normalise(expected.collect())
+
+    store = jobs._seeded_store(spark, folder, f"{work}/failing")
+    refresh.refresh_cycle(store, land_circulation(spark, folder, f"{work}/landed"), times[0], initial_import=True)
+    with monkeypatch.context() as broken:
+        broken.setattr(triples, "triples_reload", lambda *args: 1 // 0)
+        with pytest.raises(ZeroDivisionError):
+            graph.carry_graph(store, start)
+    kept = graph.carry_graph(store, start)  # the failed import is not tried again
+    assert normalise(kept.collect()) == normalise(triples.triples_retract(start, deleted(times[0])).collect())
