@@ -4,6 +4,8 @@ Every window of `length` bytes is filed under the smallest hash of the shorter s
 windows meet under the same key wherever they are. Neighbouring windows with one key form a segment.
 Keys that occur once are settled. The different segments of the others are dealt to shards by key; each
 shard is sorted with a suffix array, and common prefixes of neighbours show which windows occur again.
+A key whose different segments don't fit in a shard, such as that of a line in very many documents, has
+its windows counted by hash instead, so that no task has to hold them all.
 Texts stay in compressed blocks; only positions and the segments to compare are shuffled.
 """
 
@@ -111,6 +113,29 @@ def _segment_rows(blocks: DataFrame, length: int, gram: int) -> DataFrame:
     return blocks.select("block", "bounds", "packed").mapInArrow(find, "key long, content long, block long, place long, periodic boolean")
 
 
+def _crowded_keys(shared: DataFrame, length: int) -> DataFrame:
+    """Keys whose different segments have more than SHARD_BYTES together."""
+    size = F.col("place").bitwiseAND(0xFFFF) + length
+    different = shared.where("many").groupBy("key", "content").agg(F.max(size).alias("size"))
+    return different.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > SHARD_BYTES).select("key")
+
+
+def _crowded_windows(blocks: DataFrame, crowded: np.ndarray, length: int, gram: int) -> DataFrame:
+    """Hash, block and start of every window that is filed under one of the keys `crowded`."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, bounds = _unpack(row)
+                key, _, start, count, _ = segments(data, bounds, length, gram)
+                own = np.isin(key.view(np.int64), crowded)
+                start, count = start[own], count[own]
+                begin = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                yield pa.RecordBatch.from_arrays([pa.array(RangeHash(data).of(begin, begin + length).view(np.int64)), pa.array(np.full(len(begin), row["block"])), pa.array(begin)],
+                                                 ["window", "block", "begin"])
+
+    return blocks.select("block", "bounds", "packed").mapInArrow(find, "window long, block long, begin long")
+
+
 def _repeated_windows(texts: list[bytes], often: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment, first and last of each run of windows that occur again in a shard. `often`: segments that occur more than once."""
     size = np.array([len(x) for x in texts]) + 1
@@ -167,8 +192,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
     """
     blocks = written(text_blocks(docs), "repeat-blocks")
     found = _segment_rows(blocks, length, gram)
-    shared = found.groupBy("key").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic")).where("n > 1 or periodic").select("key")
-    shared = written(found.drop("periodic").join(shared, "key", "left_semi"), "repeat-segments")
+    size = F.sum(F.col("place").bitwiseAND(0xFFFF) + length)
+    shared = (found.groupBy("key").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"), (size > SHARD_BYTES).alias("many"))
+              .where("n > 1 or periodic").select("key", "many"))
+    shared = written(found.drop("periodic").join(shared, "key"), "repeat-segments")
+    crowded = written(_crowded_keys(shared, length), "repeat-crowded-keys")
+    crowded_keys = crowded.toArrow()["key"].to_numpy()  # at most one for each SHARD_BYTES of segments
+    if len(crowded_keys):
+        shared = shared.join(F.broadcast(crowded), "key", "left_anti")
     different = shared.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(F.struct("block", "place")).alias("one"))
     wanted = different.select("key", "content", "times", "one.block", "one.place")
 
@@ -185,6 +216,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
     again = (texts.repartition("key").sortWithinPartitions("key")
              .mapInArrow(lambda batches: _sort_shards(batches, length), "key long, content long, first long, last long"))
     covered = shared.join(again, ["key", "content"]).select("block", (F.shiftright("place", 16) + F.col("first")).alias("begin"), (F.shiftright("place", 16) + F.col("last") + length).alias("end"))
+    if len(crowded_keys):
+        windows = written(_crowded_windows(blocks, crowded_keys, length, gram), "repeat-windows")
+        repeated = written(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeat-window-counts")
+        covered = covered.unionByName(windows.join(repeated, "window").select("block", "begin", (F.col("begin") + length).alias("end")))
 
     def remove(block: pa.Table, covered: pa.Table) -> pa.Table:
         row = block.select(["bounds", "packed"]).to_pylist()[0]

@@ -2,13 +2,14 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
-from corpus import documents, lower, split, texts
+from corpus import documents, lower, sentence, split, texts
 from pyspark.sql import functions as F
 
 from loanshelf.llm import decontamination, packing, quality, repeats, scoring, sharding, simhash
@@ -48,6 +49,34 @@ def test_repeated_bytes(spark, monkeypatch):
         assert found[i].text == left.decode("utf-8", "ignore")
 
 
+def test_a_line_in_very_many_documents_fills_no_shard(spark, monkeypatch):
+    rng, limit, sort = random.Random(8), 20_000, repeats._sort_shards
+    line, passage = sentence(rng, 20)[:90], sentence(rng, 80)[:260]
+    rows = [f"{sentence(rng, 50)}\n{(line, passage)[i % 2]}\n{sentence(rng, 50)}" for i in range(400)]
+    rows += rows[:3]
+
+    def watched(batches, length):
+        held = Counter()
+
+        def counted():
+            for batch in batches:
+                for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                    held[key] += len(text)
+                    assert held[key] <= limit
+                yield batch
+
+        yield from sort(counted(), length)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeats, "_sort_shards", watched)
+    raw = [x.encode() for x in rows]
+    windows = Counter(x[i:i + 200] for x in raw for i in range(len(x) - 199))
+    for r in repeats.remove_repeats(documents(spark, rows)).collect():
+        x = raw[r.doc_id]
+        gone = {at + k for at in range(len(x) - 199) if windows[x[at:at + 200]] > 1 for k in range(200)}
+        assert {i for s in r.spans for i in range(s.start, s.end)} == gone
+
+
 def test_back_off_scores(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_BYTES", 5_000)
     monkeypatch.setattr(scoring, "PARTITION_KEYS", 1_000)
