@@ -1,182 +1,35 @@
 """Quality rules: text statistics and perplexity bands of a Kneser-Ney language model.
 
 The model is an interpolated bigram model with modified Kneser-Ney discounts, one for each language,
-counted by Spark over a bounded sample of documents labelled as good. It is kept as sorted arrays of
-word-pair hashes, which tasks search directly. A document is rejected when its perplexity lies outside
-the band of its language: far above it for noise, far below it for repetition.
+counted over all documents labelled as good. A document is rejected when its perplexity lies outside the
+band of its language: far above it for noise, far below it for repetition.
+
+The counts are never in one place. Documents are grouped into blocks, which ask the partitions of the
+count tables for their distinct words and word pairs, as for back-off scores. The block that is the first
+to hold a pair adds it to the sums of its two words, and a second round of answers brings these sums back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, functions as F
 
+from loanshelf.llm import scoring
 from loanshelf.llm.text import RangeHash, Texts, Words, lower_ascii, mix, text_slices, words
+from loanshelf.session import written
 
-SAMPLE_DOCUMENTS = 1000
+BLOCK_BYTES = 8 << 20
 BAND_SHARE = 0.995
 BAND_MARGIN = 0.15
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[[*b"#*$%&|<>"]] = True
-_START, _RARE = np.uint64(1), np.uint64(2)
-
-
-@dataclass
-class PerplexityModel:
-    """Log10 probabilities by sorted hash, and for each language its bands of log10 perplexity."""
-
-    languages: list[str] = field(default_factory=list)
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    pair_logs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    contexts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    context_logs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    singles: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    single_logs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    rare_logs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    bands: dict[str, tuple[float, float]] = field(default_factory=dict)
-
-
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing) -> np.ndarray:
-    if not len(keys):
-        return np.broadcast_to(missing, wanted.shape)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
-
-
-def _in_language(hashes: np.ndarray, language: np.ndarray) -> np.ndarray:
-    return mix(hashes + (language + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-
-def _words_before(word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word before each one in its document, or a start mark."""
-    before = np.concatenate([[_START], word])[:len(word)]
-    before[bounds[:-1][np.diff(bounds) > 0]] = _START
-    return before
-
-
-def log_perplexity(model: PerplexityModel, data: np.ndarray, found: Words, language: np.ndarray) -> np.ndarray:
-    """Log10 perplexity of each document; NaN without words or without a model for the language (index -1).
-
-    Words outside the vocabulary share the chance of rare words in equal parts.
-    """
-    spoken = language[found.doc]
-    word = RangeHash(data).of(found.start, found.end)
-    single_logs = _find(model.singles, model.single_logs, _in_language(word, spoken), np.float32(np.nan))
-    rare = np.isnan(single_logs)
-    word = np.where(rare, _RARE, word)
-    single, context = _in_language(word, spoken), _in_language(_words_before(word, found.bounds), spoken)
-    single_logs = np.where(rare, _find(model.singles, model.single_logs, single, np.float32(0)), single_logs)
-    logs = _find(model.contexts, model.context_logs, context, np.float32(0)) + single_logs
-    logs = _find(model.pairs, model.pair_logs, mix(context * np.uint64(3) + single), logs)
-    if len(model.rare_logs):
-        logs = logs + np.where(rare, model.rare_logs[np.maximum(spoken, 0)], 0)
-    total = np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])
-    count = np.diff(found.bounds)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        result = -(total[found.bounds[1:]] - total[found.bounds[:-1]]) / count
-    return np.where((count > 0) & (language >= 0), result, np.nan)
-
-
-def _languages(part: Texts, known: list[str]) -> np.ndarray:
-    codes = {name: i for i, name in enumerate(known)}
-    return np.array([codes.get(x, -1) for x in part.rows.column("lang").to_pylist()], dtype=np.int64)
-
-
-def good_sample(docs: DataFrame, labels: DataFrame, per_language: int) -> DataFrame:
-    """At most `per_language` documents labelled good in each language, the same ones in every run."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").join(good, "doc_id").where("lang is not null").distinct()
-              .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language))
-    return docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])  # bounded by per_language for each language
-
-
-def count_pairs(sample: DataFrame, languages: list[str]) -> DataFrame:
-    """language, before, word and n: how often each word follows another in the sample.
-
-    Words that only one document of the sample uses count as one and the same rare word, so that the
-    model doesn't know its own documents by heart. `rare` is the number of such words of a language.
-    """
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            data = lower_ascii(part.data)
-            found = words(data, part.bounds)
-            ends = found.bounds.astype(np.int32)
-            spelled = pa.ListArray.from_arrays(pa.array(ends), pa.array(RangeHash(data).of(found.start, found.end).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(_languages(part, languages).astype(np.int32)), part.rows.column("doc_id").cast(pa.string()), spelled],
-                                             ["language", "doc_id", "words"])
-
-    spelled = sample.select("doc_id", "lang", "text").mapInArrow(spell, "language int, doc_id string, words array<long>")
-    rare, start = F.lit(int(_RARE)).cast("long"), F.lit(int(_START)).cast("long")
-    placed = spelled.select("language", "doc_id", F.posexplode("words").alias("at", "word"))
-    users = placed.groupBy("language", "word").agg((F.min("doc_id") == F.max("doc_id")).alias("alone"))
-    known = placed.join(users, ["language", "word"]).withColumn("word", F.when(F.col("alone"), rare).otherwise(F.col("word")))
-    before = F.lag("word", 1).over(Window.partitionBy("language", "doc_id").orderBy("at"))
-    pairs = (known.withColumn("before", F.coalesce(before, start)).groupBy("language", "before", "word").agg(F.count("*").alias("n")))
-    return pairs.join(F.broadcast(users.groupBy("language").agg(F.count_if("alone").alias("rare"))), "language")  # a row for each language
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more."""
-    n = [max(int((counts == i).sum()), 1) for i in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], 0.05, [1, 0.95, 1.95, 2.95]) * [0, 1, 1, 1]
-
-
-def build_model(pairs: pa.Table, languages: list[str]) -> PerplexityModel:
-    """Model from the counted word pairs of the sample."""
-    parts: dict[str, list[np.ndarray]] = {k: [] for k in ("pairs", "pair_logs", "contexts", "context_logs", "singles", "single_logs", "rare_logs")}
-    spoken = pairs["language"].to_numpy()
-    for i in range(len(languages)):
-        own = spoken == i
-        before, word = (pairs[c].to_numpy()[own].view(np.uint64) for c in ("before", "word"))
-        n = pairs["n"].to_numpy()[own]
-        singles, single_at, followed = np.unique(word, return_inverse=True, return_counts=True)
-        discount = _discounts(followed)[np.minimum(followed, 3)]
-        spare = discount.sum() / max(len(word), 1) / max(len(singles), 1)
-        single = (followed - discount) / max(len(word), 1) + spare
-        contexts, context_at = np.unique(before, return_inverse=True)
-        discount = _discounts(n)[np.minimum(n, 3)]
-        total = np.bincount(context_at, n, len(contexts))
-        backoff = np.bincount(context_at, discount, len(contexts)) / total
-        chance = (n - discount) / total[context_at] + backoff[context_at] * single[single_at]
-        language = np.array([i])
-        contexts, singles = _in_language(contexts, language), _in_language(singles, language)
-        for name, values in {"pairs": mix(contexts[context_at] * np.uint64(3) + singles[single_at]), "pair_logs": np.log10(chance), "contexts": contexts,
-                             "context_logs": np.log10(backoff), "singles": singles, "single_logs": np.log10(single),
-                             "rare_logs": -np.log10([1.0 + (pairs["rare"].to_numpy()[own][0] if own.any() else 0)])}.items():
-            parts[name].append(values)
-    joined = {k: np.concatenate(v) if v else np.zeros(0, np.uint64) for k, v in parts.items()}
-    for keys, logs in (("pairs", "pair_logs"), ("contexts", "context_logs"), ("singles", "single_logs")):
-        order = np.argsort(joined[keys])
-        joined[keys], joined[logs] = joined[keys][order], joined[logs][order].astype(np.float32)
-    return PerplexityModel(languages, **joined)
-
-
-def fit_model(docs: DataFrame, labels: DataFrame, per_language: int = SAMPLE_DOCUMENTS,
-              share: float = BAND_SHARE, margin: float = BAND_MARGIN) -> PerplexityModel:
-    """Model and bands from at most `per_language` good documents of each language.
-
-    One document in five is left out of the model. The upper end of a band is the log10 perplexity that a
-    `share` of those stay below, the lower end the one that the same share of all good documents, known
-    to the model or not, stay above; both move out by `margin`. So good documents stay, copies included.
-    """
-    sample = good_sample(docs, labels, per_language).persist()
-    languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
-    model = build_model(count_pairs(sample.where("rank % 5 <> 0"), languages).toArrow(), languages)
-    measured = measure_documents(sample, model, "rank").where("n_words >= 50 and not isnan(log_perplexity)").select("lang", "rank", "log_perplexity").toArrow()
-    sample.unpersist()
-    spoken, logs, new = np.array(measured["lang"].to_pylist()), measured["log_perplexity"].to_numpy(), measured["rank"].to_numpy() % 5 == 0
-    for name in languages:
-        own = spoken == name
-        if (own & new).any():
-            model.bands[name] = float(np.quantile(logs[own], 1 - share)) - margin, float(np.quantile(logs[own & new], share)) + margin
-    return model
+_END = np.uint64(1)
+_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _per_document(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -221,26 +74,172 @@ def text_statistics(part: Texts, found: Words) -> dict[str, np.ndarray]:
             "n_dup_lines": np.bincount(doc[worded], duplicate, len(part)).astype(np.int64), "n_repeat_words": _per_document(covered, found.bounds)}
 
 
-def measure_documents(docs: DataFrame, model: PerplexityModel, *extra: str) -> DataFrame:
-    """doc_id, lang, the text statistics, log_perplexity (NaN where there is none) and `extra` columns of every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample the model was counted on
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Rows of about BLOCK_BYTES of text: the documents with their statistics, and their words as `scoring.Block` reads them.
+
+    `docs` has doc_id, lang, good, spoken (a hash of the language) and text. Equal words of two languages differ.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sizes, hashes, volume, number = [], [], [], 0, TaskContext.get().partitionId() << 32
+
+        def block() -> pa.RecordBatch:
+            vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            members = pa.concat_arrays(rows)
+            held = ~members.field("good").to_numpy(zero_copy_only=False)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), members),
+                 *(pa.array([x.tobytes()]) for x in (held.astype(np.uint8), np.concatenate(sizes), vocabulary, tokens.astype(np.int32)))],
+                ["block", "docs", "held", "sizes", "vocabulary", "tokens"])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for part in text_slices(batches):
             found = words(part.data, part.bounds)
-            logs = log_perplexity(model, lower_ascii(part.data), found, _languages(part, model.languages))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.rows.column("doc_id"), "lang": part.rows.column("lang"),
-                                              **{k: pa.array(v) for k, v in text_statistics(part, found).items()}, "log_perplexity": pa.array(logs),
-                                              **{k: part.rows.column(k) for k in extra}})
+            size = (np.diff(found.bounds) + 1).astype(np.int32)
+            tokens = np.full(len(found.start) + len(part), _END, dtype=np.uint64)
+            tokens[np.arange(len(found.start)) + found.doc] = RangeHash(lower_ascii(part.data)).of(found.start, found.end)
+            spoken = part.rows.column("spoken").to_numpy().view(np.uint64)
+            hashes.append(mix(tokens + np.repeat(mix(spoken), size)))
+            sizes.append(size)
+            measured = text_statistics(part, found)
+            rows.append(pa.StructArray.from_arrays([*(part.rows.column(k) for k in given), *(pa.array(measured[k].astype(np.int64)) for k in _STATISTICS)], [*given, *_STATISTICS]))
+            volume += len(part.data)
+            if volume >= BLOCK_BYTES:
+                yield block()
+                rows, sizes, hashes, volume, number = [], [], [], 0, number + 1
+        if rows:
+            yield block()
+
+    given = ["doc_id", "lang", "good", "spoken"]
+    entry = ", ".join(f"{k}: {docs.schema[k].dataType.simpleString()}" for k in given) + "".join(f", {k}: bigint" for k in _STATISTICS)
+    return docs.select(*given, "text").mapInArrow(encode, f"block long, docs array<struct<{entry}>>, held binary, sizes binary, vocabulary binary, tokens binary")
+
+
+def _discounts(n: list[int]) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more, from how many keys occur 1, 2, 3 and 4 times."""
+    n = [max(x, 1) for x in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.clip([0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], 0.05, [1, 0.95, 1.95, 2.95]) * [0, 1, 1, 1]
+
+
+def _sum_words(table: pa.Table) -> pa.Table:
+    """Sums over all blocks for one partition of words, for each block in its own order.
+
+    `found` (in the first row) has for each language its hash, its known words, the different pairs that end
+    in them, and how many words end 1, 2, 3 and 4 different pairs.
+    """
+    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+    distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = np.concatenate([np.frombuffer(x, np.float64).reshape(3, -1) for x in table["sums"].to_pylist()], axis=1)
+    sums = np.stack([np.bincount(at, x, len(distinct)) for x in sums])
+    spoken = np.concatenate([np.frombuffer(x, np.int64) for x in table["spoken"].to_pylist()])[first]
+    found = []
+    for name in np.unique(spoken[sums[0] > 0]).tolist():
+        ends = sums[0][(spoken == name) & (sums[0] > 0)]
+        found.append([name, len(ends), int(ends.sum()), *(int((ends == i).sum()) for i in range(1, 5))])
+    cuts = np.cumsum([len(x) for x in keys])[:-1]
+    return pa.table({"part": table["part"].cast(pa.int32()), "block": table["block"], "totals": pa.array([x.tobytes() for x in np.split(sums.T[at], cuts)], pa.binary()),
+                     "found": pa.array([found] + [None] * (len(keys) - 1), pa.list_(pa.list_(pa.int64())))})
+
+
+def _own_sums(doc: np.ndarray, key: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """For each token, how often its document has its key, and the sums of `values` over these places."""
+    _, at, times = np.unique(doc * (int(key.max(initial=0)) + 1) + key, return_inverse=True, return_counts=True)
+    return [times[at], *(np.bincount(at, x, len(times))[at] for x in values)]
+
+
+def measure_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row's doc_id, lang, good, text statistics, log_perplexity and log_unseen.
+
+    log_perplexity is the log10 perplexity under the model of all good documents; log_unseen, for good
+    documents only, is that without the document's own counts. Both are NaN without words or without a good
+    document in the language. A text's end counts as a word, and its first word has no history.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    rows = docs.select("doc_id", "lang", "text").join(good, "doc_id", "left")
+    rows = rows.withColumn("good", F.coalesce("good", F.lit(False)) & F.col("lang").isNotNull()).withColumn("spoken", F.xxhash64("lang"))
+    table = written(_blocks(rows), "quality-blocks")
+    encoded = table.drop("docs")
+    asked = table.agg(F.sum(F.octet_length("vocabulary")), F.sum(F.octet_length("tokens"))).first()
+    word_parts, pair_parts = (max(1, -(-(x or 0) // (width * scoring.PARTITION_KEYS))) for x, width in zip(asked, (8, 4)))
+    counts = written(scoring.ask_counts(encoded, word_parts, pair_parts).groupBy("part").applyInArrow(
+        scoring.answer_counts, "part int, block long, totals binary, first binary, found array<long>"), "quality-counts")
+    found = counts.where(f"found is not null and part >= {word_parts}").agg(*(F.sum(F.col("found")[i]) for i in range(2, 6))).first()
+    discount = _discounts([x or 0 for x in found])
+
+    def read(encoded: pa.Table, replies: list[dict]) -> tuple[scoring.Block, np.ndarray, np.ndarray]:
+        block = scoring.Block(encoded.drop(["docs"]).to_pylist()[0])
+        count, pair_count = (np.concatenate([np.frombuffer(x["totals"], np.int64) for x in part]) for part in (replies[:word_parts], replies[word_parts:word_parts + pair_parts]))
+        return block, count, np.where(block.pair_before < len(block.words), pair_count, 0)
+
+    def add_pairs(encoded: pa.Table, replies: pa.Table) -> pa.Table:
+        replies = replies.sort_by("part").to_pylist()
+        block, _, n = read(encoded, replies)
+        first = np.concatenate([np.unpackbits(np.frombuffer(x["first"], np.uint8), count=len(x["totals"]) // 8) for x in replies[word_parts:]]).astype(bool)
+        mine, size = first & (n > 0), len(block.words)
+        before, n = block.pair_before[mine], n[mine]
+        sums = np.stack([np.bincount(block.pair_word[mine], minlength=size), np.bincount(before, n, size), np.bincount(before, discount[np.minimum(n, 3)], size)]).astype(np.float64)
+        spoken = np.zeros(size, dtype=np.int64)
+        spoken[block.word] = encoded["docs"].combine_chunks().flatten().field("spoken").to_numpy()[block.doc]
+        cuts = scoring.portions(block.words, word_parts)
+        pieces = list(zip(cuts[:-1], cuts[1:]))
+        return pa.table({"part": pa.array(range(word_parts), pa.int32()), "block": pa.array([block.number] * word_parts), "keys": [block.words[a:b].tobytes() for a, b in pieces],
+                         "sums": [sums[:, a:b].tobytes() for a, b in pieces], "spoken": [spoken[a:b].tobytes() for a, b in pieces]})
+
+    counts = counts.drop("found")
+    sums = written(table.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(add_pairs, "part int, block long, keys binary, sums binary, spoken binary")
+                   .groupBy("part").applyInArrow(_sum_words, "part int, block long, totals binary, found array<array<long>>"), "quality-words")
+    each = sums.select(F.explode("found").alias("x")).groupBy(F.col("x")[0]).agg(*(F.sum(F.col("x")[i]) for i in range(1, 7))).collect()
+    codes = {r[0]: i for i, r in enumerate(each)}  # an entry for each language
+    cut = np.array([*(_discounts(list(r[3:])) for r in each), np.zeros(4)])  # the last row is for other languages
+    ends_in = np.array([*(r[2] for r in each), 1])
+    new = np.array([*((d[1] * r[3] + d[2] * r[4] + d[3] * (r[1] - r[3] - r[4])) / r[2] / (r[1] + 1) for r, d in zip(each, cut)), np.nan])
+    replies = counts.select("part", "block", "totals").union(sums.select((F.col("part") + word_parts + pair_parts).alias("part"), "block", "totals"))
+
+    def chance(n: np.ndarray, total: np.ndarray, spare: np.ndarray, single: np.ndarray) -> np.ndarray:
+        whole = np.maximum(total, 1)
+        return np.where(total > 0, (n - discount[np.minimum(n, 3)]) / whole + spare / whole * single, single)
+
+    def measure(encoded: pa.Table, replies: pa.Table) -> pa.Table:
+        replies = replies.sort_by("part").to_pylist()
+        block, count, n = read(encoded, replies)
+        ends, total, spare = np.concatenate([np.frombuffer(x["totals"], np.float64).reshape(-1, 3) for x in replies[word_parts + pair_parts:]]).T
+        total, spare = np.append(total, 0), np.append(spare, 0)  # the start of a text is no history
+        rows = encoded["docs"].combine_chunks().flatten()
+        language = np.array([codes.get(x, -1) for x in rows.field("spoken").to_pylist()])
+        spoken = np.zeros(len(ends), dtype=np.int64)
+        spoken[block.word] = language[block.doc]
+        single = (ends - cut[spoken, np.minimum(ends, 3).astype(int)]) / ends_in[spoken] + new[spoken]
+        logs = np.log10(chance(n, total[block.pair_before], spare[block.pair_before], single[block.pair_word]))[block.pair]
+
+        at = np.flatnonzero(block.learn)
+        doc, pair, before, word = block.doc[at], block.pair[at], block.before[at], block.word[at]
+        own, = _own_sums(doc, pair)
+        rest = np.maximum(n[pair] - own, 0)
+        own_total, own_spare = _own_sums(doc, before, (discount[np.minimum(n[pair], 3)] - discount[np.minimum(rest, 3)]) / own)
+        own_word, = _own_sums(doc, word)
+        others = np.where(count[word] > own_word, single[word], new[spoken[word]])
+        unseen = np.log10(chance(rest, total[before] - own_total, spare[before] - own_spare, others))
+        worded = rows.field("n_words").to_numpy() > 0
+        per_text = lambda doc, logs: np.where(worded, -np.bincount(doc, logs, len(rows)) / block.sizes, np.nan)
+        return pa.table({**{k: rows.field(k) for k in ["doc_id", "lang", "good", *_STATISTICS]}, "log_perplexity": per_text(block.doc, logs),
+                         "log_unseen": np.where(block.held, np.nan, per_text(doc, unseen))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    kinds = "".join(f", {k} {docs.schema[k].dataType.simpleString()}" for k in extra)
-    return docs.select("doc_id", "lang", "text", *extra).mapInArrow(
-        measure, f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double{kinds}")
+    return table.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+        measure, f"doc_id {kind}, lang string, good boolean, {', '.join(f'{k} long' for k in _STATISTICS)}, log_perplexity double, log_unseen double")
+
+
+def perplexity_bands(measured: DataFrame, share: float = BAND_SHARE, margin: float = BAND_MARGIN) -> dict[str, tuple[float, float]]:
+    """Lowest and highest log10 perplexity allowed in each language, from all its good documents of 50 words or more.
+
+    The upper end is what a `share` of them stay below as unseen texts, the lower end what the same share
+    stay above as known ones; both move out by `margin`. So good documents stay, copies included.
+    """
+    known = measured.where("good and n_words >= 50 and not isnan(log_perplexity)")
+    ends = known.groupBy("lang").agg(F.percentile_approx("log_perplexity", 1 - share, 10000), F.percentile_approx("log_unseen", share, 10000))
+    return {name: (low - margin, high + margin) for name, low, high in ends.collect()}
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics, perplexity and verdict of every row of `docs` (doc_id, text, lang; other columns are ignored).
 
     base_failed: fewer than 50 words, or over half of them in repeated runs of three words. kept is false
@@ -248,9 +247,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, per_language: int = SAMP
     words. A null language, or one without labelled good documents, has no band, so only the base rules
     count. `labels` needs doc_id and quality. Empty tables are allowed.
     """
-    model = fit_model(docs, labels, per_language)
-    measured = measure_documents(docs, model)
-    band = F.create_map(*(x for k, (low, high) in model.bands.items() for x in (F.lit(k), F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))))) if model.bands else None
+    measured = written(measure_documents(docs, labels), "quality-measures")
+    bands = perplexity_bands(measured)
+    band = F.create_map(*(x for k, (low, high) in bands.items() for x in (F.lit(k), F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))))) if bands else None
     outside = F.lit(False) if band is None else F.coalesce(~F.col("log_perplexity").between(band[F.col("lang")]["low"], band[F.col("lang")]["high"]), F.lit(False))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~outside)
+    return measured.drop("good", "log_unseen").withColumn("base_failed", failed).withColumn("kept", ~failed & ~outside)

@@ -106,13 +106,13 @@ class Block:
         self.learn = ~self.held[self.doc]
 
 
-def _portions(keys: np.ndarray, partitions: int) -> np.ndarray:
+def portions(keys: np.ndarray, partitions: int) -> np.ndarray:
     """Bounds in ascending keys of the equal hash ranges that partitions hold."""
     splits = np.array([(i << 64) // partitions for i in range(1, partitions)], dtype=np.uint64)
     return np.concatenate([[0], np.searchsorted(keys, splits), [len(keys)]])
 
 
-def _questions(table: DataFrame, word_partitions: int, pair_partitions: int) -> DataFrame:
+def ask_counts(table: DataFrame, word_partitions: int, pair_partitions: int) -> DataFrame:
     """Each block's distinct words and pairs with their counts in documents to learn from, cut by partition."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +120,7 @@ def _questions(table: DataFrame, word_partitions: int, pair_partitions: int) ->
                 block, rows = Block(row), []
                 for first, partitions, keys, use in ((0, word_partitions, block.words, block.word), (word_partitions, pair_partitions, block.pairs, block.pair)):
                     counts = np.bincount(use[block.learn], minlength=len(keys)).astype(np.uint32)
-                    cuts = _portions(keys, partitions)
+                    cuts = portions(keys, partitions)
                     rows += [{"part": first + i, "block": block.number, "keys": _bytes(keys[a:b]), "counts": _bytes(counts[a:b])}
                              for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
@@ -128,7 +128,7 @@ def _questions(table: DataFrame, word_partitions: int, pair_partitions: int) ->
     return table.drop("doc_ids").mapInArrow(ask, "part int, block long, keys binary, counts binary")
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def answer_counts(table: pa.Table) -> pa.Table:
     """Totals over all blocks for one partition of the count tables, for each block in its own order.
 
     `first` marks the keys for which the block is the first of those that hold them. `found` (in the first
@@ -158,8 +158,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     table = written(blocks(docs, F.coalesce(held_out, F.lit(False))), "scoring-blocks")
     asked = table.agg(F.sum(F.octet_length("vocabulary")), F.sum(F.octet_length("tokens"))).first()
     word_parts, pair_parts = (max(1, -(-(x or 0) // (width * PARTITION_KEYS))) for x, width in zip(asked, (8, 4)))
-    answers = written(_questions(table, word_parts, pair_parts).groupBy("part").applyInArrow(
-        _answer, "part int, block long, totals binary, first binary, found array<long>"), "scoring-counts")
+    answers = written(ask_counts(table, word_parts, pair_parts).groupBy("part").applyInArrow(
+        answer_counts, "part int, block long, totals binary, first binary, found array<long>"), "scoring-counts")
     sums = [F.sum(F.col("found")[i]).alias(f"s{i}") for i in range(LARGEST_DISCOUNTED + 3)]
     found = {bool(r[0]): [x or 0 for x in r[1:]] for r in answers.where("found is not null").groupBy(F.col("part") >= word_parts).agg(*sums).collect()}
     empty = [0] * (LARGEST_DISCOUNTED + 3)
@@ -199,7 +199,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         by_rank = np.argsort(rank[ask_history], kind="stable")
         ask_key, ask_doc, ask_times = block.histories[ask_history][by_rank], ask_doc[by_rank], ask[1][by_rank]
         rows = {"part": [-1], "docs": pa.ListArray.from_arrays(pa.array([0, docs], pa.int32()), result), "sums": [None], "asks": [None]}
-        ours, asks = _portions(keys, word_parts), _portions(ask_key, word_parts)
+        ours, asks = portions(keys, word_parts), portions(ask_key, word_parts)
         for i in range(word_parts):
             a, b, c, d = ours[i], ours[i + 1], asks[i], asks[i + 1]
             known = np.flatnonzero(covered[a:b] > 0) + a

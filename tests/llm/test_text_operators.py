@@ -154,7 +154,8 @@ def test_benchmark_passages(spark):
 
 
 def test_text_statistics(spark):
-    for r in quality.measure_documents(documents(spark), quality.PerplexityModel()).collect():
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for r in quality.measure_documents(documents(spark), labels).collect():
         text = texts()[r.doc_id] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
         lines = [x for x in text.split("\n") if split(x)]
@@ -164,6 +165,42 @@ def test_text_statistics(spark):
         assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(covered))
 
 
+def test_perplexity_counts_every_good_document(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "PARTITION_KEYS", 300)
+    rng = random.Random(9)
+    rows = [sentence(rng, 60) + f" only{i // 2} here{i // 2}" for i in range(2400)] + [None, "", "never seen"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(rows)], "doc_id long, text string, lang string").repartition(3)
+    labels = spark.createDataFrame([(i, 1) for i in range(2400)], "doc_id long, quality int")
+    found = {r.doc_id: r for r in quality.measure_documents(docs, labels).collect()}
+
+    def perplexities(learn, judged):
+        pair = Counter(p for i in learn for w in [[*split(rows[i]), "</s>"]] for p in zip(w, w[1:]))
+        ends, total, types = Counter(w for _, w in pair), Counter(), defaultdict(list)
+        for (before, _), n in pair.items():
+            total[before] += n
+            types[before].append(n)
+        cut, low = (quality._discounts([sum(n == i for n in c.values()) for i in range(1, 5)]) for c in (pair, ends))
+        new = sum(low[min(n, 3)] for n in ends.values()) / len(pair) / (len(ends) + 1)
+        single = lambda w: (ends[w] - low[min(ends[w], 3)]) / len(pair) + new
+        spare = {b: sum(cut[min(n, 3)] for n in x) for b, x in types.items()}
+        assert math.isclose(sum(map(single, ends)) + new, 1)
+
+        def chance(b, w):
+            n = pair[b, w]
+            return (n - cut[min(n, 3)] + spare[b] * single(w)) / total[b] if b in total else single(w)
+
+        for i in judged:
+            words = [*split(rows[i]), "</s>"]
+            yield i, -sum(math.log10(chance(b, w)) for b, w in zip([None, *words], words)) / len(words)
+
+    for i, expected in perplexities(range(2400), [*range(0, 2400, 50), 2402]):
+        assert math.isclose(found[i].log_perplexity, expected, rel_tol=1e-6)
+    for i in (0, 777, 2399):  # without its own counts
+        (_, expected), = perplexities([j for j in range(2400) if j != i], [i])
+        assert math.isclose(found[i].log_unseen, expected, rel_tol=2e-3)
+    assert all(math.isnan(found[i].log_perplexity) for i in (2400, 2401))
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
