@@ -160,13 +160,13 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     `docs` needs doc_id and text, `items` item_id and text; other columns are ignored. Null texts have no
     words; items of fewer words are one passage. Returns per row of `docs`: doc_id, n_words, n_hit,
-    item_ids (ids of the items found, sorted as text) and spans (first and stop word of the hit runs).
+    item_ids (ids of the items found, sorted as text; items without an id count as hits only) and spans (first and stop word of the hit runs).
     Repeated rows are judged one by one; empty tables are allowed on both sides.
     """
     checkpoint_root(docs.sparkSession)
     wanted = benchmark_fingerprints(items).checkpoint()
     passages = (wanted.groupBy("key", "size", F.col("near").alias("item_near"))
-                .agg(F.collect_set(F.col("item_id").cast("string")).alias("ids")).withColumn("items", F.xxhash64("ids", "size")))
+                .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("ids")).withColumn("items", F.xxhash64("ids", "size")))
     marked = document_fingerprints(docs, *key_filter(wanted)).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     hits = marked.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     spans = extend_hits(hits.join(passages.select("key", "size", "items", "item_near"), ["key", "size"])).distinct().checkpoint()
@@ -179,6 +179,6 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
             F.array(F.struct(F.try_element_at(done, F.lit(-1))["first"].alias("first"), F.greatest(F.try_element_at(done, F.lit(-1))["stop"], x["stop"]).alias("stop")))))
         .otherwise(F.concat(done, F.array(x)))).alias("spans"))
     none = F.array().cast("array<struct<first: bigint, stop: bigint>>")
-    return marked.select("row", "doc_id", "n_words").join(found.join(runs, "row"), "row", "left").select(
+    return marked.select("row", "doc_id", "n_words").join(runs.join(found, "row", "left"), "row", "left").select(
         "doc_id", "n_words", F.aggregate(F.coalesce("spans", none), F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["first"]).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.coalesce("spans", none).alias("spans"))

@@ -153,6 +153,13 @@ def test_benchmark_passages(spark):
         assert (r.n_words, r.n_hit, r.item_ids) == (len(words), len(hit), sorted(map(str, ids)))
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, texts()[5]), (1, texts()[6])], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_contamination(documents(spark), items).collect()}
+    assert found[5].n_hit == found[5].n_words > 0 and found[5].item_ids == []
+    assert found[6].n_hit == found[6].n_words > 0 and found[6].item_ids == ["1"]
+
+
 def test_text_statistics(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for r in quality.measure_documents(documents(spark), labels).collect():
