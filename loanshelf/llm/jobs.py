@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanshelf.llm import decontamination, language, packing, quality, repeats, scoring, sharding, simhash, toxicity
+from loanshelf.llm import alignment, decontamination, language, packing, passages, quality, repeats, scoring, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near copies it belongs to."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, radius=3).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under two tokenizers, aligned, with how typical their links are for the corpus."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), packing.read_tokenizer(name="byte_bpe_50k.json"), alignment.read_model())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that the corpus has already had."""
+    found = passages.remove_passages(_table(spark, folder, "documents"), length=20)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["first"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), "kept_sha256", "spans")
