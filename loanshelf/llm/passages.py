@@ -4,10 +4,10 @@ Every window of `length` words gets a Rabin-Karp hash: a polynomial in the hashe
 windows at once from running sums. Windows are dealt to buckets by hash, and each bucket finds those that
 occur again; all but the first occurrence go. Overlapping windows merge into maximal runs of removed words.
 
-Documents are first put in order of their id and packed into blocks, so the order of places in blocks is the
-order of the corpus. A block keeps only its own first window of each kind for the buckets, so a passage in very
-many documents is one entry for each block, not for each document. Only hashes and places are shuffled; a place
-costs about a byte. The number of exchanged rows never exceeds the number of windows.
+Texts stay in compressed blocks. A block sends only its own first window of each kind to the buckets, so a
+passage in very many documents is one entry for each block, not for each document. A window costs nine bytes in
+the shuffle: its hash and the step from the window before. Rows hold many windows, never none, so there are
+fewer rows than windows however many blocks and buckets there are.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from loanshelf.llm.repeats import text_blocks
@@ -24,8 +25,8 @@ from loanshelf.llm.text import RangeHash, Words, mix, words
 from loanshelf.session import written
 
 LENGTH = 20
-BUCKET_BYTES = 12 << 20
-"""Text for each bucket: about two million windows."""
+BUCKET_BYTES = 20 << 20
+"""Text for each bucket: about three million windows."""
 
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -49,56 +50,87 @@ def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, Words]:
     return data, bounds, words(data, bounds)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers compressed with all their lowest bytes first, then the next ones, and so on, after their count."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _numbers(packed: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(packed[8:], width * size, "zstd", asbytes=True) if size else b"", np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, -1).T).view(kind).ravel()
+
+
 def _pack_places(places: np.ndarray) -> bytes:
-    """Rising places as compressed differences, after their number."""
-    return len(places).to_bytes(8, "little") + pa.compress(np.diff(places, prepend=0).astype(np.uint32).tobytes(), "zstd", asbytes=True)
+    return _pack(np.diff(places, prepend=0).astype(np.uint32))
 
 
 def _places(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    return np.cumsum(np.frombuffer(pa.decompress(packed[8:], 4 * size, "zstd", asbytes=True), np.uint32), dtype=np.int64) if size else np.zeros(0, np.int64)
+    return np.cumsum(_numbers(packed, np.uint32), dtype=np.int64)
 
 
 def _dealt_windows(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
-    """First windows of each block by bucket of their hash, and, without hashes, the places of its other windows."""
+    """First windows of each block by bucket of their hash, with the documents they are in and the number of windows
+    in each; and, without hashes, the places of the block's other windows."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                ids, row = batch.column("doc_ids")[at].values, batch.select(["block", "bounds", "packed"]).slice(at, 1).to_pylist()[0]
                 data, _, found = _unpack(row)
                 hashes = window_hashes(RangeHash(data).of(found.start, found.end), length)
-                at = np.flatnonzero(found.doc[:len(hashes)] == found.doc[len(found.doc) - len(hashes):])
-                again = np.ones(len(at), dtype=bool)
-                again[np.unique(hashes[at], return_index=True)[1]] = False
-                first = at[~again]
+                inside = np.flatnonzero(found.doc[:len(hashes)] == found.doc[len(found.doc) - len(hashes):])
+                rank = np.empty(len(ids), np.int64)
+                rank[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+                inside = inside[np.argsort(rank[found.doc[inside]], kind="stable")]
+                again = np.ones(len(inside), dtype=bool)
+                again[np.unique(hashes[inside], return_index=True)[1]] = False
+                first, again = np.sort(inside[~again]), np.sort(inside[again])
                 bucket = hashes[first] % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 bucket, first = bucket[order].astype(np.int64), first[order]
-                cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[:len(bucket)])
-                keys, parts = bucket[cuts].tolist(), [first[a:b] for a, b in zip(cuts, [*cuts[1:], len(first)])]
-                raw = [hashes[x].tobytes() for x in parts]
-                if again.any():
-                    keys, parts, raw = [*keys, row["block"] % buckets], [*parts, at[again]], [*raw, None]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([row["block"]] * len(keys), pa.int64()), pa.array(raw, pa.binary()),
-                                                  pa.array([_pack_places(x) for x in parts], pa.binary())], ["bucket", "block", "hashes", "places"])
-
-    return blocks.select("block", "bounds", "packed").mapInArrow(deal, "bucket long, block long, hashes binary, places binary")
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                keys, raw, places, docs, sizes = [], [], [], [], []
+                for part in np.split(first, cuts[1:]) if len(first) else []:
+                    doc = found.doc[part]
+                    new = np.flatnonzero(np.diff(doc, prepend=-1))
+                    docs.append(ids.take(pa.array(doc[new])))
+                    sizes.append(np.diff(np.append(new, len(doc))))
+                    raw.append(_pack(hashes[part] // np.uint64(buckets)))  # the bucket tells the rest
+                    places.append(_pack_places(part))
+                keys = bucket[cuts].tolist()
+                if len(again):
+                    keys, raw, places, docs, sizes = [*keys, row["block"] % buckets], [*raw, None], [*places, _pack_places(again)], [*docs, ids[:0]], [*sizes, []]
+                ends = pa.array(np.cumsum([0, *map(len, docs)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, pa.int64()), pa.array([row["block"]] * len(keys), pa.int64()), pa.array(raw, pa.binary()), pa.array(places, pa.binary()),
+                     pa.ListArray.from_arrays(ends, pa.concat_arrays([ids[:0], *docs])), pa.ListArray.from_arrays(ends, pa.array(np.concatenate([[], *sizes]), pa.int32()))],
+                    ["bucket", "block", "hashes", "places", "docs", "sizes"])
+
+    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    return blocks.mapInArrow(deal, f"bucket long, block long, hashes binary, places binary, docs array<{kind}>, sizes array<int>")
 
 
 def _later_windows(bucket: pa.Table) -> pa.Table:
     """Block and places of the windows of a bucket that the corpus has already had."""
     done = bucket.filter(bucket["hashes"].is_null()).select(["block", "places"])
     rows = bucket.filter(bucket["hashes"].is_valid()).sort_by("block")
-    hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(_numbers(x, np.uint64) for x in rows["hashes"].to_pylist())])
     order = np.argsort(hashes, kind="stable")
-    later = np.zeros(len(hashes), dtype=bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = order[np.append(same, False) | np.concatenate([[False], same])[:len(order)]] if len(order) else order
+    owner = np.repeat(np.arange(len(pc.list_flatten(rows["docs"]))), pc.list_flatten(rows["sizes"]).to_numpy())
+    ranked = pa.table({"hash": hashes[shared], "doc": pc.list_flatten(rows["docs"]).take(pa.array(owner[shared])), "at": shared}).sort_by(
+        [("hash", "ascending"), ("doc", "ascending"), ("at", "ascending")])
+    shared, hashes = ranked["at"].to_numpy(), ranked["hash"].to_numpy()
+    later = np.zeros(len(order), dtype=bool)
+    later[shared[1:]] = hashes[1:] == hashes[:-1]
     found, at = [], 0
     for block, packed in zip(rows["block"].to_pylist(), rows["places"].to_pylist()):
-        places = _places(packed)
-        own = later[at:at + len(places)]
-        at += len(places)
+        size = int.from_bytes(packed[:8], "little")
+        own = later[at:at + size]
+        at += size
         if own.any():
-            found.append((block, _pack_places(places[own])))
+            found.append((block, _pack_places(_places(packed)[own])))
     blocks, places = zip(*found) if found else ((), ())
     return pa.concat_tables([done, pa.table({"block": pa.array(blocks, pa.int64()), "places": pa.array(places, pa.binary())})])
 
@@ -107,8 +139,8 @@ def remove_passages(docs: DataFrame, length: int = LENGTH, with_text: bool = Fal
     """Removes every word covered by a window of `length` words that also starts earlier in `docs`.
 
     Words are separated by ASCII white space and compared as they are. Earlier means in a document with a
-    smaller doc_id, or before in the same one; documents with equal or no ids are ordered by a hash of their
-    text, and of equal documents one stays. Windows are judged on the full texts and never cross documents.
+    smaller doc_id, or before in the same one. Documents without an id come last, and those with equal ids in the
+    order in which they are read. Windows are judged on the full texts and never cross documents.
 
     `docs` needs doc_id and text; other columns are ignored. A null text has no words, and a text of any length
     is handled whole. Returns per row doc_id, n_words, spans (first word and stop of each removed run),
@@ -116,8 +148,7 @@ def remove_passages(docs: DataFrame, length: int = LENGTH, with_text: bool = Fal
     table gives an empty result. Two different windows share a hash with a chance of one in 2**64.
     """
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    blocks = written(text_blocks(ordered), "passage-blocks")
+    blocks = written(text_blocks(docs), "passage-blocks")
     later = (_dealt_windows(blocks, length, 1 + volume // BUCKET_BYTES).groupBy("bucket")
              .applyInArrow(_later_windows, "block long, places binary"))
 
