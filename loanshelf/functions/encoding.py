@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a JSON string writes as a \u00xx escape (lower-case hex): the
-# control characters other than tab, newline and return, and < > &.
-_JSON_HEX_ESCAPED = [chr(c) for c in range(0x20) if chr(c) not in "\t\n\r"] + ["<", ">", "&"]
-_JSON_NEEDS_ESCAPE = r'[\x00-\x1f"\\<>&]'
+# Characters a JSON string writes as a \uxxxx escape (lower-case hex): the control characters
+# other than tab, newline and return, < > &, and the line and paragraph separators.
+_JSON_HEX_ESCAPED = [chr(c) for c in range(0x20) if chr(c) not in "\t\n\r"] + ["<", ">", "&", "\u2028", "\u2029"]
+_JSON_NEEDS_ESCAPE = r'[\x00-\x1f"\\<>&\u2028\u2029]'
 
 
 def _replace(text: Column, old: str, new: str) -> Column:
@@ -19,8 +19,8 @@ def json_quote(text: Column) -> Column:
     """``text`` as a quoted JSON string.
 
     Quote and backslash get a backslash, tab, newline and return are written
-    \\t, \\n and \\r, and other control characters and < > & become \\u00xx;
-    other characters stay as they are.
+    \\t, \\n and \\r, and other control characters, < > & and the line and
+    paragraph separators become \\uxxxx; other characters stay as they are.
     """
     escaped = _replace(_replace(text, "\\", "\\\\"), '"', '\\"')
     escaped = _replace(_replace(_replace(escaped, "\n", "\\n"), "\r", "\\r"), "\t", "\\t")

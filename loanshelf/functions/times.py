@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Default cycle time of the jobs.
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0)
 
+# Epoch microseconds of 0001-01-01 00:00:00 UTC, the time of records that have none.
+ZERO_MICROS = -62_135_596_800_000_000
+
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 # RFC 3339 date-time as written in stored documents: seconds, an optional

@@ -82,6 +82,15 @@ def snapshot_diff(stored: DataFrame, current: DataFrame, run_ts: Column) -> Data
     )
 
 
+def stored_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """What turns the ``stored`` snapshot into ``records``, update times included; unchanged titles are left out."""
+    old = stored.select("biblionumber", F.struct(*VALUE_COLUMNS, "updated").alias("old"))
+    new = records.select("biblionumber", F.struct(*VALUE_COLUMNS, "updated").alias("new"))
+    kind = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    differing = old.join(new, "biblionumber", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select("biblionumber", F.coalesce("new", "old").alias("row"), kind.alias("change_type")).select("biblionumber", "row.*", "change_type")
+
+
 def record_same(stored: DataFrame, current: DataFrame) -> DataFrame:
     """Per title present in both snapshots, whether the two records agree."""
     s = stored.select("biblionumber", *[F.col(c).alias("s_" + c) for c in VALUE_COLUMNS])

@@ -29,13 +29,17 @@ from loanshelf.session import default_parallelism, written
 NOTIFICATION_FIELDS = ("availableBranches", "homeBranches", "numItems", "recordId")
 
 
+def notification_fields() -> list[Column]:
+    """The fields of a notification, from the columns of a title record."""
+    return [F.col("biblionumber").cast("string").alias("recordId"),
+            F.concat_ws(",", F.col("branches")).alias("homeBranches"),
+            F.concat_ws(",", F.col("availability")).alias("availableBranches"),
+            F.col("items_total").cast("string").alias("numItems")]
+
+
 def change_notifications(changes: DataFrame) -> DataFrame:
     """(recordId, homeBranches, availableBranches, numItems) per new or updated title."""
-    return changed_records(changes).select(
-        F.col("biblionumber").cast("string").alias("recordId"),
-        F.concat_ws(",", F.col("branches")).alias("homeBranches"),
-        F.concat_ws(",", F.col("availability")).alias("availableBranches"),
-        F.col("items_total").cast("string").alias("numItems"))
+    return changed_records(changes).select(notification_fields())
 
 
 def form_body(fields: dict[str, Column]) -> Column:
@@ -115,20 +119,20 @@ RANK_BUCKET_WIDTH = 1 << 16
 def ranked(df: DataFrame, key: str, width: int = RANK_BUCKET_WIDTH) -> DataFrame:
     """Adds ``rank``, the 1-based position of each row in ascending ``key`` order.
 
-    ``key`` must be unique and non-negative. Rows are grouped into id ranges
-    of ``width``; a small table of range sizes (at most 2^32 / width rows)
-    gives each range its offset, and a window numbers rows within a range.
+    ``key`` must be unique and non-negative. The input is computed once: rows
+    are numbered within id ranges of ``width`` and written. The sizes of the
+    ranges (at most 2^32 / width of them) then give each range its offset.
     No step holds more than ``width`` rows or one partition of the data.
     """
     bucket = F.floor(F.col(key) / F.lit(width)).cast("long")
-    with_bucket = df.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    numbered = written(df.withColumn("_bucket", bucket).withColumn("_within", within), "ranked")
+    sizes = numbered.groupBy("_bucket").agg(F.max("_within").alias("_size"))
     offsets = sizes.select("_bucket", F.coalesce(
         F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    return (with_bucket.join(F.broadcast(offsets), "_bucket")
-            .withColumn("rank", F.col("_offset") + within).drop("_bucket", "_offset"))
+    return (numbered.join(F.broadcast(offsets), "_bucket")
+            .withColumn("rank", F.col("_offset") + F.col("_within")).drop("_bucket", "_offset", "_within"))
 
 
 def import_batches(statements: DataFrame, size: int = 1000) -> DataFrame:

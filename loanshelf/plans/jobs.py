@@ -18,10 +18,10 @@ from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.times import DEFAULT_AS_OF, utc_instant
 from loanshelf.operators import changes, holdings, loans, lookup, publish, records, triples
 from loanshelf.plans import graph, refresh
-from loanshelf.session import new_work_dir, remove_work_dir, written
+from loanshelf.session import new_work_dir, written
 from loanshelf.sources import records_json
 from loanshelf.sources.store import SnapshotStore, seed_store
-from loanshelf.sources.tables import land_circulation, read_circulation, read_table, row_counts, table_path
+from loanshelf.sources.tables import land_circulation, landed_circulation, read_circulation, read_table, row_counts, table_path
 from loanshelf.streaming import checkouts as checkout_stream
 from loanshelf.streaming import lookups as lookup_streams
 from loanshelf.streaming import refresh as refresh_streams
@@ -476,22 +476,26 @@ def refresh_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
                   run_ts: dt.datetime | None = None, store_root: str | None = None,
                   send_updates: bool = False, initial_import: bool = False) -> DataFrame:
     """One whole cycle from landed sources; returns the new snapshot."""
-    landing = new_work_dir(spark, "landed")
-    sources = land_circulation(spark, folder, landing)
-    store = _seeded_store(spark, folder, store_root or new_work_dir(spark, "store"))
-    refresh.refresh_cycle(store, sources, as_of, run_ts, send_updates, initial_import)
-    remove_work_dir(spark, landing)
+    store = _seeded_store(spark, folder, store_root)
+    with landed_circulation(spark, folder) as sources:
+        refresh.refresh_cycle(store, sources, as_of, run_ts, send_updates, initial_import)
     return store.records()
 
 
 def cycle_replay(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_root: str | None = None) -> DataFrame:
     """Cycles at ``times`` in order over one landed source set; every cycle's changes."""
-    landing = new_work_dir(spark, "landed")
-    sources = land_circulation(spark, folder, landing)
-    store = _seeded_store(spark, folder, store_root or new_work_dir(spark, "store"))
-    changes_by_cycle = refresh.cycle_replay(store, sources, list(times))
-    remove_work_dir(spark, landing)
-    return changes_by_cycle
+    store = _seeded_store(spark, folder, store_root)
+    with landed_circulation(spark, folder) as sources:
+        return refresh.cycle_replay(store, sources, list(times))
+
+
+def snapshot_history(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_root: str | None = None) -> DataFrame:
+    """Every version of each title's stored record over the cycles at ``times``, with the time it was replaced."""
+    store = _seeded_store(spark, folder, store_root)
+    with landed_circulation(spark, folder) as sources:
+        for as_of in sorted(times):
+            refresh.refresh_cycle(store, sources, as_of)
+    return store.title_versions()
 
 
 # ---------------------------------------------------------------- streaming

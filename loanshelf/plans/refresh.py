@@ -20,7 +20,6 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +28,7 @@ from loanshelf.functions.times import local_time, utc_instant, utc_micros
 from loanshelf.operators import changes as ch
 from loanshelf.operators import publish
 from loanshelf.operators.records import title_records
-from loanshelf.session import is_missing_path
-from loanshelf.sources.store import SnapshotStore, Version
+from loanshelf.sources.store import CHANGES_SCHEMA, SnapshotStore, Version, change_counts
 from loanshelf.sources.tables import Circulation
 
 log = logging.getLogger("loanshelf.refresh")
@@ -70,34 +68,41 @@ def refresh_cycle(store: SnapshotStore, sources: Circulation, as_of: dt.datetime
     previous = store.current()
     initial_import = initial_import and not any(v.imports for v in store.versions())
     pending = store.begin(previous)
-    current = title_records(sources, as_of)
-    changes = pending.write("changes", ch.snapshot_diff(store.records(previous), current, utc_instant(run_ts)))
+    stored = store.records(previous)
+    changes = pending.write_changes(ch.snapshot_diff(stored, title_records(sources, as_of), utc_instant(run_ts)))
     deletes = publish.sparql_delete_export(changes, ns)
+    routed = with_unchanged(changes, stored) if initial_import else changes
     outputs = pending.write_all({
         "notification_outbox": publish.notification_outbox(publish.change_notifications(changes)),
         "retractions": publish.retraction_outbox(deletes),
-        "routing": publish.publish_routing(changes, send_updates, initial_import),
-        "change_stats": ch.change_stats(changes),
+        "routing": publish.publish_routing(routed, send_updates, initial_import),
+        "change_stats": change_counts(changes, previous),
     })
     counts = outputs["change_stats"].first().asDict()
-    version = pending.commit(ch.snapshot_apply(changes), run_ts, as_of, num_records=counts["n_current"],
-                             has_outputs=True, imports=initial_import)
+    version = pending.commit_changes(changes, run_ts, as_of, counts, has_outputs=True, imports=initial_import)
     log.info("cycle %s committed version %d: updated=%d new=%d deleted=%d unchanged=%d",
              as_of, version.version, counts["n_updated"], counts["n_new"], counts["n_deleted"],
              counts["n_unchanged"])
     return CycleResult(version, counts)
 
 
+def with_unchanged(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The whole diff: the changed titles, and those of the snapshot before that stayed the same."""
+    same = stored.join(changes.select("biblionumber"), "biblionumber", "left_anti").withColumn("change_type", F.lit("unchanged"))
+    return changes.unionByName(same)
+
+
 def write_snapshot(store: SnapshotStore, records: DataFrame, run_ts: dt.datetime,
                    as_of: dt.datetime | None = None) -> DataFrame:
-    """Commit ``records`` as a new version with store time ``run_ts``.
+    """Commit ``records`` as a new version with store time ``run_ts``; only titles that differ are written.
 
     Returns one row (run_ts, num_records) of the version that is current
     afterwards; a ``run_ts`` not later than the last commit writes nothing.
     """
     previous = store.current()
     if not _not_newer(previous, as_of, run_ts):
-        store.begin().commit(records, run_ts, as_of)
+        pending = store.begin(previous)
+        pending.commit_changes(pending.write_changes(ch.stored_changes(store.records(previous), records)), run_ts, as_of)
     current = store.current()
     return (store.commits().where(F.col("version") == current.version)
             .select("run_ts", "num_records"))
@@ -112,8 +117,9 @@ def cycle_replay(store: SnapshotStore, sources: Circulation, times: list[dt.date
     """
     out = store.spark.createDataFrame([], REPLAY_SCHEMA)
     for as_of in sorted(times):
+        stored = store.records()
         version = refresh_cycle(store, sources, as_of, ns=ns).version
-        out = out.unionByName(store.output("changes", version).select(local_time(as_of).alias("cycle"), *REPLAY_COLUMNS))
+        out = out.unionByName(with_unchanged(store.output("changes", version), stored).select(local_time(as_of).alias("cycle"), *REPLAY_COLUMNS))
     return out
 
 
@@ -124,22 +130,28 @@ REPLAY_SCHEMA = ("cycle timestamp_ntz, change_type string, biblionumber long, it
                  "availability array<string>, updated timestamp")
 
 
+# Times a message is tried before it is given up; one that never gets an answer can't hold up the others for good.
+MAX_ATTEMPTS = 5
+
+
 def _deliveries(store: SnapshotStore, version: Version, kind: str) -> DataFrame:
     """Stored outcomes of one kind of message of a version, from all attempts."""
-    try:
-        return store.spark.read.schema(publish.DELIVERY_SCHEMA).parquet(f"{version.path}/deliveries/{kind}-*")
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        return store.spark.createDataFrame([], publish.DELIVERY_SCHEMA)
+    return store.added(f"deliveries/{kind}-*", publish.DELIVERY_SCHEMA).where(F.col("version") == version.version).drop("version")
+
 
+def undelivered(store: SnapshotStore, version: Version, kind: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """(key, body, attempts) of the messages that no endpoint has answered yet, those tried least first.
 
-def undelivered(store: SnapshotStore, version: Version, kind: str) -> DataFrame:
-    """(key, body) of the messages that no endpoint has answered yet: never tried, skipped, or ended by a transport error."""
+    They were never tried, skipped, or ended by a transport error, the latter
+    fewer than ``max_attempts`` times.
+    """
     name, key = {"notify": ("notification_outbox", "recordId"), "retract": ("retractions", "biblionumber")}[kind]
     outbox = store.output(name, version).select(F.col(key).cast("string").alias("key"), "body")
-    answered = _deliveries(store, version, kind).where(F.col("status").isNotNull()).select("key").distinct()
-    return outbox.join(answered, "key", "left_anti")
+    tried = _deliveries(store, version, kind).groupBy("key").agg(
+        F.count_if(F.col("outcome") != "skipped").alias("attempts"), F.count("status").alias("answers"))
+    attempts = F.coalesce("attempts", F.lit(0))
+    waiting = outbox.join(tried, "key", "left").where((F.coalesce("answers", F.lit(0)) == 0) & (attempts < max_attempts))
+    return waiting.select("key", "body", attempts.alias("attempts")).sortWithinPartitions("attempts")
 
 
 def publish_version(store: SnapshotStore, version: Version, send_notify=None, send_graph=None,
@@ -163,7 +175,7 @@ def publish_version(store: SnapshotStore, version: Version, send_notify=None, se
             continue
         waiting = undelivered(store, version, kind)
         if not waiting.isEmpty():
-            outcomes = publish.deliver(waiting, send, kind, "key")
+            outcomes = publish.deliver(waiting, send, kind, "key").withColumn("kind", F.lit(kind))
             outcomes.write.mode("errorifexists").parquet(f"{version.path}/deliveries/{kind}-{uuid.uuid4().hex[:8]}")
         results[kind] = _deliveries(store, version, kind)
     if "reload" in actions and send_graph is not None:
@@ -177,9 +189,10 @@ def publish_pending(store: SnapshotStore, send_notify=None, send_graph=None, ns:
                     import_size: int = 1000) -> list[int]:
     """Deliver what committed versions still have to send, oldest first.
 
-    Run after each cycle (or after a restart). A kind whose messages get no
-    answer waits with all newer ones for the next call, so cycles stay in
-    order. A version with nothing left to send is marked and not looked at
+    Run after each cycle (or after a restart). Notifications without an
+    answer hold back all newer ones until the next call, so cycles stay in
+    order; a retraction without one is tried again then, while newer ones
+    move on. A version with nothing left to send is marked and not looked at
     again. Returns the version numbers for which something was sent.
     """
     senders = {"notify": send_notify, "retract": send_graph}
@@ -196,7 +209,7 @@ def publish_pending(store: SnapshotStore, send_notify=None, send_graph=None, ns:
             done.append(version.version)
             reload = reload and not senders["retract"]
             waiting = {k for k in waiting if not undelivered(store, version, k).isEmpty()}
-            senders.update({k: None for k in due & waiting})
+            senders.update({k: None for k in due & waiting if publish.POLICIES[k].on_error == "abort"})
         if not waiting and not reload:
             store.mark(version, "settled")
     return done
@@ -205,20 +218,23 @@ def publish_pending(store: SnapshotStore, send_notify=None, send_graph=None, ns:
 def answered_messages(store: SnapshotStore) -> DataFrame:
     """Every message of every cycle that an endpoint has answered, once, with the fields it carried.
 
-    Retractions carry only the record id.
+    Retractions carry only the record id. Changes and results are read once
+    over all versions, so the plan is the same for any number of cycles.
     """
-    out = store.spark.createDataFrame([], MESSAGE_SCHEMA)
-    for version in store.versions():
-        if not version.has_outputs:
-            continue
-        changes = store.output("changes", version)
-        messages = {"notify": publish.change_notifications(changes),
-                    "retract": ch.deleted_titles(changes).select(F.col("biblionumber").cast("string").alias("recordId"))}
-        for kind, rows in messages.items():
-            answered = _deliveries(store, version, kind).where(F.col("status").isNotNull()).select(F.col("key").alias("recordId"))
-            sent = rows.join(answered, "recordId", "left_semi").select(local_time(version.as_of).alias("cycle"), F.lit(kind).alias("kind"), "*")
-            out = out.unionByName(sent, allowMissingColumns=True)
-    return out
+    removed = store.marks("removed")
+    versions = [v for v in store.versions() if v.has_outputs and v.version not in removed]
+    if not versions:
+        return store.spark.createDataFrame([], MESSAGE_SCHEMA)
+    deleted = F.col("change_type") == "deleted"
+    record_id, *fields = publish.notification_fields()
+    names = ("homeBranches", "availableBranches", "numItems")
+    messages = store.history("changes", versions, CHANGES_SCHEMA).select(
+        "version", F.when(deleted, "retract").otherwise("notify").alias("kind"), record_id,
+        *[F.when(~deleted, field).alias(name) for name, field in zip(names, fields)])
+    answered = store.added("deliveries/*", publish.DELIVERY_SCHEMA + ", kind string").where("status is not null")
+    answered = answered.select("version", F.col("kind"), F.col("key").alias("recordId"))
+    cycles = store.commits().select("version", F.col("as_of").alias("cycle"))
+    return messages.join(answered, ["version", "kind", "recordId"], "left_semi").join(cycles, "version").select("cycle", "kind", "recordId", *names)
 
 
 MESSAGE_SCHEMA = ("cycle timestamp_ntz, kind string, recordId string, homeBranches string, "

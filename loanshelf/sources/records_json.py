@@ -8,8 +8,8 @@ Reading is strict: every document is parsed as a VARIANT, and the JSON type
 of each known field is checked (an integer where a count is expected, a
 string for the time, arrays of strings for the lists). A document that is not
 such an object fails the whole read, because a snapshot that cannot be read
-back would otherwise turn into deleted titles. Missing counts read as 0, and
-missing, null or empty lists as null. Unknown fields are ignored.
+back would otherwise turn into deleted titles. Missing counts read as 0, a missing
+time as the zero time (0001-01-01 UTC), and missing, null or empty lists as null. Unknown fields are ignored.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.encoding import json_list, json_quote
-from loanshelf.functions.times import format_rfc3339_utc, parse_rfc3339
+from loanshelf.functions.times import ZERO_MICROS, format_rfc3339_utc, parse_rfc3339
 
 _COUNT_FIELDS = ("ItemsTotal", "Checkouts1m", "Checkouts6m")
 _LIST_FIELDS = ("Branches", "Availability")
@@ -111,7 +111,7 @@ def records_from_json(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
         _count(v, "Checkouts6m").alias("checkouts_6m"),
         _list(v, "Branches").alias("branches"),
         _list(v, "Availability").alias("availability"),
-        parse_rfc3339(updated_text(v)).alias("updated"),
+        F.coalesce(parse_rfc3339(updated_text(v)), F.timestamp_micros(F.lit(ZERO_MICROS))).alias("updated"),
     )
 
 

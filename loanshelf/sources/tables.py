@@ -8,13 +8,15 @@ instead of turning into nulls.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanshelf.session import run_concurrently
+from loanshelf.session import new_work_dir, remove_work_dir, run_concurrently
 
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
 DATE, NTZ = T.DateType(), T.TimestampNTZType()
@@ -132,6 +134,16 @@ def land_circulation(spark: SparkSession, source_folder: str, landing_folder: st
     return read_circulation(spark, landing_folder)
 
 
+@contextmanager
+def landed_circulation(spark: SparkSession, source_folder: str) -> Iterator[Circulation]:
+    """The source tables, landed for the length of a ``with`` block and removed after it, also if it fails."""
+    landing = new_work_dir(spark, "landed")
+    try:
+        yield land_circulation(spark, source_folder, landing)
+    finally:
+        remove_work_dir(spark, landing)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,10 +1,12 @@
 """The refresh cycle as a restartable stream of trigger times.
 
 Each trigger is a small file holding one cycle time ``as_of``; a scheduler
-(or :func:`write_triggers`) drops one per cycle into the trigger folder. The
-stream reads one trigger file per micro-batch and, in ``foreachBatch``, lands
-the source tables and runs the committed refresh cycle at that time. The snapshot store carries the state between cycles; the stream
-checkpoint records which triggers are done. A trigger whose time is not
+(or :func:`write_triggers`) drops one per cycle into the trigger folder. A
+micro-batch takes all triggers that wait and works through them in order of
+their cycle time, whatever the times or names of their files: it lands the
+source tables and runs the committed refresh cycle for each. The snapshot
+store carries the state between cycles; the stream checkpoint records which
+triggers are done. A trigger whose time is not
 newer than the last committed cycle is skipped, so a micro-batch replayed
 after a failure between the store commit and the checkpoint commit does
 nothing, and a restart neither repeats nor skips a cycle.
@@ -20,9 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanshelf.functions.times import local_time
 from loanshelf.plans.refresh import is_due, refresh_cycle
-from loanshelf.session import new_work_dir, remove_work_dir
 from loanshelf.sources.store import SnapshotStore
-from loanshelf.sources.tables import land_circulation
+from loanshelf.sources.tables import landed_circulation
 
 TRIGGER_SCHEMA = "as_of timestamp_ntz"
 
@@ -43,18 +44,15 @@ def start_refresh_stream(spark: SparkSession, trigger_dir: str, source_folder: s
     ``after_cycle`` runs after every trigger, a skipped one included, so that
     what a stopped run left undone (messages to send) is done after a restart.
     """
-    triggers = (spark.readStream.schema(TRIGGER_SCHEMA).option("maxFilesPerTrigger", 1)
-                .parquet(trigger_dir))
+    triggers = spark.readStream.schema(TRIGGER_SCHEMA).parquet(trigger_dir)
 
     def run_cycles(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds the rows of one trigger file: a handful of times.
-        for row in batch.orderBy("as_of").collect():
+        # One row per waiting cycle: a handful of times.
+        for row in batch.distinct().orderBy("as_of").collect():
             as_of = row["as_of"]
             if is_due(store, as_of):
-                landing = new_work_dir(spark, "landed")
-                sources = land_circulation(spark, source_folder, landing)
-                refresh_cycle(store, sources, as_of, send_updates=send_updates, initial_import=initial_import)
-                remove_work_dir(spark, landing)
+                with landed_circulation(spark, source_folder) as sources:
+                    refresh_cycle(store, sources, as_of, send_updates=send_updates, initial_import=initial_import)
             if after_cycle is not None:
                 after_cycle()
 
