@@ -247,23 +247,44 @@ def deliver(outbox: DataFrame, send: Callable[[str], int], kind: str,
     return rows.mapInPandas(run, DELIVERY_SCHEMA)
 
 
+OUTCOMES = ("sent", "failed", "error", "skipped")
+
+
+def attempt_outcome() -> Column:
+    """What became of a row of stored delivery results; success depends on the kind of message."""
+    success = F.when(F.col("kind") == "notify", POLICIES["notify"].success).otherwise(POLICIES["retract"].success)
+    status = F.col("http_status")
+    return (F.when(status == success, "sent").when(status.isNotNull(), "failed")
+            .when(F.col("sent_at").isNotNull(), "error").otherwise("skipped"))
+
+
 def delivery_summary(results: DataFrame) -> DataFrame:
     """Per cycle and kind: delivery attempts by outcome, messages, and messages that never arrived.
 
     ``results`` has one row per attempt. Attempts are first combined per
     message, which spreads a large cycle over all tasks.
     """
-    success = F.when(F.col("kind") == "notify", POLICIES["notify"].success).otherwise(POLICIES["retract"].success)
-    status = F.col("http_status")
-    outcome = (F.when(status == success, "sent").when(status.isNotNull(), "failed")
-               .when(F.col("sent_at").isNotNull(), "error").otherwise("skipped"))
-    outcomes = ["sent", "failed", "error", "skipped"]
-    messages = results.groupBy("cycle", "kind", "biblionumber").agg(*[F.count_if(outcome == o).alias(o) for o in outcomes])
+    messages = results.groupBy("cycle", "kind", "biblionumber").agg(*[F.count_if(attempt_outcome() == o).alias(o) for o in OUTCOMES])
     return messages.groupBy("cycle", "kind").agg(
-        *[F.sum(o).alias(o) for o in outcomes], F.count(F.lit(1)).alias("messages"),
+        *[F.sum(o).alias(o) for o in OUTCOMES], F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("sent") == 0).alias("undelivered"))
 
 
+def delivery_backlog(results: DataFrame) -> DataFrame:
+    """Messages still to be delivered: the latest of each kind and title, unless it was ever sent.
+
+    Messages carry whole values, so a later cycle's message replaces all
+    earlier ones. ``attempts`` leaves out skipped rows; ``last_outcome`` and
+    ``last_status`` are those of the last row. Both steps combine map-side.
+    """
+    outcome = attempt_outcome()
+    messages = results.groupBy("kind", "biblionumber", "cycle").agg(
+        F.count_if(outcome != "skipped").alias("attempts"), F.count_if(outcome == "sent").alias("arrived"),
+        F.max_by(F.struct(outcome.alias("last_outcome"), F.col("http_status").alias("last_status")), "delivery_id").alias("last"))
+    latest = messages.groupBy("kind", "biblionumber").agg(F.max_by(F.struct("cycle", "attempts", "arrived", "last.*"), "cycle").alias("message"))
+    return latest.select("kind", "biblionumber", "message.*").where("arrived = 0").drop("arrived")
+
+
 def dry_run_send(kind: str) -> Callable[[str], int]:
     """A transport that sends nothing and answers with the success status of ``kind``."""
     status = POLICIES[kind].success

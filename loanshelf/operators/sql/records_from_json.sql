@@ -8,7 +8,8 @@ WITH stored AS (
                 THEN CAST(json_extract(doc, '$.Branches') AS VARCHAR[]) END AS branches,
            CASE WHEN len(CAST(json_extract(doc, '$.Availability') AS VARCHAR[])) > 0
                 THEN CAST(json_extract(doc, '$.Availability') AS VARCHAR[]) END AS availability,
-           timezone('UTC', CAST(regexp_replace(json_extract_string(doc, '$.Updated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)) AS updated
+           coalesce(timezone('UTC', CAST(regexp_replace(json_extract_string(doc, '$.Updated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)),
+                    TIMESTAMP '0001-01-01') AS updated
     FROM stored_records
 )
 SELECT biblionumber, items_total, checkouts_1m, checkouts_6m, branches, availability, updated FROM stored

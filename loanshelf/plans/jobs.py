@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.times import DEFAULT_AS_OF, utc_instant
-from loanshelf.operators import changes, holdings, loans, lookup, publish, records, triples
+from loanshelf.operators import changes, holdings, loans, lookup, publish, records, stockouts, triples, works
 from loanshelf.plans import graph, refresh
 from loanshelf.session import new_work_dir, written
 from loanshelf.sources import records_json
@@ -188,6 +188,11 @@ def loan_quality_report(spark: SparkSession, folder: str, as_of: dt.datetime = D
                                      _table(spark, folder, "copies"), as_of)
 
 
+def title_stockouts(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Periods up to ``as_of`` in which every copy of a title was out on loan."""
+    return stockouts.title_stockouts(_table(spark, folder, "copies"), _table(spark, folder, "issues"), _table(spark, folder, "old_issues"), as_of)
+
+
 # ----------------------------------------------------------------- records
 
 def title_records(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -361,6 +366,11 @@ def delivery_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     return publish.delivery_summary(_table(spark, folder, "delivery_results"))
 
 
+def delivery_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that still have to be delivered, with their attempts; replaced ones are left out."""
+    return publish.delivery_backlog(_table(spark, folder, "delivery_results"))
+
+
 # -------------------------------------------------------------------- graph
 
 def _graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,6 +435,11 @@ def work_availability(spark: SparkSession, folder: str, as_of: dt.datetime = DEF
     return triples.work_availability(_graph(spark, folder), _current(spark, folder, as_of), ns)
 
 
+def duplicate_works(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Groups of works that share titles, as candidates for merging."""
+    return works.duplicate_works(_graph(spark, folder), _stored(spark, folder), ns)
+
+
 # ------------------------------------------------------------------ lookups
 
 def request_ids(spark: SparkSession, folder: str) -> DataFrame:

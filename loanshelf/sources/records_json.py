@@ -96,6 +96,8 @@ def _list(v: Column, name: str) -> Column:
 def records_from_json(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
     """Typed title records from JSON documents; fails the job on any malformed document.
 
+    A record without a time gets the zero time. Python's ``datetime`` can't hold
+    it, so collect such rows as text, as a number or through Arrow.
     The check is a filter, so it runs whichever columns a consumer keeps.
     """
     v = F.col("_v")

@@ -97,7 +97,7 @@ def test_other_than_one_whole_record_fails(spark, text):
 
 
 def test_white_space_around_a_document_is_allowed(spark):
-    assert rj.records_from_json(docs(spark, ' {"Biblionumber":5}\n')).collect()[0]["biblionumber"] == 5
+    assert rj.records_from_json(docs(spark, ' {"Biblionumber":5}\n')).select("biblionumber").collect()[0]["biblionumber"] == 5
 
 
 def test_offsets_up_to_a_day_are_times_and_others_are_reported(spark):
@@ -106,3 +106,21 @@ def test_offsets_up_to_a_day_are_times_and_others_are_reported(spark):
     assert [r["updated"] for r in good] == [dt.datetime(2026, 7, 1, 9), dt.datetime(2026, 7, 3, 3, 59), dt.datetime(2026, 7, 1, 4, 1)]
     bad = rj.snapshot_problems(docs(spark, stamp.format(1, "+25:00"), stamp.format(2, "+02:60"))).collect()
     assert len(bad) == 2 and {r["problem"] for r in bad} == {"bad_time"}
+
+
+@pytest.mark.parametrize("time", ["", '"Updated":null,', '"Updated":"0001-01-01T00:00:00Z",'])
+def test_a_record_without_a_time_has_the_zero_time(spark, time):
+    records = rj.records_from_json(docs(spark, f'{{"Biblionumber":5,{time}"ItemsTotal":1}}'))
+    assert records.selectExpr("date_format(updated, 'yyyy-MM-dd HH:mm:ss')").collect()[0][0] == "0001-01-01 00:00:00"
+    [text] = [r["json"] for r in rj.records_to_json(records).collect()]
+    assert '"Updated":"0001-01-01T00:00:00Z"' in text
+    again = rj.records_from_json(docs(spark, text))
+    assert again.exceptAll(records).isEmpty() and records.exceptAll(again).isEmpty()
+
+
+def test_line_and_paragraph_separators_are_escaped(spark):
+    records = spark.createDataFrame([(5, 1, 0, 0, ["a\u2028b\u2029c\u2027"], None, dt.datetime(2026, 1, 1))],
+                                    "biblionumber long, items_total long, checkouts_1m long, checkouts_6m long, branches array<string>, availability array<string>, updated timestamp")
+    [text] = [r["json"] for r in rj.records_to_json(records).collect()]
+    assert '["a\\u2028b\\u2029c\u2027"]' in text
+    assert rj.records_from_json(docs(spark, text)).collect()[0]["branches"] == ["a\u2028b\u2029c\u2027"]
