@@ -32,7 +32,9 @@ def write_parts(df, path, key, bounds):
         df.where((F.col(key) >= lo) & (F.col(key) < hi)).coalesce(1).write.mode("append").parquet(path)
 
 
-def test_checkout_stream_survives_a_restart(spark):
+@pytest.mark.parametrize("compact_batches", [checkouts.COMPACT_BATCHES, 1])
+def test_checkout_stream_survives_a_restart(spark, monkeypatch, compact_batches):
+    monkeypatch.setattr(checkouts, "COMPACT_BATCHES", compact_batches)
     work = tempfile.mkdtemp(prefix="loanshelf-stream-")
     issues, old = table(spark, "issues"), table(spark, "old_issues")
     copies = table(spark, "copies")
