@@ -304,8 +304,8 @@ def change_notifications(spark: SparkSession, folder: str, as_of: dt.datetime =
 
 def notification_outbox(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         run_ts: dt.datetime | None = None) -> DataFrame:
-    """The notifications as form-encoded request bodies."""
-    return publish.notification_outbox(publish.change_notifications(_diff(spark, folder, as_of, run_ts)))
+    """The notifications as form-encoded request bodies, as a committed cycle stored them."""
+    return _cycle_store(spark, folder, as_of, run_ts).output("notification_outbox")
 
 
 def sparql_update_export(spark: SparkSession, folder: str, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -321,8 +321,8 @@ def sparql_delete_export(spark: SparkSession, folder: str, as_of: dt.datetime =
 
 def retraction_outbox(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                       run_ts: dt.datetime | None = None, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """The delete statements of this cycle as form-encoded request bodies."""
-    return publish.retraction_outbox(publish.sparql_delete_export(_diff(spark, folder, as_of, run_ts), ns))
+    """The delete statements of this cycle as form-encoded request bodies, as the committed cycle stored them."""
+    return _cycle_store(spark, folder, as_of, run_ts, ns=ns).output("retractions")
 
 
 def import_batches(spark: SparkSession, folder: str, size: int = 1000, ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -479,6 +479,15 @@ def _seeded_store(spark: SparkSession, folder: str, root: str | None) -> Snapsho
     return store
 
 
+def _cycle_store(spark: SparkSession, folder: str, as_of: dt.datetime, run_ts: dt.datetime | None,
+                 root: str | None = None, **options) -> SnapshotStore:
+    """The store after one committed cycle from landed sources."""
+    store = _seeded_store(spark, folder, root)
+    with landed_circulation(spark, folder) as sources:
+        refresh.refresh_cycle(store, sources, as_of, run_ts, **options)
+    return store
+
+
 def snapshot_write(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                    run_ts: dt.datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Commit the next snapshot and its store time as a new version: (run_ts, num_records)."""
@@ -491,10 +500,7 @@ def refresh_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
                   run_ts: dt.datetime | None = None, store_root: str | None = None,
                   send_updates: bool = False, initial_import: bool = False) -> DataFrame:
     """One whole cycle from landed sources; returns the new snapshot."""
-    store = _seeded_store(spark, folder, store_root)
-    with landed_circulation(spark, folder) as sources:
-        refresh.refresh_cycle(store, sources, as_of, run_ts, send_updates, initial_import)
-    return store.records()
+    return _cycle_store(spark, folder, as_of, run_ts, store_root, send_updates=send_updates, initial_import=initial_import).records()
 
 
 def cycle_replay(spark: SparkSession, folder: str, times=DEFAULT_CYCLES, store_root: str | None = None) -> DataFrame:
