@@ -201,7 +201,7 @@ class SnapshotStore:
 
         The last two bases and all versions since stay, so a reader that began before the newest base can
         finish. A version with messages still to send stays too, with all later ones. Commit rows, marks and
-        delivery results are kept for good.
+        delivery results are kept for good. A graph that follows the store must be carried first.
         """
         kept, settled = self._kept(), self.marks("settled")
         bases = [v.version for v in kept if v.starts_from == v.version]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from small_library import NS, at, write_library
 
+from loanshelf.operators.works import smallest_linked
 from loanshelf.plans import jobs
 
 
@@ -83,3 +84,11 @@ def test_retractions_are_form_encoded(spark, library):
     [row] = jobs.retraction_outbox(spark, library).collect()
     assert row["biblionumber"] == 60
     assert row["body"].startswith("update=PREFIX+%3A+%3Chttp%3A%2F%2Fdata.example.org%2Fontology%23%3E%0ADELETE+%7B+%3Fpub+%3AhasHomeBranch")
+
+
+def test_chains_of_any_length_are_one_group(spark):
+    order = [(i * 17) % 40 for i in range(40)]  # neighbours in the chain are far apart in name
+    chain = [(f"w{order[i + j]:02}", i) for i in range(39) for j in (0, 1)]
+    pairs = spark.createDataFrame([*chain, ("x1", 100), ("x2", 100), ("x3", 101)], "work string, title long")
+    firsts = {r["work"]: r["first"] for r in smallest_linked(pairs, "work", "title").collect()}
+    assert firsts == {f"w{i:02}": "w00" for i in range(40)} | {"x1": "x1", "x2": "x1", "x3": "x3"}
