@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanshelf import DEFAULT_NAMESPACE
 from loanshelf.functions.times import DEFAULT_AS_OF, utc_instant
-from loanshelf.operators import changes, holdings, loans, lookup, publish, records, stockouts, triples, works
+from loanshelf.operators import changes, holdings, holds, loans, lookup, publish, records, stockouts, triples, works
 from loanshelf.plans import graph, refresh
 from loanshelf.session import new_work_dir, written
 from loanshelf.sources import records_json
@@ -100,6 +100,12 @@ def branch_availability_counts(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.branch_availability_counts(_holdings(spark, folder))
 
 
+def hold_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy on the shelf that serves each waiting hold, and the branches it goes from and to."""
+    src = read_circulation(spark, folder)
+    return holds.hold_assignments(src.copies, src.biblioitems, src.reserves, src.branchtransfers)
+
+
 def availability_outside_branches(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Titles available at a branch missing from their home branches.
 

@@ -30,6 +30,7 @@ CASES = {
                            (40, "a", 1, 0, 0), (50, "c", 1, 1, 0)],
     "branch_availability_counts": [("a", 3, 1), ("b", 1, 1), ("c", 2, 0)],
     "hold_queue_pressure": [(10, 2, 2, 1.0), (20, 1, 0, None)],
+    "hold_assignments": [(1, 5, "b", "a"), (2, 3, "b", "b"), (4, 1, "a", "c")],
     "transfer_backlog": [("c", "a", 2, at("2026-11-25"), 4.0)],
     "branch_monthly_loans": [("a", NOVEMBER, 3), ("a", dt.date(2027, 1, 1), 1), ("b", NOVEMBER, 1), ("b", AUGUST, 1), ("c", dt.date(2025, 11, 1), 1)],
     "monthly_checkouts": [(10, dt.date(2025, 11, 1), 1), (10, AUGUST, 1), (10, NOVEMBER, 1), (20, NOVEMBER, 1), (30, dt.date(2027, 1, 1), 1)],
