@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ def serve_named(ready: DataFrame, reserves: DataFrame) -> DataFrame:
 def serve_titles(ready: DataFrame, reserves: DataFrame) -> DataFrame:
     """Copies for waiting holds that take any copy of a title, from the hold's own branch where it has one left.
 
-    Each choice depends on those before it, so one task serves a title's holds in turn. It gets no more
-    holds than the title has free copies, and from each branch no more copies than the title has holds;
-    the rest can't change the outcome.
+    Each choice depends on those before it, so one task serves a title's holds in turn as they stream
+    by, and keeps only the copies. It gets no more holds than the title has free copies, and from each
+    branch no more copies than the title has holds; the rest can't change the outcome.
     """
     waiting = reserves.where("found is null and itemnumber is null").select("biblionumber", "reserve_id", "branchcode", turn().alias("turn"))
     asked = waiting.groupBy("biblionumber").agg(F.count(F.lit(1)).alias("holds"))
@@ -43,20 +44,31 @@ def serve_titles(ready: DataFrame, reserves: DataFrame) -> DataFrame:
     supply = free.groupBy("biblionumber").agg(F.count(F.lit(1)).alias("items"))
     at_branch = F.row_number().over(Window.partitionBy("biblionumber", "homebranch").orderBy("itemnumber"))
     in_turn = F.row_number().over(Window.partitionBy("biblionumber").orderBy("turn"))
-    free = free.withColumn("place", at_branch).where("place <= holds").select("biblionumber", "itemnumber", "homebranch")
-    waiting = waiting.join(supply, "biblionumber").withColumn("place", in_turn).where("place <= items").select("biblionumber", "reserve_id", "branchcode", "place")
-
-    def serve(holds: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        holds, items = holds.sort_values("place"), items.sort_values("itemnumber")
-        home = dict(zip(items["itemnumber"], items["homebranch"]))
-        shelves = {branch: iter(numbers) for branch, numbers in items.groupby("homebranch")["itemnumber"]}
-        anywhere, taken = iter(items["itemnumber"]), {}  # copies leave every shelf in ascending order, so no list is read twice
-        for hold, branch in zip(holds["reserve_id"], holds["branchcode"]):
-            item = next(i for i in chain(shelves.get(branch, ()), anywhere) if i not in taken)
-            taken[item] = hold
-        return pd.DataFrame({"reserve_id": list(taken.values()), "itemnumber": list(taken), "from_branch": [home[i] for i in taken]})
-
-    return waiting.groupBy("biblionumber").cogroup(free.groupBy("biblionumber")).applyInPandas(serve, "reserve_id long, itemnumber long, from_branch string")
+    items = free.withColumn("place", at_branch).where("place <= holds").select(
+        "biblionumber", F.lit(None).cast("long").alias("reserve_id"), F.col("itemnumber").alias("place"), F.col("homebranch").alias("branch"))
+    holds = waiting.join(supply, "biblionumber").withColumn("place", in_turn).where("place <= items").select(
+        "biblionumber", "reserve_id", F.col("place").cast("long"), F.col("branchcode").alias("branch"))
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        title = None
+        for batch in batches:
+            served = []
+            for at, hold, place, branch in zip(*(column.to_pylist() for column in batch.columns)):
+                if at != title:
+                    title, home, shelves, anywhere, taken = at, {}, {}, None, set()
+                if hold is None:
+                    home[place] = branch
+                    shelves.setdefault(branch, []).append(place)
+                    continue
+                if anywhere is None:  # copies leave every shelf in ascending order, so each list is read once
+                    anywhere, shelves = iter(home), {name: iter(numbers) for name, numbers in shelves.items()}
+                item = next(i for i in chain(shelves.get(branch, ()), anywhere) if i not in taken)
+                taken.add(item)
+                served.append({"reserve_id": hold, "itemnumber": item, "from_branch": home[item]})
+            yield pa.RecordBatch.from_pylist(served, pa.schema([("reserve_id", pa.int64()), ("itemnumber", pa.int64()), ("from_branch", pa.string())]))
+
+    in_order = items.unionByName(holds).repartition("biblionumber").sortWithinPartitions("biblionumber", F.col("reserve_id").isNotNull(), "place")
+    return in_order.mapInArrow(serve, "reserve_id long, itemnumber long, from_branch string")
 
 
 def hold_assignments(copies: DataFrame, biblioitems: DataFrame, reserves: DataFrame, branchtransfers: DataFrame) -> DataFrame:
