@@ -247,3 +247,24 @@ def test_shards_are_even_and_gapless(spark, copies):
     assert all(sorted(g) == list(range(len(g))) for _, g in placed.groupby("shard")["slot"])
     if not copies:
         assert placed.groupby("text_crc32")["shard"].nunique().max() == 1
+
+
+def test_ranges_of_many_short_texts_are_subdivided(spark):
+    rows = [f"text {i} " + "x" * 400 for i in range(4000)] + [None, ""] * 1000 + ["short"] * 60
+    docs, ranges = documents(spark, rows), 64
+    keys = sharding.sized_keys(docs).cache()
+    total = sum(len(x or "") + 1 for x in rows)
+    by_bytes = sharding.draw_splitters(keys, total, ranges)
+    largest = lambda splitters: keys.groupBy(sharding.range_number(splitters).alias("range")).count().toPandas()["count"].max()
+    assert largest(by_bytes) > 2000
+    assert largest(sharding.subdivide(keys, by_bytes, ranges)[0]) < 3 * len(rows) / ranges
+    placed = sharding.shard_documents(docs, shards=8, ranges=ranges).toPandas()
+    order = sorted(keys.collect(), key=lambda r: (r.text_key, r.doc_key))
+    expected, at, group, key = {}, 0, 0, None
+    for r in order:  # a group of equal texts lies where its first document does
+        if r.text_key != key:
+            group, key = at, r.text_key
+        expected[r.doc_id] = group * 8 // total
+        at += r.size
+    assert dict(zip(placed["doc_id"], placed["shard"])) == expected
+    assert all(sorted(g) == list(range(len(g))) for _, g in placed.groupby("shard")["slot"])
