@@ -2,7 +2,8 @@
 
 The model is an interpolated bigram model with modified Kneser-Ney discounts, one for each language,
 counted over all documents labelled as good. A document is rejected when its perplexity lies outside the
-band of its language: far above it for noise, far below it for repetition.
+band of its language: far above it for noise, far below it for repetition. Documents whose language is
+unknown or has no good documents are scored by every model and judged by the one that fits them best.
 
 The counts are never in one place. Documents are grouped into blocks, which ask the partitions of the
 count tables for their distinct words and word pairs, as for back-off scores. The block that is the first
@@ -77,7 +78,7 @@ def text_statistics(part: Texts, found: Words) -> dict[str, np.ndarray]:
 def _blocks(docs: DataFrame) -> DataFrame:
     """Rows of about BLOCK_BYTES of text: the documents with their statistics, and their words as `scoring.Block` reads them.
 
-    `docs` has doc_id, lang, good, spoken (a hash of the language) and text. Equal words of two languages differ.
+    `docs` has doc_id, lang, good, model, choice, spoken (a hash of `model`) and text. Equal words of two languages differ.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, sizes, hashes, volume, number = [], [], [], 0, TaskContext.get().partitionId() << 32
@@ -108,7 +109,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if rows:
             yield block()
 
-    given = ["doc_id", "lang", "good", "spoken"]
+    given = ["doc_id", "lang", "good", "model", "choice", "spoken"]
     entry = ", ".join(f"{k}: {docs.schema[k].dataType.simpleString()}" for k in given) + "".join(f", {k}: bigint" for k in _STATISTICS)
     return docs.select(*given, "text").mapInArrow(encode, f"block long, docs array<struct<{entry}>>, held binary, sizes binary, vocabulary binary, tokens binary")
 
@@ -147,15 +148,24 @@ def _own_sums(doc: np.ndarray, key: np.ndarray, *values: np.ndarray) -> list[np.
 
 
 def measure_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every row's doc_id, lang, good, text statistics, log_perplexity and log_unseen.
+    """Every row's doc_id, lang, good, model, text statistics, log_perplexity and log_unseen.
 
-    log_perplexity is the log10 perplexity under the model of all good documents; log_unseen, for good
-    documents only, is that without the document's own counts. Both are NaN without words or without a good
-    document in the language. A text's end counts as a word, and its first word has no history.
+    model is the language whose model was used: the row's own, or, if that has no good documents, the one with
+    the lowest perplexity. log_perplexity is the log10 perplexity under its good documents; log_unseen, for good
+    documents only, is that without the document's own counts. Both are NaN without words or without any good
+    document. A text's end counts as a word, and its first word has no history.
     """
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
     rows = docs.select("doc_id", "lang", "text").join(good, "doc_id", "left")
-    rows = rows.withColumn("good", F.coalesce("good", F.lit(False)) & F.col("lang").isNotNull()).withColumn("spoken", F.xxhash64("lang"))
+    known = sorted(r["lang"] for r in docs.select("doc_id", "lang").where("lang is not null").join(good, "doc_id", "left_semi").select("lang").distinct().collect())
+    rows = rows.withColumn("good", F.coalesce("good", F.lit(False)) & F.col("lang").isNotNull())
+    if known:  # an entry for each language
+        own = F.coalesce(F.col("lang").isin(known), F.lit(False))
+        rows = rows.withColumn("choice", F.when(~own, F.monotonically_increasing_id())).withColumn(
+            "model", F.explode(F.when(own, F.array("lang")).otherwise(F.array(*map(F.lit, known)))))
+    else:
+        rows = rows.withColumn("choice", F.lit(None).cast("long")).withColumn("model", F.col("lang"))
+    rows = rows.withColumn("spoken", F.xxhash64("model"))
     table = written(_blocks(rows), "quality-blocks")
     encoded = table.drop("docs")
     asked = table.agg(F.sum(F.octet_length("vocabulary")), F.sum(F.octet_length("tokens"))).first()
@@ -220,12 +230,15 @@ def measure_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         unseen = np.log10(chance(rest, total[before] - own_total, spare[before] - own_spare, others))
         worded = rows.field("n_words").to_numpy() > 0
         per_text = lambda doc, logs: np.where(worded, -np.bincount(doc, logs, len(rows)) / block.sizes, np.nan)
-        return pa.table({**{k: rows.field(k) for k in ["doc_id", "lang", "good", *_STATISTICS]}, "log_perplexity": per_text(block.doc, logs),
+        return pa.table({**{k: rows.field(k) for k in ["doc_id", "lang", "good", "model", "choice", *_STATISTICS]}, "log_perplexity": per_text(block.doc, logs),
                          "log_unseen": np.where(block.held, np.nan, per_text(doc, unseen))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return table.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        measure, f"doc_id {kind}, lang string, good boolean, {', '.join(f'{k} long' for k in _STATISTICS)}, log_perplexity double, log_unseen double")
+    measured = written(table.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+        measure, f"doc_id {kind}, lang string, good boolean, model string, choice long, {', '.join(f'{k} long' for k in _STATISTICS)}, log_perplexity double, log_unseen double"), "quality-measures")
+    result = [k for k in measured.columns if k != "choice"]
+    best = measured.where("choice is not null").groupBy("choice").agg(F.min(F.struct("log_perplexity", "model", F.struct(*result).alias("row"))).alias("best"))
+    return measured.where("choice is null").select(result).unionByName(best.select("best.row.*"))
 
 
 def perplexity_bands(measured: DataFrame, share: float = BAND_SHARE, margin: float = BAND_MARGIN) -> dict[str, tuple[float, float]]:
@@ -244,12 +257,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     base_failed: fewer than 50 words, or over half of them in repeated runs of three words. kept is false
     for those and for documents whose perplexity is outside the band of their language. A null text has no
-    words. A null language, or one without labelled good documents, has no band, so only the base rules
-    count. `labels` needs doc_id and quality. Empty tables are allowed.
+    words. A null language, or one without labelled good documents, has no band of its own: the text is judged
+    by the language whose model fits it best. Without any good document only the base rules count. `labels` needs doc_id and quality. Empty tables are allowed.
     """
-    measured = written(measure_documents(docs, labels), "quality-measures")
+    measured = measure_documents(docs, labels)
     bands = perplexity_bands(measured)
     band = F.create_map(*(x for k, (low, high) in bands.items() for x in (F.lit(k), F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))))) if bands else None
-    outside = F.lit(False) if band is None else F.coalesce(~F.col("log_perplexity").between(band[F.col("lang")]["low"], band[F.col("lang")]["high"]), F.lit(False))
+    outside = F.lit(False) if band is None else F.coalesce(~F.col("log_perplexity").between(band[F.col("model")]["low"], band[F.col("model")]["high"]), F.lit(False))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.drop("good", "log_unseen").withColumn("base_failed", failed).withColumn("kept", ~failed & ~outside)
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~outside).drop("good", "model", "log_unseen")

@@ -82,6 +82,21 @@ def test_perplexity_bands_reject_noise_and_keep_good_text(spark):
     assert sum(kept[i] for i in range(300)) >= 297 and not any(kept[i] for i in [*range(300, 310), 400, 401])
 
 
+def test_texts_of_no_known_language_are_judged_by_the_model_that_fits_best(spark):
+    rng = random.Random(8)
+    backwards = lambda text: " ".join(w[::-1] + "q" for w in text.split())  # a second, made-up language
+    speak = {"en": lambda: sentence(rng, 150), "xx": lambda: backwards(sentence(rng, 150))}
+    noise = lambda: " ".join("".join(rng.choice("bcdfgxz") for _ in range(8)) for _ in range(80))
+    good = [(i, speak[k](), k) for i, k in enumerate(["en", "xx"] * 150)]
+    clean = [(1000, speak[k](), lang) for k in speak for lang in (None, "new", None)]  # one id for all of them
+    docs = spark.createDataFrame(good + clean + [(2000, noise(), lang) for lang in (None, "new")] + [(3000, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)] + [(1000, 0)], "doc_id long, quality int")
+    models = sorted(r.model for r in quality.measure_documents(docs, labels).where("doc_id = 1000").collect())
+    assert models == ["en"] * 3 + ["xx"] * 3
+    rest = [(r.doc_id, r.kept) for r in quality.judge_documents(docs, labels).where("doc_id >= 1000").collect()]
+    assert sorted(rest) == [(1000, True)] * 6 + [(2000, False)] * 2 + [(3000, False)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items, labels = docs.select(F.col("doc_id").alias("item_id"), "text"), spark.createDataFrame([], "doc_id long, quality int, toxic int")
