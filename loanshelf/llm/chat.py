@@ -145,11 +145,11 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Reads formatted turns back and sums up each conversation: n_turns, hashes of all turns and of the text under the loss.
 
     Turns arrive in order and pass one by one through running hashes, so a conversation of any length takes
-    no more memory than its longest turn. A null conv_id is a conversation of its own.
+    no more memory than its longest turn. A null conv_id is a conversation of its own. An empty table gives
+    an empty result.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
-                            ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+        sums = [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
         current, begun = None, False
         turns, loss, counts = hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
 
@@ -157,7 +157,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             return current, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]
 
         for batch in batches:
-            done = []
+            schema, done = pa.schema([("conv_id", batch.column("conv_id").type), *sums]), []
             for conversation, text, start, length in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_length"))):
                 if not begun or conversation != current:
                     if begun:
@@ -176,5 +176,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(summary(), schema)], schema=schema)
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "at", "step", "formatted")
-    return ordered.select(F.col("conv_id").cast("long").alias("conv_id"), "formatted", "loss_start", "loss_length").mapInArrow(
-        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    return ordered.select("conv_id", "formatted", "loss_start", "loss_length").mapInArrow(
+        digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

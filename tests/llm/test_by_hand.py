@@ -34,6 +34,13 @@ def test_digests_of_whole_conversations(spark):
         assert r.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
 
 
+def test_conversations_named_by_text(spark):
+    # Invented turns.
+    records = spark.createDataFrame([(c, 0, json.dumps({"role": "user", "content": "hi"})) for c in ("a", "b", "b", None)], "conv_id string, at int, record string")
+    sums = lambda rows: {r.conv_id: r.n_turns for r in chat.conversation_digests(chat.format_records(rows)).collect()}
+    assert sums(records) == {"a": 1, "b": 2, None: 1} and sums(records.where("false")) == {}
+
+
 def test_posteriors_follow_bayes_rule(spark):
     rng = random.Random(4)
     sounds = {"xa": ["tha", "er", "on"], "xb": ["eau", "er", "ou"]}
