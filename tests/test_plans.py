@@ -2,13 +2,15 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from compare import normalise
 from conftest import data_folder
+from frames import frame
 from pyspark.sql import functions as F
 
-from loanshelf.operators import loans
+from loanshelf.operators import loans, stockouts
 from loanshelf.plans import jobs
 from loanshelf.sources.tables import read_circulation
 
@@ -52,6 +54,23 @@ def test_adaptive_execution_splits_a_hot_copy(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_loans_of_a_hot_copy_are_merged_on_several_tasks(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        start = dt.datetime(2026, 1, 1)
+        hours = [i for i in range(4800) if i % 24 != 5]  # back for one hour a day
+        old = frame(spark, "old_issues", [dict(issue_id=i, itemnumber=1, issuedate=start + dt.timedelta(hours=i), returndate=start + dt.timedelta(hours=i + 1)) for i in hours])
+        copies = frame(spark, "copies", [dict(itemnumber=1, biblionumber=9, notforloan=0, itemlost=0)])
+        found = stockouts.title_stockouts(copies, frame(spark, "issues", []), old, AS_OF)
+        assert re.search(r"hashpartitioning\(itemnumber#\w+, _day#", plan_text(found))
+        backs = [start + dt.timedelta(hours=i) for i in range(5, 4800, 24)]
+        rows = zip([start, *(b + dt.timedelta(hours=1) for b in backs)], [*backs, start + dt.timedelta(hours=4800)])
+        assert sorted(map(tuple, found.collect())) == [(9, a, b, 1) for a, b in rows]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_estimated_checkouts_are_close(spark):
     src = read_circulation(spark, data_folder("sf0.1"))
     exact = {r[0]: r[1] for r in loans.checkouts_in_window(src.issues, src.old_issues, src.copies, AS_OF, 6, "n").collect()}
