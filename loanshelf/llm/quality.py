@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from loanshelf.llm import scoring
-from loanshelf.llm.text import RangeHash, Texts, Words, lower_ascii, mix, text_slices, words
+from loanshelf.llm.text import RangeHash, Texts, Words, ascending, lower_ascii, mix, numbered, text_slices, words
 from loanshelf.session import written
 
 BLOCK_BYTES = 8 << 20
@@ -84,12 +84,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
         rows, sizes, hashes, volume, number = [], [], [], 0, TaskContext.get().partitionId() << 32
 
         def block() -> pa.RecordBatch:
-            vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            vocabulary, tokens = numbered(np.concatenate(hashes))
+            order, rank = ascending(vocabulary)
             members = pa.concat_arrays(rows)
             held = ~members.field("good").to_numpy(zero_copy_only=False)
             return pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), members),
-                 *(pa.array([x.tobytes()]) for x in (held.astype(np.uint8), np.concatenate(sizes), vocabulary, tokens.astype(np.int32)))],
+                 *(pa.array([x.tobytes()]) for x in (held.astype(np.uint8), np.concatenate(sizes), vocabulary[order], rank[tokens].astype(np.int32)))],
                 ["block", "docs", "held", "sizes", "vocabulary", "tokens"])
 
         for part in text_slices(batches):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from loanshelf.llm.text import RangeHash, lower_ascii, mix, text_slices, words
+from loanshelf.llm.text import RangeHash, ascending, lower_ascii, mix, numbered, text_slices, words
 from loanshelf.session import written
 
 BLOCK_BYTES = 16 << 20
@@ -55,12 +55,13 @@ def blocks(docs: DataFrame, held_out: Column) -> DataFrame:
         ids, held, sizes, hashes, volume, number = [], [], [], [], 0, TaskContext.get().partitionId() << 32
 
         def block() -> pa.RecordBatch:
-            vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            vocabulary, tokens = numbered(np.concatenate(hashes))
+            order, rank = ascending(vocabulary)
             doc_ids = pa.concat_arrays(ids)
             whole = pa.array([0, len(doc_ids)], pa.int32())
             return pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.ListArray.from_arrays(whole, doc_ids), pa.array([_bytes(np.concatenate(held))]), pa.array([_bytes(np.concatenate(sizes))]),
-                pa.array([_bytes(vocabulary)]), pa.array([_bytes(tokens.astype(np.int32))])], ["block", "doc_ids", "held", "sizes", "vocabulary", "tokens"])
+                pa.array([_bytes(vocabulary[order])]), pa.array([_bytes(rank[tokens].astype(np.int32))])], ["block", "doc_ids", "held", "sizes", "vocabulary", "tokens"])
 
         for part in text_slices(batches):
             data = lower_ascii(part.data)
@@ -96,12 +97,10 @@ class Block:
         histories = np.append(self.words, _BEGIN)
         self.before = np.concatenate([[0], self.word[:-1]])
         self.before[np.cumsum(self.sizes) - self.sizes] = len(self.words)
-        distinct, pair = np.unique(self.before * len(histories) + self.word, return_inverse=True)
-        before, word = np.divmod(distinct, len(histories))
+        pairs, pair = numbered(self.before * len(histories) + self.word)
+        before, word = np.divmod(pairs, len(histories))
         keys = mix(histories[before] * np.uint64(3) + mix(self.words[word]))
-        order = np.argsort(keys)
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.arange(len(order))
+        order, rank = ascending(keys)
         self.histories, self.pairs, self.pair, self.pair_before, self.pair_word = histories, keys[order], rank[pair], before[order], word[order]
         self.learn = ~self.held[self.doc]
 
@@ -216,19 +215,25 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         histories, at = np.unique(keys, return_inverse=True)
         seen, covered = (np.bincount(at, x.view(np.float64), len(histories)) for x in (seen, covered))
         weight = np.log10((1 - seen) / (1 - covered))
-        asks = stacked("asks")
-        key, doc, times = np.concatenate(asks, axis=1)
-        block = np.repeat(table["block"].to_numpy(), [x.shape[1] for x in asks])
-        value = weight[np.searchsorted(histories, key)] * times if len(histories) else np.zeros(0)
-        whole = pa.table({"block": block, "at": doc.astype(np.int32), "value": value}).group_by(["block", "at"]).aggregate([("value", "sum")])
-        return whole.rename_columns(["block", "at", "value"])
+        rows = []
+        for key, doc, times in stacked("asks"):
+            value = weight[np.searchsorted(histories, key)] * times if len(histories) else np.zeros(len(key))
+            asked, at = np.unique(doc, return_inverse=True)
+            rows.append((_bytes(asked.astype(np.int32)), _bytes(np.bincount(at, value, len(asked)))))
+        return pa.table({"part": table["part"].cast(pa.int32()), "block": table["block"], "at": pa.array([x[0] for x in rows], pa.binary()), "value": pa.array([x[1] for x in rows], pa.binary())})
+
+    def add_weights(scored: pa.Table, weights: pa.Table) -> pa.Table:
+        rows = scored["docs"].combine_chunks().flatten()
+        score = rows.field("score").to_numpy().copy()
+        for row in weights.sort_by("part").to_pylist():
+            score[np.frombuffer(row["at"], np.int32)] += np.frombuffer(row["value"], np.float64)
+        return pa.table({**{k: rows.field(k) for k in ["doc_id", "held_out", "n_tokens", "n_known"]}, "train_tokens": pa.array(np.full(len(rows), tokens, dtype=np.int64)),
+                         "base_score": rows.field("base_score"), "score": score})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     entry = f"struct<doc_id: {kind}, held_out: boolean, n_tokens: bigint, n_known: bigint, base_score: double, score: double>"
     scored = written(table.groupBy("block").cogroup(answers.drop("found").groupBy("block")).applyInArrow(
         score, f"part int, block long, docs array<{entry}>, sums binary, asks binary"), "scoring-histories")
-    weights = (scored.where("part >= 0").select("part", "block", "sums", "asks").groupBy("part").applyInArrow(back_off, "block long, at int, value double")
-               .groupBy("block", "at").agg(F.sum("value").alias("value")))
-    return (scored.where("part = -1").select("block", F.posexplode("docs").alias("at", "doc")).join(weights, ["block", "at"], "left")
-            .select("doc.doc_id", "doc.held_out", "doc.n_tokens", "doc.n_known", F.lit(tokens).cast("long").alias("train_tokens"), "doc.base_score",
-                    (F.col("doc.score") + F.coalesce("value", F.lit(0.0))).alias("score")))
+    weights = scored.where("part >= 0").select("part", "block", "sums", "asks").groupBy("part").applyInArrow(back_off, "part int, block long, at binary, value binary")
+    return scored.where("part = -1").select("block", "docs").groupBy("block").cogroup(weights.where("octet_length(at) > 0").groupBy("block")).applyInArrow(
+        add_weights, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

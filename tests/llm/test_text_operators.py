@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanshelf.llm import decontamination, packing, quality, repeats, scoring, sharding, simhash
 from loanshelf.llm.suffixes import permuted_common_prefixes, suffix_array
+from loanshelf.llm.text import ascending, numbered
 
 
 def test_suffix_arrays_and_common_prefixes():
@@ -111,6 +112,21 @@ def test_back_off_scores(spark, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in single for w in words), total)
 
 
+def test_back_off_weights_are_exchanged_by_block(spark):
+    plan = scoring.score_documents(documents(spark), F.col("doc_id") % 7 == 2)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
+    assert "Join" not in plan and "Generate" not in plan  # no row for each document and partition
+
+
+def test_numbers_of_distinct_values():
+    values = np.array([7, 2**64 - 1, 7, 0, 9, 0], dtype=np.uint64)
+    for x in (values, values[:0]):
+        keys, at = numbered(x)
+        order, rank = ascending(keys)
+        assert keys[order].tolist() == sorted(set(x.tolist()))
+        assert keys[order][rank[at]].tolist() == x.tolist()
+
+
 def test_near_copies(spark):
     def fingerprint(text):
         words = split(text)
