@@ -5,9 +5,10 @@ counted over all documents labelled as good. A document is rejected when its per
 band of its language: far above it for noise, far below it for repetition. Documents whose language is
 unknown or has no good documents are scored by every model and judged by the one that fits them best.
 
-The counts are never in one place. Documents are grouped into blocks, which ask the partitions of the
-count tables for their distinct words and word pairs, as for back-off scores. The block that is the first
-to hold a pair adds it to the sums of its two words, and a second round of answers brings these sums back.
+The counts are never in one place. Documents are grouped into blocks, which ask partitions of the words, then
+of the word pairs, then of the words again for what all blocks know about them. A word that no other block
+holds needs no question, nor do its pairs. The block that is the first to hold a pair adds it to the sums of
+its two words. The blocks are stored once, by number, and only questions and answers move; both are packed.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from loanshelf.llm import scoring
-from loanshelf.llm.text import RangeHash, Texts, Words, ascending, lower_ascii, mix, numbered, text_slices, words
-from loanshelf.session import written
+from loanshelf.llm.text import RangeHash, Texts, Words, ascending, lower_ascii, mix, numbered, packed, text_slices, unpacked, words
+from loanshelf.session import bucketed, freed_shuffles, written
 
 BLOCK_BYTES = 8 << 20
 BAND_SHARE = 0.995
@@ -31,6 +32,9 @@ _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[[*b"#*$%&|<>"]] = True
 _END = np.uint64(1)
 _STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_MARKS, _WORDS, _PAIRS, _SUMS = range(4)
+_MESSAGE = "step int, part int, block long, data array<binary>, found array<array<long>>"
 
 
 def _per_document(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -76,29 +80,32 @@ def text_statistics(part: Texts, found: Words) -> dict[str, np.ndarray]:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Rows of about BLOCK_BYTES of text: the documents with their statistics, and their words as `scoring.Block` reads them.
+    """Rows of about BLOCK_BYTES of text: the documents with their statistics, their sizes, words and tokens, as `_Block` reads them.
 
-    `docs` has doc_id, lang, good, model, choice, spoken (a hash of `model`) and text. Equal words of two languages differ.
+    `docs` has doc_id, lang, model, choice, spoken (a number for `model`) and text. Equal words of two languages differ.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, sizes, hashes, volume, number = [], [], [], 0, TaskContext.get().partitionId() << 32
 
         def block() -> pa.RecordBatch:
             vocabulary, tokens = numbered(np.concatenate(hashes))
-            order, rank = ascending(vocabulary)
+            times = np.bincount(tokens)
+            order = np.argsort(-times, kind="stable")
+            rank = np.empty(len(order), dtype=np.int64)
+            rank[order] = np.arange(len(order))
+            coded = np.where(times[tokens] > 1, rank[tokens] + 1, 0)  # words that occur once follow in the order of the text
             members = pa.concat_arrays(rows)
-            held = ~members.field("good").to_numpy(zero_copy_only=False)
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), members),
-                 *(pa.array([x.tobytes()]) for x in (held.astype(np.uint8), np.concatenate(sizes), vocabulary[order], rank[tokens].astype(np.int32)))],
-                ["block", "docs", "held", "sizes", "vocabulary", "tokens"])
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(members)], pa.int32()), members), pa.array([len(vocabulary)]), pa.array([len(tokens)]),
+                 *(pa.array([x]) for x in (packed(np.concatenate(sizes)), vocabulary[order].tobytes(), packed(coded)))],
+                ["block", "docs", "n_distinct", "n_tokens", "sizes", "vocabulary", "tokens"])
 
         for part in text_slices(batches):
             found = words(part.data, part.bounds)
-            size = (np.diff(found.bounds) + 1).astype(np.int32)
+            size = np.diff(found.bounds) + 1
             tokens = np.full(len(found.start) + len(part), _END, dtype=np.uint64)
             tokens[np.arange(len(found.start)) + found.doc] = RangeHash(lower_ascii(part.data)).of(found.start, found.end)
-            spoken = part.rows.column("spoken").to_numpy().view(np.uint64)
+            spoken = part.rows.column("spoken").to_numpy().astype(np.uint64)
             hashes.append(mix(tokens + np.repeat(mix(spoken), size)))
             sizes.append(size)
             measured = text_statistics(part, found)
@@ -110,9 +117,128 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if rows:
             yield block()
 
-    given = ["doc_id", "lang", "good", "model", "choice", "spoken"]
+    given = ["doc_id", "lang", "model", "choice", "spoken"]
     entry = ", ".join(f"{k}: {docs.schema[k].dataType.simpleString()}" for k in given) + "".join(f", {k}: bigint" for k in _STATISTICS)
-    return docs.select(*given, "text").mapInArrow(encode, f"block long, docs array<struct<{entry}>>, held binary, sizes binary, vocabulary binary, tokens binary")
+    return docs.select(*given, "text").mapInArrow(
+        encode, f"block long, docs array<struct<{entry}>>, n_distinct long, n_tokens long, sizes binary, vocabulary binary, tokens binary")
+
+
+def _message(step: int, parts: list[int], blocks: list[int], data: list[list[bytes]], found: list[list[list[int]]]) -> pa.Table:
+    return pa.table({"step": pa.array([step] * len(parts), pa.int32()), "part": pa.array(parts, pa.int32()), "block": pa.array(blocks, pa.int64()),
+                     "data": pa.array(data, pa.list_(pa.binary())), "found": pa.array(found, pa.list_(pa.list_(pa.int64())))})
+
+
+class _Block:
+    """One block's tokens and distinct words (in ascending order of hash), with what the answers so far say about them.
+
+    `number` is -1 for words that no other block shares with good documents; `count` is how often good documents have a word.
+    """
+
+    def __init__(self, encoded: pa.Table, answers: pa.Table, word_parts: int):
+        row = encoded.select(["block", "sizes", "vocabulary", "tokens"]).to_pylist()[0]
+        self.id, self.sizes = row["block"], unpacked(row["sizes"]).astype(np.int64)
+        self.answers = {step: [] for step in range(4)}
+        for x in answers.select(["step", "part", "data"]).sort_by("part").to_pylist():
+            self.answers[x["step"]].append(x["data"])
+        vocabulary, tokens = np.frombuffer(row["vocabulary"], np.uint64), unpacked(row["tokens"]).astype(np.int64) - 1
+        once = np.flatnonzero(tokens < 0)
+        tokens[once] = np.arange(len(vocabulary) - len(once), len(vocabulary))
+        order, rank = ascending(vocabulary)
+        self.words, self.word = vocabulary[order], rank[tokens]
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.good = np.zeros(len(self.sizes), dtype=bool)
+        for positions, in self.answers[_MARKS]:
+            self.good[unpacked(positions).astype(np.int64)] = True
+        self.learn = self.good[self.doc]
+        self.count = np.bincount(self.word[self.learn], minlength=len(self.words))
+        self.cuts = scoring.portions(self.words, word_parts)
+        self.rank, self.number = np.zeros(len(self.words), dtype=np.int64), np.full(len(self.words), -1)
+        for i, (shared, ranks, count) in enumerate(self.answers[_WORDS]):
+            at = self.cuts[i] + np.flatnonzero(unpacked(shared))
+            self.rank[at], self.count[at] = np.cumsum(unpacked(ranks)), unpacked(count)
+            self.number[at] = self.rank[at] * word_parts + i
+
+    def find_pairs(self, limit: int) -> None:
+        """Distinct pairs and their counts in the good documents of this block; `asked` are those that other blocks may hold, in ascending order of key."""
+        size = len(self.words)
+        self.before = np.concatenate([[0], self.word[:-1]])
+        self.before[np.cumsum(self.sizes) - self.sizes] = size  # the start of a text
+        pairs, self.pair = numbered(self.before * (size + 1) + self.word)
+        self.pair_before, self.pair_word = np.divmod(pairs, size + 1)
+        self.pair_count = np.bincount(self.pair[self.learn], minlength=len(pairs))
+        before, word = np.append(self.number, 0)[self.pair_before], self.number[self.pair_word]
+        self.asked = np.flatnonzero((before >= 0) & (word >= 0))
+        bits = (limit * limit).bit_length()
+        keys = (before[self.asked].astype(np.uint64) * np.uint64(limit) + word[self.asked].astype(np.uint64)) * _SPREAD << np.uint64(64 - bits)
+        order = np.argsort(keys)
+        self.asked, self.keys, self.shift = self.asked[order], keys[order], np.uint64(64 - bits)
+
+    def add_pair_counts(self) -> None:
+        """Counts over all blocks, and `first`: the pairs of good documents that this block adds to the sums of their words."""
+        answers = np.concatenate([unpacked(x) for x, in self.answers[_PAIRS]]).astype(np.int64)
+        first = np.ones(len(self.pair_count), dtype=bool)
+        self.pair_count[self.asked], first[self.asked] = answers >> 1, answers & 1
+        self.pair_count[self.pair_before == len(self.words)] = 0
+        self.first = first & (self.pair_count > 0)
+
+    def sum_pairs(self) -> np.ndarray:
+        """For each word, how many different pairs end in it, and how many that begin with it occur once, twice and more often."""
+        size, n = len(self.words), np.minimum(self.pair_count, 3)
+        return np.stack([np.bincount(self.pair_word[self.first], minlength=size), *(np.bincount(self.pair_before[self.first & (n == i)], minlength=size) for i in (1, 2, 3))])
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences."""
+    return packed(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _joined(data: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys (the first item) of all messages, and where each message but the first begins."""
+    keys = [np.cumsum(unpacked(x[0])) for x in data]
+    return np.concatenate(keys), np.cumsum([len(x) for x in keys])[:-1]
+
+
+def _answer_words(table: pa.Table) -> pa.Table:
+    """For each block, which of its words other blocks share with good documents, with their numbers and counts. `found` has the largest number."""
+    data = table["data"].to_pylist()
+    keys, cuts = _joined(data)
+    distinct, at = np.unique(keys, return_inverse=True)
+    count = np.bincount(at, np.concatenate([unpacked(x[1]) for x in data]), len(distinct)).astype(np.int64)
+    shared = (np.bincount(at, minlength=len(distinct)) > 1) & (count > 0)
+    rank = np.cumsum(shared)
+    replies = [(shared[x], x[shared[x]]) for x in np.split(at, cuts)]
+    return _message(_WORDS, table["part"].to_pylist(), table["block"].to_pylist(), [[packed(s), _steps(rank[x]), packed(count[x])] for s, x in replies],
+                    [[[int(shared.sum())]]] + [[]] * (len(data) - 1))
+
+
+def _answer_pairs(table: pa.Table) -> pa.Table:
+    """For each block, twice the count of each pair, plus one if it is the first block that holds it. `found` has how many pairs occur 1, 2, 3 and 4 times."""
+    data, found = table["data"].to_pylist(), table["found"].to_pylist()
+    keys, cuts = _joined(data)
+    distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    count = np.bincount(at, np.concatenate([unpacked(x[1]) for x in data]), len(distinct)).astype(np.int64)
+    answer = 2 * count[at]
+    answer[first] += 1
+    found[0].append([int((count == i).sum()) for i in range(1, 5)])
+    return _message(_PAIRS, table["part"].to_pylist(), table["block"].to_pylist(), [[packed(x)] for x in np.split(answer, cuts)], found)
+
+
+def _endings(spoken: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    """For each language its number, its known words, the different pairs that end in them, and how many words end 1, 2, 3 and 4 different pairs."""
+    spoken, ends = spoken[ends > 0], ends[ends > 0]
+    each = ((name, ends[spoken == name]) for name in np.unique(spoken).tolist())
+    return [[name, len(x), int(x.sum()), *(int((x == i).sum()) for i in range(1, 5))] for name, x in each]
+
+
+def _answer_sums(table: pa.Table) -> pa.Table:
+    """Sums over all blocks for the shared words of one partition, for each block in its own order. `found` has the endings of each language."""
+    data, found = table["data"].to_pylist(), table["found"].to_pylist()
+    keys, cuts = _joined(data)
+    distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    sums = np.concatenate([unpacked(x[1]).reshape(4, -1) for x in data], axis=1)
+    sums = np.stack([np.bincount(at, x, len(distinct)) for x in sums]).astype(np.int64)
+    found[0] += _endings(np.concatenate([unpacked(x[2]) for x in data])[first].astype(np.int64), sums[0])
+    return _message(_SUMS, table["part"].to_pylist(), table["block"].to_pylist(), [[packed(sums[:, x].ravel())] for x in np.split(at, cuts)], found)
 
 
 def _discounts(n: list[int]) -> np.ndarray:
@@ -122,26 +248,6 @@ def _discounts(n: list[int]) -> np.ndarray:
     return np.clip([0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], 0.05, [1, 0.95, 1.95, 2.95]) * [0, 1, 1, 1]
 
 
-def _sum_words(table: pa.Table) -> pa.Table:
-    """Sums over all blocks for one partition of words, for each block in its own order.
-
-    `found` (in the first row) has for each language its hash, its known words, the different pairs that end
-    in them, and how many words end 1, 2, 3 and 4 different pairs.
-    """
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    sums = np.concatenate([np.frombuffer(x, np.float64).reshape(3, -1) for x in table["sums"].to_pylist()], axis=1)
-    sums = np.stack([np.bincount(at, x, len(distinct)) for x in sums])
-    spoken = np.concatenate([np.frombuffer(x, np.int64) for x in table["spoken"].to_pylist()])[first]
-    found = []
-    for name in np.unique(spoken[sums[0] > 0]).tolist():
-        ends = sums[0][(spoken == name) & (sums[0] > 0)]
-        found.append([name, len(ends), int(ends.sum()), *(int((ends == i).sum()) for i in range(1, 5))])
-    cuts = np.cumsum([len(x) for x in keys])[:-1]
-    return pa.table({"part": table["part"].cast(pa.int32()), "block": table["block"], "totals": pa.array([x.tobytes() for x in np.split(sums.T[at], cuts)], pa.binary()),
-                     "found": pa.array([found] + [None] * (len(keys) - 1), pa.list_(pa.list_(pa.int64())))})
-
-
 def _own_sums(doc: np.ndarray, key: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """For each token, how often its document has its key, and the sums of `values` over these places."""
     _, at, times = np.unique(doc * (int(key.max(initial=0)) + 1) + key, return_inverse=True, return_counts=True)
@@ -156,69 +262,96 @@ def measure_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents only, is that without the document's own counts. Both are NaN without words or without any good
     document. A text's end counts as a word, and its first word has no history.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    rows = docs.select("doc_id", "lang", "text").join(good, "doc_id", "left")
+    good = labels.where("quality = 1").select("doc_id").distinct()
     known = sorted(r["lang"] for r in docs.select("doc_id", "lang").where("lang is not null").join(good, "doc_id", "left_semi").select("lang").distinct().collect())
-    rows = rows.withColumn("good", F.coalesce("good", F.lit(False)) & F.col("lang").isNotNull())
+    rows = docs.select("doc_id", "lang", "text")
     if known:  # an entry for each language
-        own = F.coalesce(F.col("lang").isin(known), F.lit(False))
-        rows = rows.withColumn("choice", F.when(~own, F.monotonically_increasing_id())).withColumn(
-            "model", F.explode(F.when(own, F.array("lang")).otherwise(F.array(*map(F.lit, known)))))
+        own, languages = F.coalesce(F.col("lang").isin(known), F.lit(False)), F.array(*map(F.lit, known))
+        rows = rows.withColumn("choice", F.when(~own, F.monotonically_increasing_id())).withColumn("model", F.explode(F.when(own, F.array("lang")).otherwise(languages)))
+        rows = rows.withColumn("spoken", F.array_position(languages, F.col("model")).cast("long") - 1)
     else:
-        rows = rows.withColumn("choice", F.lit(None).cast("long")).withColumn("model", F.col("lang"))
-    rows = rows.withColumn("spoken", F.xxhash64("model"))
-    table = written(_blocks(rows), "quality-blocks")
-    encoded = table.drop("docs")
-    asked = table.agg(F.sum(F.octet_length("vocabulary")), F.sum(F.octet_length("tokens"))).first()
-    word_parts, pair_parts = (max(1, -(-(x or 0) // (width * scoring.PARTITION_KEYS))) for x, width in zip(asked, (8, 4)))
-    counts = written(scoring.ask_counts(encoded, word_parts, pair_parts).groupBy("part").applyInArrow(
-        scoring.answer_counts, "part int, block long, totals binary, first binary, found array<long>"), "quality-counts")
-    found = counts.where(f"found is not null and part >= {word_parts}").agg(*(F.sum(F.col("found")[i]) for i in range(2, 6))).first()
-    discount = _discounts([x or 0 for x in found])
+        rows = rows.withColumn("choice", F.lit(None).cast("long")).withColumn("model", F.col("lang")).withColumn("spoken", F.lit(0).cast("long"))
+    with freed_shuffles(docs.sparkSession), bucketed(_blocks(rows), "block", "quality-blocks") as table:
+        measured = _measure_blocks(table, good, len(known), docs.schema["doc_id"].dataType.simpleString())
+    result = [k for k in measured.columns if k != "choice"]
+    best = measured.where("choice is not null").groupBy("choice").agg(F.min(F.struct("log_perplexity", "model", F.struct(*result).alias("row"))).alias("best"))
+    return measured.where("choice is null").select(result).unionByName(best.select("best.row.*"))
+
 
-    def read(encoded: pa.Table, replies: list[dict]) -> tuple[scoring.Block, np.ndarray, np.ndarray]:
-        block = scoring.Block(encoded.drop(["docs"]).to_pylist()[0])
-        count, pair_count = (np.concatenate([np.frombuffer(x["totals"], np.int64) for x in part]) for part in (replies[:word_parts], replies[word_parts:word_parts + pair_parts]))
-        return block, count, np.where(block.pair_before < len(block.words), pair_count, 0)
-
-    def add_pairs(encoded: pa.Table, replies: pa.Table) -> pa.Table:
-        replies = replies.sort_by("part").to_pylist()
-        block, _, n = read(encoded, replies)
-        first = np.concatenate([np.unpackbits(np.frombuffer(x["first"], np.uint8), count=len(x["totals"]) // 8) for x in replies[word_parts:]]).astype(bool)
-        mine, size = first & (n > 0), len(block.words)
-        before, n = block.pair_before[mine], n[mine]
-        sums = np.stack([np.bincount(block.pair_word[mine], minlength=size), np.bincount(before, n, size), np.bincount(before, discount[np.minimum(n, 3)], size)]).astype(np.float64)
-        spoken = np.zeros(size, dtype=np.int64)
+def _measure_blocks(table: DataFrame, good: DataFrame, languages: int, kind: str) -> DataFrame:
+    """The documents of all blocks with their perplexities. `good` has the ids (of type `kind`) of good documents."""
+    asked = table.agg(F.sum("n_distinct"), F.sum("n_tokens")).first()
+    word_parts, pair_parts = (max(least, -(-(x or 0) // scoring.PARTITION_KEYS)) for x, least in zip(asked, (1, 2)))
+
+    def mark(found: pa.Table) -> pa.Table:
+        return _message(_MARKS, [0], [found["block"][0].as_py()], [[packed(found["at"].to_numpy())]], [[]])
+
+    def ask_words(encoded: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(encoded, answers, word_parts)
+        pieces = [slice(a, b) for a, b in zip(block.cuts[:-1], block.cuts[1:])]
+        return _message(_WORDS, list(range(word_parts)), [block.id] * word_parts, [[_steps(block.words[x]), packed(block.count[x])] for x in pieces], [[]] * word_parts)
+
+    def answered(answers: DataFrame, ask, answer, purpose: str) -> DataFrame:
+        return written(table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask, _MESSAGE).groupBy("part").applyInArrow(answer, _MESSAGE), purpose)
+
+    places = table.select("block", F.posexplode("docs").alias("at", "doc")).where("doc.lang is not null").select("block", "at", "doc.doc_id")
+    marks = written(places.join(good, "doc_id").select("block", "at").groupBy("block").applyInArrow(mark, _MESSAGE), "quality-marks")
+    known = answered(marks, ask_words, _answer_words, "quality-words")
+    limit = ((known.select(F.explode("found").alias("x")).agg(F.max(F.col("x")[0])).first()[0] or 0) + 1) * word_parts
+    answers = marks.union(known)
+
+    def ask_pairs(parts: range):
+        def ask(encoded: pa.Table, answers: pa.Table) -> pa.Table:
+            block = _Block(encoded, answers, word_parts)
+            block.find_pairs(limit)
+            count, cuts = block.pair_count[block.asked], scoring.portions(block.keys, pair_parts)
+            alone = np.delete(block.pair_count, block.asked)
+            found = [[int((alone == i).sum()) for i in range(1, 5)]]
+            pieces = [slice(cuts[i], cuts[i + 1]) for i in parts]
+            return _message(_PAIRS, list(parts), [block.id] * len(parts), [[_steps(block.keys[x] >> block.shift), packed(count[x])] for x in pieces], [found if i == 0 else [] for i in parts])
+        return ask
+
+    half = pair_parts // 2  # the questions for pairs are the largest, so only half of them are on disk at a time
+    pairs = answered(answers, ask_pairs(range(half)), _answer_pairs, "quality-pairs").union(answered(answers, ask_pairs(range(half, pair_parts)), _answer_pairs, "quality-pairs"))
+    found = pairs.select(F.explode("found").alias("x")).agg(*(F.sum(F.col("x")[i]) for i in range(4))).first()
+    discount = _discounts([x or 0 for x in found])
+    answers = answers.union(pairs)
+
+    def read(encoded: pa.Table, answers: pa.Table) -> tuple[_Block, np.ndarray, np.ndarray]:
+        """The block with its pair counts, the language of each word, and the sums of `_Block.sum_pairs`."""
+        block = _Block(encoded, answers, word_parts)
+        block.find_pairs(limit)
+        block.add_pair_counts()
+        spoken = np.zeros(len(block.words), dtype=np.int64)
         spoken[block.word] = encoded["docs"].combine_chunks().flatten().field("spoken").to_numpy()[block.doc]
-        cuts = scoring.portions(block.words, word_parts)
-        pieces = list(zip(cuts[:-1], cuts[1:]))
-        return pa.table({"part": pa.array(range(word_parts), pa.int32()), "block": pa.array([block.number] * word_parts), "keys": [block.words[a:b].tobytes() for a, b in pieces],
-                         "sums": [sums[:, a:b].tobytes() for a, b in pieces], "spoken": [spoken[a:b].tobytes() for a, b in pieces]})
-
-    counts = counts.drop("found")
-    sums = written(table.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(add_pairs, "part int, block long, keys binary, sums binary, spoken binary")
-                   .groupBy("part").applyInArrow(_sum_words, "part int, block long, totals binary, found array<array<long>>"), "quality-words")
+        return block, spoken, block.sum_pairs()
+
+    def ask_sums(encoded: pa.Table, answers: pa.Table) -> pa.Table:
+        block, spoken, sums = read(encoded, answers)
+        pieces = [a + np.flatnonzero(block.number[a:b] >= 0) for a, b in zip(block.cuts[:-1], block.cuts[1:])]
+        alone = block.number < 0
+        return _message(_SUMS, list(range(word_parts)), [block.id] * word_parts, [[_steps(block.rank[x]), packed(sums[:, x].ravel()), packed(spoken[x])] for x in pieces],
+                        [_endings(spoken[alone], sums[0][alone])] + [[]] * (word_parts - 1))
+
+    sums = answered(answers, ask_sums, _answer_sums, "quality-sums")
     each = sums.select(F.explode("found").alias("x")).groupBy(F.col("x")[0]).agg(*(F.sum(F.col("x")[i]) for i in range(1, 7))).collect()
-    codes = {r[0]: i for i, r in enumerate(each)}  # an entry for each language
-    cut = np.array([*(_discounts(list(r[3:])) for r in each), np.zeros(4)])  # the last row is for other languages
-    ends_in = np.array([*(r[2] for r in each), 1])
-    new = np.array([*((d[1] * r[3] + d[2] * r[4] + d[3] * (r[1] - r[3] - r[4])) / r[2] / (r[1] + 1) for r, d in zip(each, cut)), np.nan])
-    replies = counts.select("part", "block", "totals").union(sums.select((F.col("part") + word_parts + pair_parts).alias("part"), "block", "totals"))
+    cut, ends_in, new = np.zeros((languages + 1, 4)), np.ones(languages + 1), np.full(languages + 1, np.nan)
+    for name, distinct, ends, *times in each:  # an entry for each language
+        d = cut[name] = _discounts(times)
+        ends_in[name] = ends
+        new[name] = (d[1] * times[0] + d[2] * times[1] + d[3] * (distinct - times[0] - times[1])) / ends / (distinct + 1)
 
     def chance(n: np.ndarray, total: np.ndarray, spare: np.ndarray, single: np.ndarray) -> np.ndarray:
         whole = np.maximum(total, 1)
         return np.where(total > 0, (n - discount[np.minimum(n, 3)]) / whole + spare / whole * single, single)
 
-    def measure(encoded: pa.Table, replies: pa.Table) -> pa.Table:
-        replies = replies.sort_by("part").to_pylist()
-        block, count, n = read(encoded, replies)
-        ends, total, spare = np.concatenate([np.frombuffer(x["totals"], np.float64).reshape(-1, 3) for x in replies[word_parts + pair_parts:]]).T
-        total, spare = np.append(total, 0), np.append(spare, 0)  # the start of a text is no history
+    def measure(encoded: pa.Table, answers: pa.Table) -> pa.Table:
+        block, spoken, sums = read(encoded, answers)
+        sums[:, block.number >= 0] = np.concatenate([unpacked(x).reshape(4, -1) for x, in block.answers[_SUMS]], axis=1)
+        n, count, ends = block.pair_count, block.count, sums[0]
+        total, spare = np.append(count, 0), np.append(discount[1:] @ sums[1:], 0)  # the start of a text is no history
         rows = encoded["docs"].combine_chunks().flatten()
-        language = np.array([codes.get(x, -1) for x in rows.field("spoken").to_pylist()])
-        spoken = np.zeros(len(ends), dtype=np.int64)
-        spoken[block.word] = language[block.doc]
-        single = (ends - cut[spoken, np.minimum(ends, 3).astype(int)]) / ends_in[spoken] + new[spoken]
+        single = (ends - cut[spoken, np.minimum(ends, 3)]) / ends_in[spoken] + new[spoken]
         logs = np.log10(chance(n, total[block.pair_before], spare[block.pair_before], single[block.pair_word]))[block.pair]
 
         at = np.flatnonzero(block.learn)
@@ -231,15 +364,11 @@ def measure_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         unseen = np.log10(chance(rest, total[before] - own_total, spare[before] - own_spare, others))
         worded = rows.field("n_words").to_numpy() > 0
         per_text = lambda doc, logs: np.where(worded, -np.bincount(doc, logs, len(rows)) / block.sizes, np.nan)
-        return pa.table({**{k: rows.field(k) for k in ["doc_id", "lang", "good", "model", "choice", *_STATISTICS]}, "log_perplexity": per_text(block.doc, logs),
-                         "log_unseen": np.where(block.held, np.nan, per_text(doc, unseen))})
+        return pa.table({**{k: rows.field(k) for k in ["doc_id", "lang"]}, "good": pa.array(block.good), **{k: rows.field(k) for k in ["model", "choice", *_STATISTICS]},
+                         "log_perplexity": per_text(block.doc, logs), "log_unseen": np.where(block.good, per_text(doc, unseen), np.nan)})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    measured = written(table.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+    return written(table.groupBy("block").cogroup(answers.union(sums).groupBy("block")).applyInArrow(
         measure, f"doc_id {kind}, lang string, good boolean, model string, choice long, {', '.join(f'{k} long' for k in _STATISTICS)}, log_perplexity double, log_unseen double"), "quality-measures")
-    result = [k for k in measured.columns if k != "choice"]
-    best = measured.where("choice is not null").groupBy("choice").agg(F.min(F.struct("log_perplexity", "model", F.struct(*result).alias("row"))).alias("best"))
-    return measured.where("choice is null").select(result).unionByName(best.select("best.row.*"))
 
 
 def perplexity_bands(measured: DataFrame, share: float = BAND_SHARE, margin: float = BAND_MARGIN) -> dict[str, tuple[float, float]]:

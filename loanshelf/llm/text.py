@@ -52,6 +52,26 @@ def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, rank
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers from 0 on, compressed: first the lowest byte of all, then the next."""
+    values = np.ascontiguousarray(values, dtype="<u8")
+    if not len(values):
+        return b""
+    width = max(1, -(-int(values.max()).bit_length() // 8))
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(8, "little") + bytes([width]) + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that `packed` was given, as unsigned 64-bit ones."""
+    if not data:
+        return np.zeros(0, dtype=np.uint64)
+    size, width = int.from_bytes(data[:8], "little"), data[8]
+    values = np.zeros((size, 8), dtype=np.uint8)
+    values[:, :width] = np.frombuffer(pa.decompress(data[9:], size * width, codec="zstd"), np.uint8).reshape(width, size).T
+    return values.view("<u8").ravel()
+
+
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 

@@ -4,7 +4,9 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanshelf.llm import decontamination, packing, quality, repeats, scoring, sharding, simhash
 from loanshelf.llm.suffixes import permuted_common_prefixes, suffix_array
-from loanshelf.llm.text import ascending, numbered
+from loanshelf.llm.text import ascending, numbered, packed, unpacked
 
 
 def test_suffix_arrays_and_common_prefixes():
@@ -224,6 +226,35 @@ def test_perplexity_counts_every_good_document(spark, monkeypatch):
     assert all(math.isnan(found[i].log_perplexity) for i in (2400, 2401))
 
 
+def test_perplexity_leaves_no_texts_in_shuffle_files(spark, monkeypatch):
+    rng = random.Random(10)
+    docs = spark.createDataFrame([(i, " ".join(f"{rng.getrandbits(40):x}" for _ in range(1000)), "en") for i in range(500)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 500, 2)], "doc_id long, quality int")
+    folders = [str(x) for x in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shuffled = lambda: {x: x.stat().st_size for folder in folders for x in Path(folder).rglob("shuffle_*.data")}
+    before, written, sizes = shuffled(), quality.written, []
+    left = lambda: sum(size for x, size in shuffled().items() if x not in before)
+
+    def write(df, purpose):
+        table = written(df, purpose)
+        sizes.append(left())
+        return table
+
+    monkeypatch.setattr(quality, "written", write)
+    assert quality.measure_documents(docs, labels).count() == 500
+    assert sizes[0] < 100_000  # when the documents have met their labels
+    for _ in range(50):  # files are deleted in the background
+        if left() < 100_000:
+            break
+        time.sleep(0.2)
+    assert left() < 100_000
+
+
+def test_packed_integers_come_back():
+    for values in ([], [0], [0, 255, 256, 2**63 + 5], range(70_000)):
+        assert unpacked(packed(np.array(values, dtype=np.uint64))).tolist() == list(values)
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
